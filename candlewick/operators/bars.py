@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import (
     bar_start, first_value_by, last_value_by, millis_to_ts,
 )
-from candlewick.sources.candles import dedup_candles
+from candlewick.sources.candles import DEDUP_CANDLES_CTE, dedup_candles
+from candlewick.sources.exchange import CLEAN_QUOTES_CTE
 
 
 def hourly_bars(candles: DataFrame, interval: str = "5m", size: str = "1h") -> DataFrame:
@@ -121,3 +122,57 @@ def price_range(bars: DataFrame) -> DataFrame:
         F.min("close").alias("min_close"), F.max("close").alias("max_close")
     ).select("symbol", "min_close", "max_close",
              (F.col("min_close") * 0.9).alias("lower"), (F.col("max_close") * 1.1).alias("upper"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Hourly bars of 5-minute candles: last non-null close, summed volume.  WITH clause.
+HOURLY_BARS_CTE = DEDUP_CANDLES_CTE + """,
+hourly AS (
+  SELECT symbol, epoch_ms(open_time // 3600000 * 3600000) AS ts,
+    arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
+    coalesce(sum(volume), 0) AS volume
+  FROM candles_dedup WHERE "interval" = '5m'
+  GROUP BY ALL HAVING count(close) > 0
+)"""
+
+HOURLY_BARS_SQL = "WITH " + HOURLY_BARS_CTE + "\nSELECT symbol, ts, close, volume FROM hourly"
+
+RESAMPLE_OHLCV_SQL = "WITH " + DEDUP_CANDLES_CTE + """
+SELECT * FROM (
+  SELECT symbol, epoch_ms(open_time // 3600000 * 3600000) AS ts,
+    arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open,
+    max(high) AS high, min(low) AS low,
+    arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
+    coalesce(sum(volume), 0) AS volume,
+    arg_max(close_time, open_time) FILTER (WHERE close_time IS NOT NULL) AS close_time,
+    coalesce(sum(quote_asset_volume), 0) AS quote_asset_volume,
+    CAST(coalesce(sum(number_of_trades), 0) AS BIGINT) AS number_of_trades,
+    coalesce(sum(taker_buy_base_asset_volume), 0) AS taker_buy_base_asset_volume,
+    coalesce(sum(taker_buy_quote_asset_volume), 0) AS taker_buy_quote_asset_volume,
+    arg_max("ignore", open_time) FILTER (WHERE "ignore" IS NOT NULL) AS "ignore"
+  FROM candles_dedup WHERE "interval" = '5m' GROUP BY ALL)
+WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+  AND close_time IS NOT NULL AND "ignore" IS NOT NULL"""
+
+QUOTE_BARS_SQL = "WITH " + CLEAN_QUOTES_CTE + """
+SELECT symbol, time_bucket(INTERVAL 1 hour, ts) AS ts, arg_min(price, ts) AS open, max(price) AS high,
+  min(price) AS low, arg_max(price, ts) AS close, count(*) AS polls
+FROM quotes_clean GROUP BY ALL"""
+
+LATEST_BARS_SQL = "WITH " + DEDUP_CANDLES_CTE + """
+SELECT symbol, epoch_ms(open_time) AS ts, close, volume, CAST(rk AS INTEGER) AS rank_from_end FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY open_time DESC) AS rk
+  FROM candles_dedup WHERE "interval" = '1h') WHERE rk <= 240"""
+
+DAILY_MEAN_CLOSE_SQL = "WITH " + HOURLY_BARS_CTE + """,
+daily AS (SELECT symbol, CAST(ts AS DATE) AS date, avg(close) AS mean_close, count(*) AS bars
+          FROM hourly GROUP BY ALL),
+span AS (SELECT symbol, min(date) AS d0, max(date) AS d1 FROM daily GROUP BY ALL),
+cal AS (SELECT symbol, CAST(unnest(generate_series(d0, d1, INTERVAL 1 day)) AS DATE) AS date FROM span)
+SELECT c.symbol, c.date, d.mean_close, coalesce(d.bars, 0) AS bars
+FROM cal c LEFT JOIN daily d USING (symbol, date)"""
+
+PRICE_RANGE_SQL = "WITH " + HOURLY_BARS_CTE + """
+SELECT symbol, min(close) AS min_close, max(close) AS max_close, min(close) * 0.9 AS lower,
+  max(close) * 1.1 AS upper FROM hourly GROUP BY ALL"""

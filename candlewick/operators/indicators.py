@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.ewm import add_ewm, span_alpha
+from candlewick.operators.bars import HOURLY_BARS_CTE
 
 KEY = "symbol"
 ORDER = "ts"
@@ -135,3 +136,134 @@ def feature_table(bars: DataFrame) -> DataFrame:
     df = add_rolling_mean_std(df)
     df = add_vwma(df)
     return df.select("symbol", "ts", *FEATURES)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# The statements below restate the indicators independently of the Spark code:
+# each exponential mean is an explicit weighted sum over all earlier rows (a
+# self-join), not the blocked running sums used above.
+
+
+def ewm_sql(src: str, value: str, out: str, alpha: float, min_periods: int = 0, adjust: bool = True,
+            skip_nulls: bool = False) -> str:
+    """A WITH-clause ``out`` (symbol, ts, out) with the EWM of ``src.value``."""
+    d = 1.0 - alpha
+    order_rows = f"(SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn FROM {src}"
+    order_rows += f" WHERE {value} IS NOT NULL)" if skip_nulls else ")"
+    if adjust:
+        expr = (f"sum(pow({d!r}, a.rn - b.rn) * b.{value}) FILTER (WHERE b.{value} IS NOT NULL) / "
+                f"sum(pow({d!r}, a.rn - b.rn)) FILTER (WHERE b.{value} IS NOT NULL)")
+    else:
+        expr = (f"{alpha!r} * coalesce(sum(pow({d!r}, a.rn - b.rn) * b.{value}) FILTER (WHERE b.rn > 1), 0) "
+                f"+ pow({d!r}, a.rn - 1) * max(b.{value}) FILTER (WHERE b.rn = 1)")
+    ready = f"count(b.{value}) >= {max(min_periods, 1)}"
+    return f"""{out}_rows AS {order_rows},
+{out} AS (
+  SELECT a.symbol, a.ts, CASE WHEN {ready} THEN {expr} END AS {out}
+  FROM {out}_rows a JOIN {out}_rows b ON a.symbol = b.symbol AND b.rn <= a.rn
+  GROUP BY a.symbol, a.ts, a.rn
+)"""
+
+
+def _frame(n: int) -> str:
+    return f"OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+def _full(n: int, agg: str) -> str:
+    return f"CASE WHEN count(*) {_frame(n)} = {n} THEN {agg} {_frame(n)} END"
+
+
+BOLLINGER_CTE = f"""
+bb_base AS (
+  SELECT symbol, ts, close, volume, {_full(20, 'avg(close)')} AS m, {_full(20, 'stddev_samp(close)')} AS s
+  FROM hourly
+),
+bb AS (
+  SELECT symbol, ts, close, volume, m + 2 * s AS bollinger_upper, m - 2 * s AS bollinger_lower,
+    ((m + 2 * s) - (m - 2 * s)) / nullif(m, 0) * 100 AS bollinger_width,
+    CASE WHEN (m + 2 * s) <> (m - 2 * s) THEN (close - (m - 2 * s)) / ((m + 2 * s) - (m - 2 * s)) END
+      AS bollinger_pct_b
+  FROM bb_base
+)"""
+
+BOLLINGER_SQL = "WITH " + HOURLY_BARS_CTE + "," + BOLLINGER_CTE + "\nSELECT * FROM bb"
+
+ROLLING_CTE = """
+rolling AS (
+  SELECT symbol, ts, close, volume, """ + ",\n    ".join(
+    f"{_full(n, 'avg(close)')} AS rolling_mean_{n}h, {_full(n, 'stddev_samp(close)')} AS rolling_std_{n}h"
+    for n in (12, 36, 96)) + """
+  FROM hourly
+)"""
+
+ROLLING_MEAN_STD_SQL = "WITH " + HOURLY_BARS_CTE + "," + ROLLING_CTE + "\nSELECT * FROM rolling"
+
+VWMA_CTE = """
+vw AS (
+  SELECT symbol, ts, close, volume, """ + ",\n    ".join(
+    f"CASE WHEN {_full(n, 'sum(volume)')} <> 0 THEN {_full(n, 'sum(close * volume)')} / "
+    f"{_full(n, 'sum(volume)')} END AS vwma_{n}h" for n in (4, 24, 96)) + """
+  FROM hourly
+)"""
+
+VWMA_SQL = "WITH " + HOURLY_BARS_CTE + "," + VWMA_CTE + "\nSELECT * FROM vw"
+
+EWM_ADJUSTED_SQL = ("WITH " + HOURLY_BARS_CTE + "," + ewm_sql("hourly", "close", "e", 2 / 13, 12)
+                    + "\nSELECT h.symbol, h.ts, h.close, h.volume, e.e AS ewm FROM hourly h JOIN e USING (symbol, ts)")
+
+EWM_RECURSIVE_SQL = ("WITH " + HOURLY_BARS_CTE + "," + ewm_sql("hourly", "close", "e", 2 / 13, adjust=False)
+                     + "\nSELECT h.symbol, h.ts, h.close, h.volume, e.e AS ewm FROM hourly h JOIN e USING (symbol, ts)")
+
+MACD_CTE = (ewm_sql("hourly", "close", "e12", 2 / 13, 12) + "," + ewm_sql("hourly", "close", "e26", 2 / 27, 26)
+            + """,
+macd_line AS (
+  SELECT h.symbol, h.ts, h.close, h.volume, e12.e12 - e26.e26 AS macd
+  FROM hourly h JOIN e12 USING (symbol, ts) JOIN e26 USING (symbol, ts)
+),""" + ewm_sql("macd_line", "macd", "sig", 2 / 10, 9, skip_nulls=True) + """,
+macd_all AS (
+  SELECT m.symbol, m.ts, m.close, m.volume, m.macd, sig.sig AS macd_signal, m.macd - sig.sig AS macd_hist
+  FROM macd_line m LEFT JOIN sig USING (symbol, ts)
+)""")
+
+MACD_SQL = "WITH " + HOURLY_BARS_CTE + "," + MACD_CTE + "\nSELECT * FROM macd_all"
+
+MACD_RECURSIVE_SQL = ("WITH " + HOURLY_BARS_CTE + "," + ewm_sql("hourly", "close", "r12", 2 / 13, adjust=False)
+                      + "," + ewm_sql("hourly", "close", "r26", 2 / 27, adjust=False) + """,
+rm AS (
+  SELECT h.symbol, h.ts, h.close, h.volume, r12.r12 AS ema12, r26.r26 AS ema26, r12.r12 - r26.r26 AS macd
+  FROM hourly h JOIN r12 USING (symbol, ts) JOIN r26 USING (symbol, ts)
+),""" + ewm_sql("rm", "macd", "rs", 2 / 10, adjust=False) + """
+SELECT rm.symbol, rm.ts, rm.close, rm.volume, ema12, ema26, macd, rs.rs AS macd_signal, macd - rs.rs AS macd_hist
+FROM rm JOIN rs USING (symbol, ts)""")
+
+RSI_CTE = """
+deltas AS (
+  SELECT symbol, ts, close, volume, close - lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS delta
+  FROM hourly
+),
+gl AS (
+  SELECT *, CASE WHEN delta IS NULL THEN NULL WHEN delta > 0 THEN delta ELSE 0 END AS gain,
+    CASE WHEN delta IS NULL THEN NULL WHEN delta < 0 THEN -delta ELSE 0 END AS loss
+  FROM deltas
+),""" + ewm_sql("gl", "gain", "ag", 1 / 14, 14, skip_nulls=True) + "," + ewm_sql(
+    "gl", "loss", "al", 1 / 14, 14, skip_nulls=True) + """,
+rsi_all AS (
+  SELECT g.symbol, g.ts, g.close, g.volume,
+    CASE WHEN al.al <> 0 THEN 100 - 100 / (1 + ag.ag / al.al) END AS rsi
+  FROM gl g LEFT JOIN ag USING (symbol, ts) LEFT JOIN al USING (symbol, ts)
+)"""
+
+RSI_SQL = "WITH " + HOURLY_BARS_CTE + "," + RSI_CTE + "\nSELECT * FROM rsi_all"
+
+FEATURE_TABLE_CTE = (HOURLY_BARS_CTE + "," + BOLLINGER_CTE + "," + MACD_CTE + "," + RSI_CTE + ","
+                     + ROLLING_CTE + "," + VWMA_CTE + """,
+features AS (
+  SELECT h.symbol, h.ts, h.close, h.volume, bollinger_upper, bollinger_lower, bollinger_width, bollinger_pct_b,
+    macd, macd_signal, macd_hist, rsi, rolling_mean_12h, rolling_std_12h, rolling_mean_36h, rolling_std_36h,
+    rolling_mean_96h, rolling_std_96h, vwma_4h, vwma_24h, vwma_96h
+  FROM hourly h JOIN bb USING (symbol, ts) JOIN macd_all USING (symbol, ts) JOIN rsi_all USING (symbol, ts)
+    JOIN rolling USING (symbol, ts) JOIN vw USING (symbol, ts)
+)""")
+
+FEATURE_TABLE_SQL = "WITH " + FEATURE_TABLE_CTE + "\nSELECT * FROM features"

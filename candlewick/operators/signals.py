@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.indicators import full, prev, series_window
+from candlewick.operators.indicators import FEATURE_TABLE_CTE, full, prev, series_window
 
 FAMILIES = ["macd", "rsi", "bollinger", "rolling", "vwma"]
 
@@ -101,3 +101,62 @@ def signal_table(features: DataFrame) -> DataFrame:
 def stand_in_class(buy: Column, sell: Column) -> Column:
     """Class of a bar from one family's flags: 1 buy, -1 sell, else 0."""
     return F.when(buy, F.lit(1)).when(sell, F.lit(-1)).otherwise(F.lit(0)).cast("int")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _lag(c: str, k: int = 1) -> str:
+    return f"lag({c}, {k}) OVER (PARTITION BY symbol ORDER BY ts)"
+
+
+def _flag(cond: str) -> str:
+    return f"coalesce({cond}, false)"
+
+
+FLAGS_CTE = FEATURE_TABLE_CTE + f""",
+flag_base AS (
+  SELECT *, {_lag('macd')} AS p_macd, {_lag('macd_signal')} AS p_sig,
+    rsi - {_lag('rsi', 14)} AS rsi_trend, {_lag('close')} AS prev_close,
+    CASE WHEN count(bollinger_pct_b) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) = 3
+      THEN min(bollinger_pct_b) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+    END AS bollinger_pct_b_rolling,
+    CASE WHEN count(*) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) = 20
+      THEN avg(volume) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+    END AS volume_mean_20,
+    rolling_mean_12h - rolling_std_12h AS low_band, rolling_mean_12h + rolling_std_12h AS high_band
+  FROM features
+),
+flags AS (
+  SELECT *,
+    {_flag('macd > macd_signal AND p_macd < p_sig')} AS buy_macd,
+    {_flag('macd < macd_signal AND p_macd > p_sig')} AS sell_macd,
+    {_flag('rsi < 40 AND rsi_trend > 0')} AS buy_rsi,
+    {_flag('rsi > 60 AND rsi_trend < 0')} AS sell_rsi,
+    {_flag('close < bollinger_lower AND prev_close > bollinger_lower')} AS buy_bollinger,
+    {_flag('close > bollinger_upper AND bollinger_pct_b > 0.8 AND bollinger_pct_b_rolling > 0.8')}
+      AS sell_bollinger,
+    {_flag('volume > 1.5 * volume_mean_20 AND close > vwma_4h AND vwma_4h > vwma_24h AND vwma_24h > vwma_96h')}
+      AS buy_vwma,
+    {_flag('volume > 1.5 * volume_mean_20 AND close < vwma_4h AND vwma_4h < vwma_24h AND vwma_24h < vwma_96h')}
+      AS sell_vwma,
+    {_flag(f"close < low_band AND prev_close > {_lag('low_band')} AND rolling_mean_12h > rolling_mean_36h AND rolling_mean_36h > rolling_mean_96h")}
+      AS buy_rolling,
+    {_flag(f"close > high_band AND prev_close < {_lag('high_band')} AND rolling_mean_12h < rolling_mean_36h AND rolling_mean_36h < rolling_mean_96h")}
+      AS sell_rolling
+  FROM flag_base
+)"""
+
+SIGNAL_MACD_SQL = "WITH " + FLAGS_CTE + "\nSELECT symbol, ts, close, buy_macd AS buy, sell_macd AS sell FROM flags"
+SIGNAL_RSI_SQL = ("WITH " + FLAGS_CTE
+                  + "\nSELECT symbol, ts, close, buy_rsi AS buy, sell_rsi AS sell, rsi, rsi_trend FROM flags")
+SIGNAL_BOLLINGER_SQL = ("WITH " + FLAGS_CTE + "\nSELECT symbol, ts, close, buy_bollinger AS buy, "
+                        "sell_bollinger AS sell, prev_close, bollinger_pct_b_rolling FROM flags")
+SIGNAL_VWMA_SQL = ("WITH " + FLAGS_CTE
+                   + "\nSELECT symbol, ts, close, buy_vwma AS buy, sell_vwma AS sell, volume_mean_20 FROM flags")
+SIGNAL_ROLLING_SQL = ("WITH " + FLAGS_CTE
+                      + "\nSELECT symbol, ts, close, buy_rolling AS buy, sell_rolling AS sell FROM flags")
+
+SIGNAL_TABLE_SQL = "WITH " + FLAGS_CTE + "\nSELECT symbol, ts, close, volume, " + ", ".join(
+    f"CAST({side}_{fam} AS INTEGER) AS {side}_signal_{fam}" for fam in FAMILIES for side in ("buy", "sell")
+) + ", prev_close, bollinger_pct_b_rolling FROM flags WHERE " + " OR ".join(
+    f"{side}_{fam}" for fam in FAMILIES for side in ("buy", "sell"))

@@ -5,3 +5,46 @@ names and returns the job's columns.
 """
 
 ORACLES: dict[str, str] = {}
+
+from candlewick.operators import bars
+from candlewick.sources import candles, exchange
+
+ORACLES.update({
+    "normalize_candles": candles.NORMALIZE_CANDLES_SQL,
+    "compact_candle_archives": candles.COMPACT_CANDLES_SQL,
+    "parse_quotes": exchange.PARSE_QUOTES_SQL,
+    "parse_lot_rules": exchange.PARSE_LOT_RULES_SQL,
+    "parse_account_balances": exchange.PARSE_ACCOUNT_BALANCES_SQL,
+    "typed_config": exchange.TYPED_CONFIG_SQL,
+    "hourly_bars": bars.HOURLY_BARS_SQL,
+    "resample_ohlcv": bars.RESAMPLE_OHLCV_SQL,
+    "quote_bars": bars.QUOTE_BARS_SQL,
+    "latest_bars": bars.LATEST_BARS_SQL,
+    "daily_mean_close": bars.DAILY_MEAN_CLOSE_SQL,
+    "price_range": bars.PRICE_RANGE_SQL,
+})
+
+from candlewick.operators import indicators
+
+ORACLES.update({
+    "bollinger": indicators.BOLLINGER_SQL,
+    "rolling_mean_std": indicators.ROLLING_MEAN_STD_SQL,
+    "vwma": indicators.VWMA_SQL,
+    "ewm_adjusted": indicators.EWM_ADJUSTED_SQL,
+    "ewm_recursive": indicators.EWM_RECURSIVE_SQL,
+    "macd": indicators.MACD_SQL,
+    "macd_recursive": indicators.MACD_RECURSIVE_SQL,
+    "rsi": indicators.RSI_SQL,
+    "feature_table": indicators.FEATURE_TABLE_SQL,
+})
+
+from candlewick.operators import signals
+
+ORACLES.update({
+    "signal_macd": signals.SIGNAL_MACD_SQL,
+    "signal_rsi": signals.SIGNAL_RSI_SQL,
+    "signal_bollinger": signals.SIGNAL_BOLLINGER_SQL,
+    "signal_vwma": signals.SIGNAL_VWMA_SQL,
+    "signal_rolling": signals.SIGNAL_ROLLING_SQL,
+    "signal_table": signals.SIGNAL_TABLE_SQL,
+})

@@ -133,3 +133,57 @@ def read_compacted(spark, clean_path: str) -> DataFrame:
              "taker_buy_base_asset_volume", "taker_buy_quote_asset_volume", "ignore",
              "source_file", "received_at"]
     return df.select(*order)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# NaN is recognised by its text form: DuckDB's isnan() can be folded to false
+# from Parquet column statistics that omit NaN.
+# Cleaned candles (NaN as NULL) de-duplicated per (symbol, interval, open_time):
+# latest received_at, ties to the larger close.  Used as a WITH clause.
+DEDUP_CANDLES_CTE = """
+candles_clean AS (
+  SELECT symbol, "interval", open_time,
+    CASE WHEN lower(CAST(open AS VARCHAR)) LIKE '%nan' THEN NULL ELSE open END AS open,
+    CASE WHEN lower(CAST(high AS VARCHAR)) LIKE '%nan' THEN NULL ELSE high END AS high,
+    CASE WHEN lower(CAST(low AS VARCHAR)) LIKE '%nan' THEN NULL ELSE low END AS low,
+    CASE WHEN lower(CAST(close AS VARCHAR)) LIKE '%nan' THEN NULL ELSE close END AS close,
+    CASE WHEN lower(CAST(volume AS VARCHAR)) LIKE '%nan' THEN NULL ELSE volume END AS volume,
+    close_time,
+    CASE WHEN lower(CAST(quote_asset_volume AS VARCHAR)) LIKE '%nan' THEN NULL ELSE quote_asset_volume END AS quote_asset_volume,
+    number_of_trades,
+    CASE WHEN lower(CAST(taker_buy_base_asset_volume AS VARCHAR)) LIKE '%nan' THEN NULL ELSE taker_buy_base_asset_volume END
+      AS taker_buy_base_asset_volume,
+    CASE WHEN lower(CAST(taker_buy_quote_asset_volume AS VARCHAR)) LIKE '%nan' THEN NULL ELSE taker_buy_quote_asset_volume END
+      AS taker_buy_quote_asset_volume,
+    CASE WHEN lower(CAST("ignore" AS VARCHAR)) LIKE '%nan' THEN NULL ELSE "ignore" END AS "ignore",
+    source_file, timezone('UTC', received_at) AS received_at
+  FROM candles
+),
+candles_dedup AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, "interval", open_time
+                                 ORDER BY received_at DESC, close DESC NULLS LAST) AS rk
+    FROM candles_clean) WHERE rk = 1
+)"""
+
+# One typed row per raw candle row.
+NORMALIZE_CANDLES_SQL = """
+SELECT symbol, "interval", epoch_ms(open_time) AS ts,
+  CASE WHEN lower(CAST(close AS VARCHAR)) LIKE '%nan' THEN NULL ELSE close END AS close,
+  CASE WHEN lower(CAST(volume AS VARCHAR)) LIKE '%nan' THEN NULL ELSE volume END AS volume
+FROM candles"""
+
+# Valid candles de-duplicated, with ts; invalid rows excluded.
+COMPACT_CANDLES_SQL = """
+WITH """ + DEDUP_CANDLES_CTE.replace("FROM candles_clean) WHERE rk = 1", """FROM candles_clean
+    WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+      AND high >= low
+      AND coalesce(open, 0) >= 0 AND coalesce(high, 0) >= 0 AND coalesce(low, 0) >= 0
+      AND coalesce(close, 0) >= 0 AND coalesce(volume, 0) >= 0 AND coalesce(quote_asset_volume, 0) >= 0
+      AND coalesce(taker_buy_base_asset_volume, 0) >= 0 AND coalesce(taker_buy_quote_asset_volume, 0) >= 0
+    ) WHERE rk = 1""") + """
+SELECT symbol, "interval", open_time, epoch_ms(open_time) AS ts, open, high, low, close, volume, close_time,
+  quote_asset_volume, number_of_trades, taker_buy_base_asset_volume, taker_buy_quote_asset_volume, "ignore",
+  source_file, received_at
+FROM candles_dedup"""

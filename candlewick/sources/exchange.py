@@ -157,3 +157,74 @@ def typed_config(trade_config: DataFrame) -> DataFrame:
         (c["hold_time"].cast("long") * F.lit(3600)).cast("long").alias("hold_time_s"),
         c["max_trade"].cast("int").alias("max_trade"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Decimal text to DOUBLE, NULL when malformed (same pattern as DECIMAL_TEXT).
+def _sql_decimal(expr: str) -> str:
+    t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN CAST({t} AS DOUBLE) END")
+
+
+# Clean quotes, one per (symbol, ts).  Used as a WITH clause.
+CLEAN_QUOTES_CTE = f"""
+quotes_priced AS (
+  SELECT symbol, timezone('UTC', ts) AS ts, {_sql_decimal('price')} AS price,
+         timezone('UTC', received_at) AS received_at
+  FROM quotes
+),
+quotes_clean AS (
+  SELECT symbol, ts, price, received_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at, price) AS rk
+    FROM quotes_priced WHERE price IS NOT NULL) WHERE rk = 1
+)"""
+
+PARSE_QUOTES_SQL = "WITH " + CLEAN_QUOTES_CTE + "\nSELECT symbol, ts, price, received_at FROM quotes_clean"
+
+# Lot rules per symbol.  Used as a WITH clause.
+LOT_RULES_CTE = f"""
+lot_rows AS (
+  SELECT symbol, status, base_asset, quote_asset, timezone('UTC', fetched_at) AS fetched_at,
+    list_filter(filters, lambda f: f.filterType = 'LOT_SIZE') AS lots
+  FROM symbol_info
+),
+lot_rules AS (
+  SELECT symbol, status, base_asset, quote_asset, min_qty, step_size FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, min_qty DESC NULLS LAST) AS rk
+    FROM (SELECT symbol, status, base_asset, quote_asset, fetched_at,
+                 {_sql_decimal("lots[-1].minQty")} AS min_qty, {_sql_decimal("lots[-1].stepSize")} AS step_size
+          FROM lot_rows)) WHERE rk = 1
+)"""
+
+PARSE_LOT_RULES_SQL = "WITH " + LOT_RULES_CTE + "\nSELECT * FROM lot_rules"
+
+# Balances per snapshot and asset, the last entry of an asset winning.
+BALANCES_CTE = f"""
+balance_items AS (
+  SELECT snapshot_id, account_id, timezone('UTC', taken_at) AS taken_at, b.asset AS asset,
+         b.free AS free_text, b."locked" AS locked_text, b_pos
+  FROM (SELECT snapshot_id, account_id, taken_at, unnest(balances) AS b,
+               generate_subscripts(balances, 1) AS b_pos FROM account_snapshots)
+),
+balances_parsed AS (
+  SELECT snapshot_id, account_id, taken_at, asset,
+         {_sql_decimal('free_text')} AS free, {_sql_decimal('locked_text')} AS "locked"
+  FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id, asset ORDER BY b_pos DESC) AS rk
+        FROM balance_items) WHERE rk = 1
+)"""
+
+PARSE_ACCOUNT_BALANCES_SQL = "WITH " + BALANCES_CTE + "\nSELECT * FROM balances_parsed"
+
+# The active configuration, typed.
+CONFIG_CTE = """
+config_typed AS (
+  SELECT CAST(id AS BIGINT) AS id, CAST(allow_buy AS INTEGER) AS allow_buy,
+         CAST(allow_sell AS INTEGER) AS allow_sell, CAST(budget AS DOUBLE) AS budget,
+         CAST(tolerance AS DOUBLE) AS tolerance, CAST(trunc(hold_time) AS BIGINT) * 3600 AS hold_time_s,
+         CAST(trunc(max_trade) AS INTEGER) AS max_trade
+  FROM trade_config ORDER BY id LIMIT 1
+)"""
+
+TYPED_CONFIG_SQL = "WITH " + CONFIG_CTE + "\nSELECT * FROM config_typed"
