@@ -60,12 +60,14 @@ def asof_join(probes: DataFrame, quotes: DataFrame, probe_key: str, probe_ts: st
     summary = q.groupBy("symbol", "__b").agg(
         F.max_by(F.struct(F.col("__t").alias("ts"), F.col("price")), F.col("__t")).alias("__q"))
     asked = inside.where(F.col("__m").isNull()).select("symbol", "__b").distinct()
-    ladder = (summary.select("symbol", "__b", F.lit(0).alias("__kind"), "__q")
-              .unionByName(asked.select("symbol", "__b", F.lit(1).alias("__kind"),
+    # Requests sort before the summary of their own bucket, so the frame ending
+    # one row earlier holds strictly earlier buckets only.
+    ladder = (summary.select("symbol", "__b", F.lit(1).alias("__kind"), "__q")
+              .unionByName(asked.select("symbol", "__b", F.lit(0).alias("__kind"),
                                         F.lit(None).cast("struct<ts:timestamp,price:double>").alias("__q"))))
     wb = Window.partitionBy("symbol").orderBy("__b", "__kind").rowsBetween(Window.unboundedPreceding, -1)
     carried = (ladder.withColumn("__c", F.last("__q", ignorenulls=True).over(wb))
-               .where(F.col("__kind") == 1).select("symbol", "__b", "__c"))
+               .where(F.col("__kind") == 0).select("symbol", "__b", "__c"))
 
     matched = inside.join(carried, ["symbol", "__b"], "left").select(
         "__pid", F.coalesce("__m", "__c").alias("__hit"))

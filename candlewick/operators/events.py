@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import millis_to_ts
-from candlewick.sources.candles import dedup_candles
+from candlewick.sources.candles import DEDUP_CANDLES_CTE, dedup_candles
 
 
 def pct_change(candles: DataFrame, n: int = 288, interval: str = "5m") -> DataFrame:
@@ -61,3 +61,33 @@ def event_windows(events: DataFrame, bars: DataFrame, before_hours: int = 24,
     side = F.when(F.col("ts") <= F.col("event_ts"), F.lit("before")).otherwise(F.lit("after"))
     return joined.select("symbol", "event_ts", "ts", side.alias("side"), "close")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CHANGES_CTE = DEDUP_CANDLES_CTE + """,
+filled AS (
+  SELECT symbol, open_time, epoch_ms(open_time) AS ts,
+    last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY open_time
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS close
+  FROM candles_dedup WHERE "interval" = '5m'
+),
+changes AS (
+  SELECT symbol, ts, close,
+    close / nullif(lag(close, 288) OVER (PARTITION BY symbol ORDER BY open_time), 0) - 1 AS price_change
+  FROM filled
+),
+surges AS (SELECT * FROM changes WHERE price_change >= 0.05),
+firsts AS (
+  SELECT symbol, date, ts, strftime(ts, '%H:%M:%S') AS time_of_day, close, price_change FROM (
+    SELECT *, CAST(ts AS DATE) AS date,
+      row_number() OVER (PARTITION BY symbol, CAST(ts AS DATE) ORDER BY ts) AS rk FROM surges) WHERE rk = 1
+)"""
+
+PCT_CHANGE_24H_SQL = "WITH " + CHANGES_CTE + "\nSELECT * FROM changes"
+SURGE_EVENTS_SQL = "WITH " + CHANGES_CTE + "\nSELECT * FROM surges"
+FIRST_SURGE_PER_DAY_SQL = "WITH " + CHANGES_CTE + "\nSELECT * FROM firsts"
+SURGE_EVENT_WINDOWS_SQL = "WITH " + CHANGES_CTE + """
+SELECT e.symbol, e.ts AS event_ts, c.ts, CASE WHEN c.ts <= e.ts THEN 'before' ELSE 'after' END AS side, c.close
+FROM firsts e JOIN changes c ON c.symbol = e.symbol
+  AND c.ts >= e.ts - INTERVAL 24 hour AND c.ts <= e.ts + INTERVAL 24 hour"""

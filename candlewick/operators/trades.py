@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.signals import FLAGS_CTE
+
 
 def round_trips(flags: DataFrame, since=None) -> DataFrame:
     """Pair each entry with the next exit per symbol.
@@ -55,3 +57,44 @@ def compounded_returns(trades: DataFrame, start: float = 1000.0) -> DataFrame:
         "symbol", "trade_no", "entry_ts", "exit_ts", "balance",
         (F.col("balance") - prev_balance).alias("profit"),
         (F.col("trade_no") == last_no).alias("is_final"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TRADES_CTE = FLAGS_CTE + """,
+marks AS (
+  SELECT symbol, ts, close, CASE WHEN buy_macd THEN 'buy' ELSE 'sell' END AS side
+  FROM flags WHERE buy_macd OR sell_macd
+),
+runs AS (
+  SELECT * FROM (SELECT *, lag(side) OVER (PARTITION BY symbol ORDER BY ts) AS prev_side FROM marks)
+  WHERE prev_side IS NULL OR prev_side <> side
+),
+alternating AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS seq FROM runs)
+  WHERE NOT (seq = 1 AND side = 'sell')
+),
+paired AS (
+  SELECT *, lead(ts) OVER (PARTITION BY symbol ORDER BY ts) AS next_ts,
+    lead(close) OVER (PARTITION BY symbol ORDER BY ts) AS next_close FROM alternating
+),
+last_bar AS (SELECT symbol, max(ts) AS last_ts, arg_max(close, ts) AS last_close FROM flags GROUP BY symbol),
+trades AS (
+  SELECT p.symbol, p.ts AS entry_ts, p.close AS entry_price, coalesce(p.next_ts, l.last_ts) AS exit_ts,
+    coalesce(p.next_close, l.last_close) AS exit_price,
+    coalesce(p.next_close, l.last_close) / p.close - 1 AS ret, p.next_ts IS NULL AS is_open
+  FROM paired p JOIN last_bar l USING (symbol) WHERE p.side = 'buy'
+)"""
+
+ROUND_TRIPS_SQL = "WITH " + TRADES_CTE + "\nSELECT * FROM trades"
+
+COMPOUNDED_RETURNS_SQL = "WITH " + TRADES_CTE + """,
+numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY entry_ts) AS INTEGER) AS trade_no,
+    1000 * exp(sum(ln(exit_price / entry_price)) OVER (PARTITION BY symbol ORDER BY entry_ts)) AS balance
+  FROM trades
+)
+SELECT symbol, trade_no, entry_ts, exit_ts, balance,
+  balance - coalesce(lag(balance) OVER (PARTITION BY symbol ORDER BY entry_ts), 1000) AS profit,
+  trade_no = max(trade_no) OVER (PARTITION BY symbol) AS is_final
+FROM numbered"""

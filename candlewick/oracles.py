@@ -48,3 +48,75 @@ ORACLES.update({
     "signal_rolling": signals.SIGNAL_ROLLING_SQL,
     "signal_table": signals.SIGNAL_TABLE_SQL,
 })
+
+from candlewick.operators import events, trades
+
+ORACLES.update({
+    "pct_change_24h": events.PCT_CHANGE_24H_SQL,
+    "surge_events": events.SURGE_EVENTS_SQL,
+    "first_surge_per_day": events.FIRST_SURGE_PER_DAY_SQL,
+    "surge_event_windows": events.SURGE_EVENT_WINDOWS_SQL,
+    "round_trips": trades.ROUND_TRIPS_SQL,
+    "compounded_returns": trades.COMPOUNDED_RETURNS_SQL,
+})
+
+from candlewick.plans import positions
+
+ORACLES.update({
+    "positions_with_coin": positions.POSITIONS_WITH_COIN_SQL,
+    "asof_price": positions.ASOF_PRICE_SQL,
+    "realized_pnl": positions.REALIZED_PNL_SQL,
+    "unrealized_pnl": positions.UNREALIZED_PNL_SQL,
+    "position_report": positions.POSITION_REPORT_SQL,
+    "history_summary": positions.HISTORY_SUMMARY_SQL,
+    "live_summary": positions.LIVE_SUMMARY_SQL,
+    "recent_exit_digest": positions.RECENT_EXIT_DIGEST_SQL,
+    "ranked_positions": positions.RANKED_POSITIONS_SQL,
+    "filter_positions": positions.FILTER_POSITIONS_SQL,
+    "filter_coins": positions.FILTER_COINS_SQL,
+    "filter_report": positions.FILTER_REPORT_SQL,
+})
+
+from candlewick.plans import decisions
+
+ORACLES.update({
+    "size_exits": decisions.SIZE_EXITS_SQL,
+    "size_entries": decisions.SIZE_ENTRIES_SQL,
+    "order_lookups": decisions.ORDER_LOOKUPS_SQL,
+    "stop_loss_exits": decisions.STOP_LOSS_EXITS_SQL,
+    "expiry_exits": decisions.EXPIRY_EXITS_SQL,
+    "risk_exit_cycle": decisions.RISK_EXIT_CYCLE_SQL,
+    "latest_decision": decisions.LATEST_DECISION_SQL,
+    "signal_exits": decisions.SIGNAL_EXITS_SQL,
+    "entry_selection": decisions.ENTRY_SELECTION_SQL,
+    "decision_batch": decisions.DECISION_BATCH_SQL,
+})
+
+from candlewick.plans import ledger
+
+ORACLES.update({
+    "open_positions": ledger.OPEN_POSITIONS_SQL,
+    "close_positions": ledger.CLOSE_POSITIONS_SQL,
+    "apply_ledger_writes": ledger.APPLY_LEDGER_WRITES_SQL,
+    "upsert_dimensions": ledger.UPSERT_DIMENSIONS_SQL,
+})
+
+from candlewick.plans import series
+
+ORACLES.update({
+    "trim_warmup": series.TRIM_WARMUP_SQL,
+    "daily_with_trailing_mean": series.DAILY_WITH_TRAILING_MEAN_SQL,
+    "smoothed_alerts": series.SMOOTHED_ALERTS_SQL,
+    "smoothed_resample": series.SMOOTHED_RESAMPLE_SQL,
+    "recent_typed_events": series.RECENT_TYPED_EVENTS_SQL,
+})
+
+from candlewick.plans import datasets, models
+
+ORACLES.update({
+    "forward_labels": datasets.FORWARD_LABELS_SQL,
+    "complete_feature_rows": datasets.COMPLETE_FEATURE_ROWS_SQL,
+    "class_distribution": datasets.CLASS_DISTRIBUTION_SQL,
+    "confusion_matrix": models.CONFUSION_MATRIX_SQL,
+    "macro_metrics": models.MACRO_METRICS_SQL,
+})

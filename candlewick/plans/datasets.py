@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.ranking import global_rank
 from candlewick.operators.indicators import FEATURES
+from candlewick.operators.signals import FLAGS_CTE
 
 SAMPLE_COLUMNS = ["symbol", "ts", "label", "split", "features"]
 
@@ -197,3 +198,33 @@ def class_distribution(samples: DataFrame) -> DataFrame:
     """Rows per split and label, plus each split's total with a null label."""
     return (samples.rollup("split", "label").agg(F.count(F.lit(1)).alias("rows"))
             .where(F.col("split").isNotNull()).select("split", F.col("label").cast("int"), "rows"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LABELS_CTE = FLAGS_CTE + """,
+labels AS (
+  SELECT symbol, ts, close,
+    (lead(close, 3) OVER (PARTITION BY symbol ORDER BY ts) - close) / nullif(close, 0) AS ret
+  FROM hourly
+),
+labelled AS (
+  SELECT *, CAST(CASE WHEN ret > 0.02 THEN 1 WHEN ret < -0.02 THEN -1 ELSE 0 END AS INTEGER) AS label FROM labels
+),
+complete AS (
+  SELECT f.*, l.ret, l.label FROM features f JOIN labelled l USING (symbol, ts)
+  WHERE l.ret IS NOT NULL AND """ + " AND ".join(f"f.{c} IS NOT NULL" for c in FEATURES) + """
+),
+samples AS (
+  SELECT symbol, ts, label, CASE WHEN k > n - ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split FROM (
+    SELECT *, rn - 24 AS k, count(*) FILTER (WHERE rn > 24) OVER (PARTITION BY symbol) AS n FROM (
+      SELECT symbol, ts, label, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn FROM complete))
+  WHERE rn > 24
+)"""
+
+FORWARD_LABELS_SQL = "WITH " + LABELS_CTE + "\nSELECT symbol, ts, close, ret, label FROM labelled"
+COMPLETE_FEATURE_ROWS_SQL = "WITH " + LABELS_CTE + "\nSELECT * FROM complete"
+CLASS_DISTRIBUTION_SQL = "WITH " + LABELS_CTE + """
+SELECT split, CAST(label AS INTEGER) AS label, count(*) AS "rows" FROM samples GROUP BY split, label
+UNION ALL
+SELECT split, CAST(NULL AS INTEGER), count(*) FROM samples GROUP BY split"""

@@ -23,8 +23,9 @@ from candlewick.functions.columns import round_half_up
 from candlewick.functions.ranking import global_rank
 from candlewick.operators.asof import live_prices
 from candlewick.operators.bars import latest_bars
-from candlewick.operators.signals import add_macd_flags, stand_in_class
-from candlewick.plans.positions import open_positions_at
+from candlewick.operators.signals import FLAGS_CTE, add_macd_flags, stand_in_class
+from candlewick.plans.positions import POSITIONS_CTE, open_positions_at
+from candlewick.sources.exchange import CONFIG_CTE, LOT_RULES_CTE
 
 EXIT_COLUMNS = ["id", "name", "reason", "quantity", "price"]
 
@@ -225,3 +226,109 @@ def write_intents(intents: DataFrame, out_dir: str, as_of) -> str:
     (intents.withColumn("as_of", stamp).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(out_dir))
     return out_dir
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Defaults: as_of is the latest clean quote time, account 1.
+
+DECISIONS_CTE = FLAGS_CTE + "," + POSITIONS_CTE + "," + LOT_RULES_CTE + "," + CONFIG_CTE + """,
+as_of_s AS (SELECT CAST(floor(epoch(t)) AS BIGINT) AS s FROM as_of),
+open_pos AS (SELECT * FROM positions WHERE status = 1 AND buy_timestamp <= (SELECT s FROM as_of_s)),
+acct AS (
+  SELECT * FROM balances_parsed WHERE snapshot_id = (
+    SELECT arg_max(snapshot_id, (taken_at, snapshot_id)) FROM balances_parsed
+    WHERE account_id = 1 AND taken_at <= (SELECT t FROM as_of))
+),
+exit_sizes AS (
+  SELECT a.account_id, a.asset, a.asset || 'USDT' AS symbol, a.free, l.min_qty,
+    CASE WHEN l.min_qty <> 0 THEN floor(floor(a.free / l.min_qty) * l.min_qty * 1000000 + 0.5) / 1000000 END
+      AS sell_qty
+  FROM acct a LEFT JOIN lot_rules l ON l.symbol = a.asset || 'USDT' WHERE a.asset <> 'USDT'
+),
+entry_sizes AS (
+  SELECT l.symbol, q.price, l.min_qty, (SELECT budget FROM config_typed) AS budget,
+    CASE WHEN q.price <> 0 AND l.min_qty <> 0 THEN
+      floor(floor((SELECT budget FROM config_typed) / q.price / l.min_qty) * l.min_qty * 1000000 + 0.5) / 1000000
+    END AS quantity
+  FROM lot_rules l LEFT JOIN live q ON q.symbol = l.symbol WHERE l.quote_asset = 'USDT'
+),
+minute_bars AS (
+  SELECT symbol, close FROM (
+    SELECT symbol, close, row_number() OVER (PARTITION BY symbol ORDER BY open_time DESC) AS rk
+    FROM candles_dedup WHERE "interval" = '1m' AND open_time <= epoch_ms((SELECT t FROM as_of)))
+  WHERE rk <= 5
+),
+stop_loss AS (
+  SELECT p.id, p.name, 'stop_loss' AS reason, p.quantity, q.price, m.mean_close,
+    floor(p.buy_price * 100000 + 0.5) / 100000 * (1 - (SELECT tolerance FROM config_typed)) AS stop_price
+  FROM open_pos p JOIN (SELECT symbol, avg(close) AS mean_close FROM minute_bars GROUP BY symbol) m
+    ON m.symbol = p.name
+  LEFT JOIN live q ON q.symbol = p.name
+  WHERE m.mean_close < floor(p.buy_price * 100000 + 0.5) / 100000 * (1 - (SELECT tolerance FROM config_typed))
+),
+expiry AS (
+  SELECT p.id, p.name, 'expiry' AS reason, e.sell_qty AS quantity, q.price,
+    CAST((SELECT s FROM as_of_s) - p.buy_timestamp AS BIGINT) AS age_s
+  FROM open_pos p LEFT JOIN exit_sizes e ON e.asset = regexp_replace(p.name, 'USDT$', '')
+  LEFT JOIN live q ON q.symbol = p.name
+  WHERE (SELECT s FROM as_of_s) - p.buy_timestamp > (SELECT hold_time_s FROM config_typed)
+),
+latest_class AS (
+  SELECT symbol, arg_max(CASE WHEN buy_macd THEN 1 WHEN sell_macd THEN -1 ELSE 0 END, ts) AS class,
+    max(ts) AS ts
+  FROM flags WHERE ts <= (SELECT t FROM as_of) GROUP BY symbol
+),
+signal_exit AS (
+  SELECT p.id, p.name, 'signal' AS reason, p.quantity, q.price
+  FROM open_pos p LEFT JOIN live q ON q.symbol = p.name
+  WHERE (SELECT allow_sell FROM config_typed) = 1
+    AND p.name IN (SELECT symbol FROM latest_class WHERE class = -1)
+),
+cash AS (SELECT max(free) AS c FROM acct WHERE asset = 'USDT'),
+candidates AS (
+  SELECT symbol, CAST(row_number() OVER (ORDER BY coin_id, symbol) AS INTEGER) AS priority FROM (
+    SELECT lc.symbol, min(c.id) AS coin_id FROM latest_class lc JOIN coins c ON c.name = lc.symbol AND c.status = 1
+    WHERE lc.class = 1 AND lc.symbol NOT IN (SELECT name FROM {held} WHERE name IS NOT NULL)
+    GROUP BY lc.symbol)
+),
+chosen AS (
+  SELECT c.symbol, c.priority, s.price, s.quantity,
+    row_number() OVER (ORDER BY c.priority) AS take
+  FROM candidates c JOIN entry_sizes s USING (symbol) WHERE s.quantity IS NOT NULL AND s.quantity > 0
+),
+entries AS (
+  SELECT symbol, priority, price, quantity FROM chosen
+  WHERE (SELECT allow_buy FROM config_typed) = 1 AND (SELECT c FROM cash) >= (SELECT budget FROM config_typed)
+    AND take <= least((SELECT max_trade FROM config_typed) - (SELECT count(*) FROM {held}),
+                      floor((SELECT c FROM cash) / (SELECT budget FROM config_typed)))
+)"""
+
+_PLAIN = DECISIONS_CTE.replace("{held}", "open_pos")
+_AFTER_EXITS = DECISIONS_CTE.replace("{held}", "(SELECT * FROM open_pos WHERE id NOT IN (SELECT id FROM signal_exit))")
+
+SIZE_EXITS_SQL = "WITH " + _PLAIN + "\nSELECT * FROM exit_sizes"
+SIZE_ENTRIES_SQL = "WITH " + _PLAIN + "\nSELECT * FROM entry_sizes"
+ORDER_LOOKUPS_SQL = "WITH " + _PLAIN + """
+SELECT p.id, p.name, regexp_replace(p.name, 'USDT$', '') AS base_asset,
+  (SELECT min(c.id) FROM coins c WHERE c.name = p.name) AS coin_lookup_id, l.min_qty, a.free
+FROM open_pos p LEFT JOIN lot_rules l ON l.symbol = p.name
+LEFT JOIN acct a ON a.asset = regexp_replace(p.name, 'USDT$', '')"""
+STOP_LOSS_EXITS_SQL = "WITH " + _PLAIN + "\nSELECT * FROM stop_loss"
+EXPIRY_EXITS_SQL = "WITH " + _PLAIN + "\nSELECT * FROM expiry"
+RISK_EXIT_CYCLE_SQL = "WITH " + _PLAIN + """
+SELECT id, name, reason, quantity, price, mean_close, stop_price, CAST(NULL AS BIGINT) AS age_s FROM stop_loss
+UNION ALL
+SELECT id, name, reason, quantity, price, NULL, NULL, age_s FROM expiry WHERE id NOT IN (SELECT id FROM stop_loss)"""
+LATEST_DECISION_SQL = "WITH " + FLAGS_CTE + """,
+latest AS (
+  SELECT symbol, max(ts) AS ts, arg_max(CASE WHEN buy_macd THEN 1 WHEN sell_macd THEN -1 ELSE 0 END, ts) AS class
+  FROM flags GROUP BY symbol
+)
+SELECT symbol, ts, CAST(class AS INTEGER) AS class, CASE WHEN class = 1 THEN 'buy' ELSE 'sell' END AS side
+FROM latest WHERE class <> 0"""
+SIGNAL_EXITS_SQL = "WITH " + _PLAIN + "\nSELECT * FROM signal_exit"
+ENTRY_SELECTION_SQL = "WITH " + _PLAIN + "\nSELECT * FROM entries"
+DECISION_BATCH_SQL = "WITH " + _AFTER_EXITS + """
+SELECT 'sell' AS side, name AS symbol, id, quantity, price, reason FROM signal_exit
+UNION ALL
+SELECT 'buy', symbol, CAST(NULL AS BIGINT), quantity, price, 'signal' FROM entries"""

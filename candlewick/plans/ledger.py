@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import norm_token
 from candlewick.functions.ranking import global_rank
+from candlewick.sources.exchange import LOT_RULES_CTE
 
 LEDGER_COLUMNS = ["id", "coin_id", "buy_price", "sell_price", "quantity", "buy_timestamp",
                   "sell_timestamp", "status"]
@@ -137,3 +138,65 @@ def replace_config(config: DataFrame, **values) -> DataFrame:
         else:
             cols.append(F.col(c))
     return config.select(*cols)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+WRITES_CTE = """
+writes AS (
+  SELECT write_id, any_value(tx_id) AS tx_id, lower(trim(any_value(op))) AS op, any_value(coin_id) AS coin_id,
+    any_value(price) AS price, any_value(quantity) AS quantity, any_value(ts) AS ts
+  FROM ledger_writes GROUP BY write_id
+),
+inserts AS (
+  SELECT tx_id AS id, arg_min(coin_id, (ts, write_id)) AS coin_id, arg_min(price, (ts, write_id)) AS buy_price,
+    arg_min(quantity, (ts, write_id)) AS quantity, min(ts) AS buy_timestamp,
+    min((ts, write_id)) AS ikey
+  FROM writes WHERE op = 'insert' GROUP BY tx_id
+),
+new_rows AS (SELECT * FROM inserts WHERE id NOT IN (SELECT id FROM transactions))"""
+
+OPEN_POSITIONS_SQL = "WITH " + WRITES_CTE + """
+SELECT id, coin_id, buy_price, sell_price, quantity, buy_timestamp, sell_timestamp, status FROM transactions
+UNION ALL
+SELECT id, coin_id, buy_price, CAST(NULL AS DOUBLE), quantity, buy_timestamp, CAST(NULL AS BIGINT), 1 FROM new_rows"""
+
+CLOSE_POSITIONS_SQL = "WITH " + WRITES_CTE + """,
+last_update AS (
+  SELECT tx_id, arg_max(price, (ts, write_id)) AS sell_price, arg_max(ts, (ts, write_id)) AS sell_ts
+  FROM writes WHERE op = 'update' GROUP BY tx_id
+)
+SELECT t.id, t.coin_id, t.buy_price,
+  CASE WHEN u.tx_id IS NULL THEN t.sell_price ELSE u.sell_price END AS sell_price,
+  t.quantity, t.buy_timestamp, CASE WHEN u.tx_id IS NULL THEN t.sell_timestamp ELSE u.sell_ts END AS sell_timestamp,
+  CAST(CASE WHEN u.tx_id IS NULL THEN t.status ELSE 0 END AS INTEGER) AS status
+FROM transactions t LEFT JOIN last_update u ON u.tx_id = t.id"""
+
+APPLY_LEDGER_WRITES_SQL = "WITH " + WRITES_CTE + """,
+merged AS (
+  SELECT id, coin_id, buy_price, sell_price, quantity, buy_timestamp, sell_timestamp, status, NULL AS ikey
+  FROM transactions
+  UNION ALL
+  SELECT id, coin_id, buy_price, CAST(NULL AS DOUBLE), quantity, buy_timestamp, CAST(NULL AS BIGINT), 1, ikey
+  FROM new_rows
+),
+valid_updates AS (
+  SELECT w.* FROM writes w JOIN merged m ON m.id = w.tx_id
+  WHERE w.op = 'update' AND (m.ikey IS NULL OR (w.ts, w.write_id) > m.ikey)
+),
+last_update AS (
+  SELECT tx_id, arg_max(price, (ts, write_id)) AS sell_price, arg_max(ts, (ts, write_id)) AS sell_ts
+  FROM valid_updates GROUP BY tx_id
+)
+SELECT m.id, m.coin_id, m.buy_price, CASE WHEN u.tx_id IS NULL THEN m.sell_price ELSE u.sell_price END AS sell_price,
+  m.quantity, m.buy_timestamp,
+  CASE WHEN u.tx_id IS NULL THEN m.sell_timestamp ELSE u.sell_ts END AS sell_timestamp,
+  CAST(CASE WHEN u.tx_id IS NULL THEN m.status ELSE 0 END AS INTEGER) AS status
+FROM merged m LEFT JOIN last_update u ON u.tx_id = m.id"""
+
+UPSERT_DIMENSIONS_SQL = "WITH " + LOT_RULES_CTE + """,
+universe AS (SELECT DISTINCT symbol FROM lot_rules WHERE quote_asset = 'USDT' AND status = 'TRADING'
+             AND symbol NOT IN (SELECT name FROM coins))
+SELECT id, name, status FROM coins
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM coins) + row_number() OVER (ORDER BY symbol), symbol, 1 FROM universe"""

@@ -14,6 +14,7 @@ from candlewick.functions.columns import minute_text, norm_token, round_half_up,
 from candlewick.functions.ranking import global_rank
 from candlewick.operators.asof import live_prices
 from candlewick.operators.bars import resample_ohlcv
+from candlewick.sources.exchange import BALANCES_CTE, CLEAN_QUOTES_CTE
 
 POSITION_COLUMNS = ["id", "coin_id", "name", "buy_price", "sell_price", "quantity",
                     "buy_timestamp", "sell_timestamp", "status"]
@@ -258,3 +259,115 @@ def position_detail(positions: DataFrame, candles: DataFrame, as_of, n: int = 24
         "id", F.lit("sell").alias("series"), seconds_to_ts("sell_timestamp").alias("ts"),
         F.col("sell_price").alias("value"))
     return price.unionByName(daily).unionByName(buy).unionByName(sell)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Defaults: as_of is the latest clean quote time, account 1.
+
+
+def _r(x: str, k: int) -> str:
+    return f"floor(({x}) * {10 ** k} + 0.5) / {10 ** k}"
+
+
+def _minute(sec: str) -> str:
+    return f"strftime(make_timestamp(({sec}) * 1000000), '%Y-%m-%d %H:%M')"
+
+
+POSITIONS_CTE = CLEAN_QUOTES_CTE + f""",
+as_of AS (SELECT max(ts) AS t FROM quotes_clean),
+positions AS (
+  SELECT t.id, t.coin_id, c.name, t.buy_price, t.sell_price, t.quantity, t.buy_timestamp, t.sell_timestamp,
+         t.status
+  FROM transactions t LEFT JOIN coins c ON c.id = t.coin_id
+),
+live AS (
+  SELECT symbol, arg_max(price, ts) AS price FROM quotes_clean WHERE ts <= (SELECT t FROM as_of) GROUP BY symbol
+),
+realized AS (
+  SELECT id, name, status, {_r('buy_price', 5)} AS buy_price, {_r('sell_price', 5)} AS sell_price, quantity,
+    {_r(f"({_r('sell_price', 5)} - {_r('buy_price', 5)}) * quantity", 2)} AS profit,
+    sell_timestamp
+  FROM positions WHERE status = 0
+),
+realized_pnl AS (
+  SELECT id, name, status, buy_price, sell_price, quantity, profit,
+    CASE WHEN buy_price * quantity <> 0 THEN {_r('profit / (buy_price * quantity) * 100', 2)} END AS profit_percent,
+    CAST(CASE WHEN profit IS NULL THEN NULL WHEN profit >= 0 THEN 1 ELSE 0 END AS INTEGER) AS is_profit,
+    {_minute('p.buy_timestamp')} AS buy_time, {_minute('sell_timestamp')} AS sell_time
+  FROM realized JOIN (SELECT id, buy_timestamp FROM positions) p USING (id)
+),
+opened AS (
+  SELECT p.id, p.name, p.status, {_r('p.buy_price', 5)} AS buy_price, l.price AS sell_price, p.quantity,
+    {_r(f"(l.price - {_r('p.buy_price', 5)}) * p.quantity", 2)} AS profit, p.buy_timestamp
+  FROM positions p LEFT JOIN live l ON l.symbol = p.name WHERE p.status = 1
+),
+unrealized_pnl AS (
+  SELECT id, name, status, buy_price, sell_price, quantity, profit,
+    CASE WHEN buy_price * quantity <> 0 THEN {_r('profit / (buy_price * quantity) * 100', 2)} END AS profit_percent,
+    CAST(CASE WHEN profit IS NULL THEN NULL WHEN profit >= 0 THEN 1 ELSE 0 END AS INTEGER) AS is_profit,
+    {_minute('buy_timestamp')} AS buy_time, CAST(NULL AS VARCHAR) AS sell_time
+  FROM opened
+),
+report AS (SELECT * FROM realized_pnl UNION ALL SELECT * FROM unrealized_pnl),
+""" + BALANCES_CTE.lstrip() + """,
+balance AS (
+  SELECT max(free) AS free FROM balances_parsed WHERE snapshot_id = (
+    SELECT arg_max(snapshot_id, (taken_at, snapshot_id)) FROM balances_parsed
+    WHERE account_id = 1 AND taken_at <= (SELECT t FROM as_of)) AND asset = 'USDT'
+)"""
+
+POSITIONS_WITH_COIN_SQL = "WITH " + POSITIONS_CTE + "\nSELECT * FROM positions"
+REALIZED_PNL_SQL = "WITH " + POSITIONS_CTE + "\nSELECT * FROM realized_pnl"
+UNREALIZED_PNL_SQL = "WITH " + POSITIONS_CTE + "\nSELECT * FROM unrealized_pnl"
+POSITION_REPORT_SQL = "WITH " + POSITIONS_CTE + "\nSELECT * FROM report"
+
+HISTORY_SUMMARY_SQL = "WITH " + POSITIONS_CTE + f"""
+SELECT coalesce({_r('sum((sell_price - buy_price) * quantity)', 2)}, 0) AS total_profit,
+  count(*) FILTER (WHERE buy_price < sell_price) AS successful,
+  count(*) FILTER (WHERE buy_price >= sell_price) AS failed,
+  count(*) FILTER (WHERE status = 1) AS active, count(*) FILTER (WHERE status = 0) AS completed,
+  (SELECT {_r('free', 2)} FROM balance) AS balance
+FROM transactions"""
+
+LIVE_SUMMARY_SQL = "WITH " + POSITIONS_CTE + f"""
+SELECT coalesce({_r('sum(profit)', 2)}, 0) AS total_profit,
+  coalesce({_r('avg(profit_percent)', 2)}, 0) AS mean_profit_percent, count(*) AS open_positions,
+  (SELECT {_r('free', 2)} FROM balance) AS balance
+FROM unrealized_pnl"""
+
+RECENT_EXIT_DIGEST_SQL = "WITH " + POSITIONS_CTE + """,
+digest_at AS (SELECT make_timestamp(max(sell_timestamp) * 1000000) AS t FROM transactions),
+exits AS (
+  SELECT r.*, make_timestamp(r_ts.sell_timestamp * 1000000) AS sell_ts
+  FROM realized_pnl r JOIN (SELECT id, sell_timestamp FROM positions) r_ts USING (id)
+  WHERE make_timestamp(r_ts.sell_timestamp * 1000000) > (SELECT t FROM digest_at) - INTERVAL 30 minute
+    AND make_timestamp(r_ts.sell_timestamp * 1000000) <= (SELECT t FROM digest_at)
+)
+SELECT (SELECT t FROM digest_at) AS as_of, count(*) AS exits,
+  list(coalesce(name, 'null') || ' : ' || coalesce(printf('%.2f', profit_percent), 'null') || ' %'
+       ORDER BY sell_ts, id) AS lines,
+  """ + _r("coalesce(sum(profit), 0)", 2) + """ AS total_profit,
+  CASE WHEN """ + _r("coalesce(sum(profit), 0)", 2) + """ <= 0 THEN 'danger' ELSE 'good' END AS color
+FROM exits HAVING count(*) > 0"""
+
+RANKED_POSITIONS_SQL = "WITH " + POSITIONS_CTE + """
+SELECT 'open' AS view, id, name,
+  CAST(row_number() OVER (ORDER BY profit_percent DESC NULLS LAST, id DESC) AS INTEGER) AS rank,
+  CAST(NULL AS INTEGER) AS page, profit_percent FROM report WHERE status = 1
+UNION ALL
+SELECT 'closed', id, name, rk, CAST(ceil(rk / 20) AS INTEGER), profit_percent FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY sell_time DESC NULLS LAST, id DESC) AS INTEGER) AS rk
+  FROM report WHERE status = 0)
+UNION ALL
+SELECT 'coin', id, name, CAST(row_number() OVER (PARTITION BY name ORDER BY id DESC) AS INTEGER), NULL,
+  profit_percent FROM report"""
+
+FILTER_POSITIONS_SQL = POSITIONS_WITH_COIN_SQL
+FILTER_COINS_SQL = "SELECT id, name, status FROM coins"
+FILTER_REPORT_SQL = POSITION_REPORT_SQL
+
+ASOF_PRICE_SQL = "WITH " + POSITIONS_CTE + """,
+probes AS (SELECT id, name, make_timestamp(buy_timestamp * 1000000) AS buy_ts, buy_price FROM positions)
+SELECT p.id, p.name, p.buy_ts, p.buy_price, q.ts AS quote_ts, q.price AS quote_price,
+  CASE WHEN q.price <> 0 THEN p.buy_price / q.price - 1 END AS slippage
+FROM probes p ASOF LEFT JOIN quotes_clean q ON p.name = q.symbol AND p.buy_ts >= q.ts"""

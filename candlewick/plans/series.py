@@ -117,3 +117,52 @@ def recent_typed_events(events: DataFrame, event_type: str = "heat", as_of=None,
         t = F.lit(as_of).cast("timestamp")
         rows = rows.where((F.col("ts") > t - F.make_dt_interval(days=F.lit(days))) & (F.col("ts") <= t))
     return rows.select("event_id", "key", "ts", norm_token("event_type").alias("event_type"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SERIES_CTE = """
+pts AS (
+  SELECT DISTINCT key, timezone('UTC', ts) AS ts,
+    CASE WHEN lower(CAST(value AS VARCHAR)) LIKE '%nan' THEN NULL ELSE value END AS value
+  FROM series_points
+),
+vals AS (SELECT * FROM pts WHERE value IS NOT NULL)"""
+
+
+def _smoothed_sql(src: str, n: int, zero: bool) -> str:
+    frame = f"OVER (PARTITION BY key ORDER BY ts, value ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    other = "0.0" if zero else "NULL"
+    return (f"SELECT key, ts, value, CASE WHEN count(*) {frame} = {n} THEN avg(value) {frame} ELSE {other} END"
+            f" AS smoothed FROM {src}")
+
+
+TRIM_WARMUP_SQL = "WITH " + SERIES_CTE + """
+SELECT p.key, p.ts, p.value FROM pts p JOIN (SELECT key, min(ts) AS t0 FROM pts GROUP BY key) f USING (key)
+WHERE p.ts > f.t0 + INTERVAL 24 hour"""
+
+DAILY_WITH_TRAILING_MEAN_SQL = "WITH " + SERIES_CTE + """,
+lastt AS (SELECT key, max(ts) AS T FROM vals GROUP BY key)
+SELECT key, CAST(CAST(ts AS DATE) AS TIMESTAMP) + INTERVAL 12 hour AS ts, avg(value) AS value
+FROM vals JOIN lastt USING (key) WHERE CAST(ts AS DATE) < CAST(T AS DATE) GROUP BY key, CAST(ts AS DATE)
+UNION ALL
+SELECT key, CAST(CAST(T AS DATE) AS TIMESTAMP) + INTERVAL 12 hour, avg(value)
+FROM vals JOIN lastt USING (key) WHERE ts >= T - INTERVAL 24 hour AND ts <= T GROUP BY key, T"""
+
+SMOOTHED_ALERTS_SQL = "WITH " + SERIES_CTE + """,
+probs AS (SELECT * FROM vals WHERE starts_with(split_part(key, '/', -1), 'heat_prob')),
+sm AS (""" + _smoothed_sql("probs", 20, True) + """)
+SELECT key, time_bucket(INTERVAL 1 hour, ts) AS ts, avg(smoothed) AS value FROM sm GROUP BY ALL
+HAVING avg(smoothed) > 0.7"""
+
+SMOOTHED_RESAMPLE_SQL = "WITH " + SERIES_CTE + """,
+sm AS (""" + _smoothed_sql("vals", 4, False) + """),
+b AS (SELECT key, time_bucket(INTERVAL 2 hour, ts) AS b, smoothed FROM sm),
+agg AS (SELECT key, b, avg(smoothed) AS m FROM b GROUP BY ALL),
+span AS (SELECT key, min(b) AS b0, max(b) AS b1 FROM b GROUP BY key),
+cal AS (SELECT key, unnest(generate_series(b0, b1, INTERVAL 2 hour)) AS b FROM span)
+SELECT c.key, c.b AS ts, round_even(a.m, 0) AS value FROM cal c LEFT JOIN agg a USING (key, b)"""
+
+RECENT_TYPED_EVENTS_SQL = """
+SELECT event_id, key, timezone('UTC', ts) AS ts, lower(trim(event_type)) AS event_type
+FROM series_events WHERE lower(trim(event_type)) = 'heat'"""
