@@ -25,6 +25,8 @@ from candlewick.session import job_dir
 from candlewick.sources import candles as candle_src
 from candlewick.sources import exchange
 from candlewick.sources.tables import Tables
+from candlewick.streaming import bars as streaming_bars
+from candlewick.streaming import stateful
 
 DEFAULT_ACCOUNT = 1
 
@@ -620,3 +622,44 @@ def export_measurements(spark, data_dir, measurement="coinsH", out_dir=None):
     out = out_dir or job_dir(spark, "export_measurements", data_dir)
     builds.write_lines(lines, out)
     return lines
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_root(spark, name, data_dir, out_dir):
+    return out_dir or job_dir(spark, name, data_dir)
+
+
+def stream_closed_bars(spark, data_dir, lateness_minutes=10, out_dir=None):
+    root = _stream_root(spark, "stream_closed_bars", data_dir, out_dir)
+    return streaming_bars.stream_closed_bars(spark, f"{data_dir}/candles.parquet", root, lateness_minutes)
+
+
+def stream_quote_bars(spark, data_dir, lateness_minutes=5, out_dir=None):
+    root = _stream_root(spark, "stream_quote_bars", data_dir, out_dir)
+    return streaming_bars.stream_quote_bars(spark, f"{data_dir}/quotes.parquet", root, lateness_minutes)
+
+
+def stream_features(spark, data_dir, out_dir=None):
+    """Closed bars are streamed first; their emitted files feed the feature stream."""
+    root = _stream_root(spark, "stream_features", data_dir, out_dir)
+    stream_closed_bars(spark, data_dir, out_dir=f"{root}/bars")
+    return stateful.stream_features(spark, f"{root}/bars/out", f"{root}/features")
+
+
+def stream_ledger_upserts(spark, data_dir, out_dir=None):
+    root = _stream_root(spark, "stream_ledger_upserts", data_dir, out_dir)
+    snapshot = _t(spark, data_dir).transactions
+    return stateful.stream_ledger_upserts(spark, snapshot, f"{data_dir}/ledger_writes.parquet", root)
+
+
+def stream_exit_digest(spark, data_dir, out_dir=None):
+    root = _stream_root(spark, "stream_exit_digest", data_dir, out_dir)
+    snapshot = _t(spark, data_dir).transactions
+    return stateful.stream_exit_digest(spark, snapshot, f"{data_dir}/ledger_writes.parquet", root)
+
+
+def stream_sensor_alerts(spark, data_dir, out_dir=None):
+    root = _stream_root(spark, "stream_sensor_alerts", data_dir, out_dir)
+    return stateful.stream_sensor_alerts(spark, f"{data_dir}/series_points.parquet", root)

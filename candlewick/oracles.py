@@ -120,3 +120,15 @@ ORACLES.update({
     "confusion_matrix": models.CONFUSION_MATRIX_SQL,
     "macro_metrics": models.MACRO_METRICS_SQL,
 })
+
+from candlewick.streaming import bars as streaming_bars
+from candlewick.streaming import stateful
+
+ORACLES.update({
+    "stream_closed_bars": streaming_bars.STREAM_CLOSED_BARS_SQL,
+    "stream_quote_bars": streaming_bars.STREAM_QUOTE_BARS_SQL,
+    "stream_features": stateful.STREAM_FEATURES_SQL,
+    "stream_ledger_upserts": ledger.APPLY_LEDGER_WRITES_SQL,
+    "stream_exit_digest": stateful.STREAM_EXIT_DIGEST_SQL,
+    "stream_sensor_alerts": series.SMOOTHED_ALERTS_SQL,
+})
