@@ -25,6 +25,8 @@ PRICE_FIELDS = ["open", "high", "low", "close"]
 VOLUME_FIELDS = ["volume", "quote_asset_volume", "taker_buy_base_asset_volume",
                  "taker_buy_quote_asset_volume"]
 CANDLE_KEY = ["symbol", "interval", "open_time"]
+TIE_ORDER = ["open", "high", "low", "volume", "close_time", "quote_asset_volume", "number_of_trades",
+             "taker_buy_base_asset_volume", "taker_buy_quote_asset_volume", "ignore", "source_file"]
 
 # Schema of the compacted table as written (partition columns last).
 COMPACTED = T.StructType(
@@ -58,7 +60,10 @@ def dedup_candles(candles: DataFrame, interval: str | None = None) -> DataFrame:
     df = candles if interval is None else candles.where(F.col("interval") == interval)
     df = null_nans(df, [c for c in DOUBLE_FIELDS if c in df.columns])
     cols = [c for c in df.columns if c not in CANDLE_KEY]
-    order = F.struct(F.col("received_at"), F.col("close"))
+    # Latest landing, then larger close; remaining ties go to the larger value of
+    # each further field in schema order (nulls lose), so the winner is unique.
+    rest = [c for c in TIE_ORDER if c in df.columns]
+    order = F.struct(F.col("received_at"), F.col("close"), *[F.col(c) for c in rest])
     return (df.groupBy(*CANDLE_KEY).agg(_winner(cols, order).alias("w"))
             .select(*CANDLE_KEY, "w.*"))
 
@@ -163,7 +168,8 @@ candles_clean AS (
 candles_dedup AS (
   SELECT * EXCLUDE (rk) FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, "interval", open_time
-                                 ORDER BY received_at DESC, close DESC NULLS LAST) AS rk
+                                 ORDER BY received_at DESC, close DESC NULLS LAST, """ + ", ".join(
+    f'"{c}" DESC NULLS LAST' for c in TIE_ORDER) + """) AS rk
     FROM candles_clean) WHERE rk = 1
 )"""
 
