@@ -20,10 +20,8 @@ TABLES = ["quotes", "candles", "kline_payloads", "coins", "transactions", "ledge
 def spark():
     session = build_session("local[4]", "candlewick-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="candlewick-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candlewick-tests-"))
     yield session
 
 
