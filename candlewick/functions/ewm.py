@@ -115,3 +115,64 @@ def add_ewm(df: DataFrame, value: str, out: str, *, alpha: float, key="symbol",
     out_df = staged.withColumn(out, F.when(ready & F.col(f"{tmp}_r").isNotNull(), result))
     return out_df.drop(*[c for c in out_df.columns if c.startswith(tmp)])
 
+
+
+def add_ewms(df: DataFrame, specs, key="symbol", order="ts") -> DataFrame:
+    """Several EWMs in one pass, sharing row numbers, blocks and window specs.
+
+    ``specs`` is a list of ``(value, out, alpha, min_periods, adjust)``.  Steps
+    are rows (weights decay by row distance), which equals the non-null-step
+    form when a value's nulls all come before its first value, as in the
+    feature table.  One block length serves all specs: long enough for the
+    slowest decay, short enough that the fastest ``d^-B`` stays finite.  Because
+    every expression uses the same few window specs, Spark evaluates them in a
+    handful of window operators instead of several per mean.
+    """
+    keys, orders = _windows(key, order)
+    decays = [1.0 - a for _, _, a, _, _ in specs if a < 1.0]
+    if len(decays) != len(specs):
+        raise ValueError("add_ewms needs alpha < 1")
+    B = max(block_rows(1.0 - d) for d in decays)
+    if B * math.log(1.0 / min(decays)) > 690:
+        raise ValueError("decays too far apart for one block length")
+    tmp = "__ewms"
+    w_all = Window.partitionBy(*keys).orderBy(*orders)
+    w_run = w_all.rowsBetween(Window.unboundedPreceding, 0)
+    staged = df.withColumn(f"{tmp}_r", F.row_number().over(w_all))
+    staged = staged.withColumn(f"{tmp}_b", F.floor((F.col(f"{tmp}_r") - 1) / B)).withColumn(
+        f"{tmp}_j", (F.col(f"{tmp}_r") - 1 - F.col(f"{tmp}_b") * B).cast("double"))
+    j = F.col(f"{tmp}_j")
+    w_blk = Window.partitionBy(*keys, f"{tmp}_b").orderBy(*orders).rowsBetween(Window.unboundedPreceding, 0)
+    w_blk_all = Window.partitionBy(*keys, f"{tmp}_b").orderBy(*orders).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    w_before = w_all.rowsBetween(Window.unboundedPreceding, -1)
+    is_end = F.col(f"{tmp}_j") == F.lit(float(B - 1))
+    first = {}
+    for i, (value, _, alpha, _, _) in enumerate(specs):
+        d, x, p = 1.0 - alpha, F.col(value), f"{tmp}{i}"
+        first[f"{p}_ln"] = F.pow(F.lit(d), j) * F.coalesce(
+            F.sum(F.when(x.isNotNull(), x * F.pow(F.lit(d), -j))).over(w_blk), F.lit(0.0))
+        first[f"{p}_ld"] = F.pow(F.lit(d), j) * F.coalesce(
+            F.sum(F.when(x.isNotNull(), F.pow(F.lit(d), -j))).over(w_blk), F.lit(0.0))
+        first[f"{p}_n"] = F.count(x).over(w_run)
+        first[f"{p}_x1"] = F.first(x, ignorenulls=True).over(w_run)
+    staged = staged.withColumns(first)
+    ends = {}
+    for i, _ in enumerate(specs):
+        p = f"{tmp}{i}"
+        ends[f"{p}_en"] = F.when(is_end, F.last(f"{p}_ln").over(w_blk_all))
+        ends[f"{p}_ed"] = F.when(is_end, F.last(f"{p}_ld").over(w_blk_all))
+    staged = staged.withColumns(ends)
+    outs = {}
+    for i, (value, out, alpha, min_periods, adjust) in enumerate(specs):
+        d, p = 1.0 - alpha, f"{tmp}{i}"
+        w = F.pow(F.lit(d), j + 1.0)
+        num = F.col(f"{p}_ln") + w * F.coalesce(F.last(f"{p}_en", ignorenulls=True).over(w_before), F.lit(0.0))
+        den = F.col(f"{p}_ld") + w * F.coalesce(F.last(f"{p}_ed", ignorenulls=True).over(w_before), F.lit(0.0))
+        if adjust:
+            result = F.try_divide(num, den)
+        else:
+            result = F.lit(alpha) * num + F.pow(F.lit(d), F.col(f"{tmp}_r").cast("double")) * F.col(f"{p}_x1")
+        outs[out] = F.when(F.col(f"{p}_n") >= F.lit(max(min_periods, 1)), result)
+    staged = staged.withColumns(outs)
+    return staged.drop(*[c for c in staged.columns if c.startswith(tmp)])

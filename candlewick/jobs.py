@@ -21,7 +21,7 @@ from candlewick.operators import signals as sig
 from candlewick.operators import trades as trade_ops
 from candlewick.operators.asof import asof_join
 from candlewick.plans import builds, datasets, decisions, ledger, models, positions, series
-from candlewick.session import job_dir
+from candlewick.session import job_dir, shared_dir
 from candlewick.sources import candles as candle_src
 from candlewick.sources import exchange
 from candlewick.sources.tables import Tables
@@ -78,8 +78,15 @@ def _balances(spark, data_dir, account_id, as_of):
     return exchange.latest_balances(bal, account_id, as_of)
 
 
-def _classes(spark, data_dir):
-    return decisions.macd_classes(_features(spark, data_dir))
+def _classes(spark, data_dir, as_of=None):
+    """Each symbol's latest stand-in class at ``as_of``, materialised once.
+
+    The table has one row per symbol; checkpointing it lets the exit and entry
+    plans of one cycle share it instead of each recomputing the features.
+    """
+    latest = decisions.latest_classes(decisions.macd_classes(_features(spark, data_dir)), as_of)
+    shared_dir(spark)
+    return latest.checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------- sources
@@ -329,7 +336,7 @@ def position_detail(spark, data_dir, as_of=None):
 
 
 def latest_decision(spark, data_dir, as_of=None):
-    return decisions.latest_decision(_classes(spark, data_dir), as_of)
+    return decisions.latest_decision(decisions.macd_classes(_features(spark, data_dir)), as_of)
 
 
 def size_exits(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None):
@@ -371,22 +378,24 @@ def risk_exit_cycle(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None, out
 
 def signal_exits(spark, data_dir, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
-    return decisions.signal_exits(_positions(spark, data_dir), _classes(spark, data_dir), _quotes(spark, data_dir),
+    return decisions.signal_exits(_positions(spark, data_dir), _classes(spark, data_dir, as_of), _quotes(spark, data_dir),
                                   _config(spark, data_dir), as_of)
 
 
 def entry_selection(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
     return decisions.entry_selection(
-        _positions(spark, data_dir), _t(spark, data_dir).coins, _classes(spark, data_dir), _lots(spark, data_dir),
-        _quotes(spark, data_dir), _config(spark, data_dir), _balances(spark, data_dir, account_id, as_of), as_of)
+        _positions(spark, data_dir), _t(spark, data_dir).coins, _classes(spark, data_dir, as_of),
+        _lots(spark, data_dir), _quotes(spark, data_dir), _config(spark, data_dir),
+        _balances(spark, data_dir, account_id, as_of), as_of)
 
 
 def decision_batch(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None, out_dir=None):
     as_of = _as_of(spark, data_dir, as_of)
     intents = decisions.decision_batch(
-        _positions(spark, data_dir), _t(spark, data_dir).coins, _classes(spark, data_dir), _lots(spark, data_dir),
-        _quotes(spark, data_dir), _config(spark, data_dir), _balances(spark, data_dir, account_id, as_of), as_of)
+        _positions(spark, data_dir), _t(spark, data_dir).coins, _classes(spark, data_dir, as_of),
+        _lots(spark, data_dir), _quotes(spark, data_dir), _config(spark, data_dir),
+        _balances(spark, data_dir, account_id, as_of), as_of)
     out = out_dir or job_dir(spark, "decision_batch", data_dir)
     decisions.write_intents(intents, out, as_of)
     return intents
@@ -555,21 +564,19 @@ def macro_metrics(spark, data_dir):
 
 
 def compare_rule_signals(spark, data_dir):
-    test = training_samples(spark, data_dir).where(F.col("split") == "test").select("symbol", "ts", "label")
-    feats = sig.add_all_flags(_features(spark, data_dir))
-    preds = feats.select("symbol", "ts", *[sig.stand_in_class(F.col(f"buy_{f}"), F.col(f"sell_{f}")).alias(f)
-                                           for f in sig.FAMILIES])
+    """Macro scores of the five rule families as stand-in classifiers, in one pass."""
+    bars = _hourly(spark, data_dir)
+    feats = ind.feature_table(bars)
+    test = datasets.training_samples(feats, bars).where(F.col("split") == "test").select("symbol", "ts", "label")
+    flagged = sig.add_all_flags(feats)
+    preds = flagged.select("symbol", "ts", *[sig.stand_in_class(F.col(f"buy_{f}"), F.col(f"sell_{f}")).alias(f)
+                                             for f in sig.FAMILIES])
     joined = test.join(preds, ["symbol", "ts"])
-    # One row per (sample, family): the five families are scored in one pass.
+    # One row per (sample, family): the five families are scored in one aggregation.
     stacked = joined.select("label", F.explode(F.array(*[
         F.struct(F.lit(f).alias("model"), F.col(f).alias("prediction")) for f in sig.FAMILIES])).alias("p")
     ).select("label", "p.model", "p.prediction")
-    out = None
-    for fam in sig.FAMILIES:
-        m = models.macro_metrics(models.confusion_matrix(stacked.where(F.col("model") == fam)))
-        m = m.select(F.lit(fam).alias("model"), "f1", "precision", "recall")
-        out = m if out is None else out.unionByName(m)
-    return out
+    return models.grouped_macro_metrics(stacked, "model")
 
 
 # ---------------------------------------------------------------- series

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.ewm import add_ewm, span_alpha
+from candlewick.functions.ewm import add_ewm, add_ewms, span_alpha
 from candlewick.operators.bars import HOURLY_BARS_CTE
 
 KEY = "symbol"
@@ -113,26 +113,44 @@ def add_rsi(df: DataFrame, period: int = 14) -> DataFrame:
 
 
 def add_rolling_mean_std(df: DataFrame, windows=(12, 36, 96)) -> DataFrame:
+    cols = {}
     for n in windows:
-        df = (df.withColumn(f"rolling_mean_{n}h", full(n, F.avg("close")))
-              .withColumn(f"rolling_std_{n}h", full(n, F.stddev_samp("close"))))
-    return df
+        cols[f"rolling_mean_{n}h"] = full(n, F.avg("close"))
+        cols[f"rolling_std_{n}h"] = full(n, F.stddev_samp("close"))
+    return df.withColumns(cols)
 
 
 def add_vwma(df: DataFrame, windows=(4, 24, 96)) -> DataFrame:
+    cols = {}
     for n in windows:
         pv = full(n, F.sum(F.col("close") * F.col("volume")))
         v = full(n, F.sum("volume"))
-        df = df.withColumn(f"vwma_{n}h", F.when(v != 0, F.try_divide(pv, v)))
-    return df
+        cols[f"vwma_{n}h"] = F.when(v != 0, F.try_divide(pv, v))
+    return df.withColumns(cols)
 
 
 def feature_table(bars: DataFrame) -> DataFrame:
-    """The 19 model features per symbol and hour, in the model's column order."""
+    """The 19 model features per symbol and hour, in the model's column order.
+
+    The four exponential means over close, gains and losses run as one pass of
+    ``add_ewms`` and the MACD signal as a second, so the window operators are
+    shared; their inputs are null only before their first value, where the
+    row-step form equals the non-null-step form used by ``add_macd``/``add_rsi``.
+    """
     df = bars.select("symbol", "ts", "close", "volume")
     df = add_bollinger(df)
-    df = add_macd(df)
-    df = add_rsi(df)
+    d = F.col("close") - prev("close")
+    df = df.withColumns({"__gain": F.when(d.isNotNull(), F.when(d > 0, d).otherwise(F.lit(0.0))),
+                         "__loss": F.when(d.isNotNull(), F.when(d < 0, -d).otherwise(F.lit(0.0)))})
+    df = add_ewms(df, [("close", "__ema12", span_alpha(12), 12, True),
+                       ("close", "__ema26", span_alpha(26), 26, True),
+                       ("__gain", "__avg_gain", 1 / 14, 14, True),
+                       ("__loss", "__avg_loss", 1 / 14, 14, True)])
+    df = df.withColumn("macd", F.col("__ema12") - F.col("__ema26"))
+    df = add_ewms(df, [("macd", "macd_signal", span_alpha(9), 9, True)])
+    g, lo = F.col("__avg_gain"), F.col("__avg_loss")
+    df = df.withColumns({"macd_hist": F.col("macd") - F.col("macd_signal"),
+                         "rsi": F.when(lo != 0, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo))})
     df = add_rolling_mean_std(df)
     df = add_vwma(df)
     return df.select("symbol", "ts", *FEATURES)

@@ -132,3 +132,5 @@ ORACLES.update({
     "stream_exit_digest": stateful.STREAM_EXIT_DIGEST_SQL,
     "stream_sensor_alerts": series.SMOOTHED_ALERTS_SQL,
 })
+
+ORACLES["compare_rule_signals"] = models.COMPARE_RULE_SIGNALS_SQL

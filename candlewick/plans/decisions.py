@@ -1,8 +1,8 @@
 """Trading decisions as tables: exits, sizing, entry selection and order intents.
 
 Every plan takes an explicit ``as_of`` and returns rows; nothing is sent to an
-exchange.  The configuration is one row, read through scalar sub-queries, so
-the plans stay lazy and the value is computed once per query.
+exchange.  The configuration is one row (``typed_config``); each plan reads it
+once on the driver and uses its values as literals.
 
 Inputs:
 
@@ -34,9 +34,22 @@ def _epoch_s(as_of) -> Column:
     return F.unix_seconds(F.lit(as_of).cast("timestamp"))
 
 
-def cfg(config: DataFrame, name: str) -> Column:
-    """One configuration value as a scalar sub-query (null if there is no row)."""
-    return config.select(name).scalar()
+class ConfigValues:
+    """The active configuration's values as column literals (all null without a row)."""
+
+    def __init__(self, config: DataFrame):
+        row = config.first()
+        self.values = row.asDict() if row is not None else {}
+        self.types = dict(config.dtypes)
+
+    def __call__(self, name: str) -> Column:
+        return F.lit(self.values.get(name)).cast(self.types[name])
+
+
+def cfg(config, name: str) -> Column:
+    """One configuration value as a literal; ``config`` is a DataFrame or ``ConfigValues``."""
+    values = config if isinstance(config, ConfigValues) else ConfigValues(config)
+    return values(name)
 
 
 def base_asset(symbol) -> Column:
@@ -93,6 +106,7 @@ def size_exits(balances: DataFrame, lots: DataFrame) -> DataFrame:
 
 def size_entries(lots: DataFrame, quotes: DataFrame, config: DataFrame, as_of) -> DataFrame:
     """Entry quantity per USDT symbol for the configured budget at the live price."""
+    config = config if isinstance(config, ConfigValues) else ConfigValues(config)
     usdt = lots.where(F.col("quote_asset") == F.lit("USDT")).select("symbol", "min_qty")
     priced = _with_live_price(usdt, quotes, as_of, on="symbol")
     budget = cfg(config, "budget")
@@ -179,6 +193,7 @@ def entry_selection(positions: DataFrame, coins: DataFrame, classes: DataFrame,
     budget)``; candidates whose size is null or 0 are skipped without using a
     slot.  ``exited_ids`` lists positions closed earlier in the same cycle.
     """
+    config = config if isinstance(config, ConfigValues) else ConfigValues(config)
     opened = open_positions_at(positions, _epoch_s(as_of))
     if exited_ids is not None:
         opened = opened.join(exited_ids, "id", "left_anti")
@@ -206,6 +221,7 @@ def entry_selection(positions: DataFrame, coins: DataFrame, classes: DataFrame,
 def decision_batch(positions: DataFrame, coins: DataFrame, classes: DataFrame, lots: DataFrame,
                    quotes: DataFrame, config: DataFrame, balances: DataFrame, as_of) -> DataFrame:
     """One hourly cycle: signal exits, then entries against the ledger after those exits."""
+    config = config if isinstance(config, ConfigValues) else ConfigValues(config)
     sells = signal_exits(positions, classes, quotes, config, as_of)
     buys = entry_selection(positions, coins, classes, lots, quotes, config, balances, as_of,
                            exited_ids=sells.select("id"))
