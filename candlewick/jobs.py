@@ -20,13 +20,14 @@ from candlewick.operators import indicators as ind
 from candlewick.operators import signals as sig
 from candlewick.operators import trades as trade_ops
 from candlewick.operators.asof import asof_join
-from candlewick.plans import builds, datasets, decisions, ledger, models, positions, series
+from candlewick.plans import builds, datasets, decisions, ledger, live, models, positions, series
 from candlewick.session import job_dir, shared_dir
 from candlewick.sources import candles as candle_src
 from candlewick.sources import exchange
 from candlewick.sources.tables import Tables
 from candlewick.streaming import bars as streaming_bars
 from candlewick.streaming import stateful
+from candlewick.streaming.decisions import stream_decisions as stream_decisions_run
 
 DEFAULT_ACCOUNT = 1
 
@@ -670,3 +671,59 @@ def stream_exit_digest(spark, data_dir, out_dir=None):
 def stream_sensor_alerts(spark, data_dir, out_dir=None):
     root = _stream_root(spark, "stream_sensor_alerts", data_dir, out_dir)
     return stateful.stream_sensor_alerts(spark, f"{data_dir}/series_points.parquet", root)
+
+
+# ---------------------------------------------------------------- live cycle
+
+
+def _offline_model(spark, data_dir, out, kind="forest"):
+    """Train (or retrain) the scoring model and scaler from the candle history."""
+    scaled = build_training_set(spark, data_dir, out_dir=f"{out}/training_set")
+    model = models.fit(builds.estimator(kind), scaled.where(F.col("split") == "train"))
+    path = models.save_model(model, f"{out}/model")
+    stats = builds.read_scaler(spark, f"{out}/training_set", 24, 0.02, 3).first()
+    return models.load_model(kind, path), stats
+
+
+def hourly_trade_cycle(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None, kind="forest", out_dir=None):
+    """The live hourly job: landed recent klines, features, scored windows, order intents.
+
+    The model and scaler come from the offline build over the candle history.
+    ``as_of`` defaults to the latest response time of the landed klines.
+    """
+    out = out_dir or job_dir(spark, "hourly_trade_cycle", data_dir)
+    model, stats = _offline_model(spark, data_dir, out, kind)
+    t = _t(spark, data_dir)
+    payload_bars, _ = exchange.parse_kline_payloads(t.kline_payloads)
+    if as_of is None:
+        as_of = t.kline_payloads.agg(F.max("requested_at")).first()[0]
+    bars = live.closed_payload_bars(payload_bars)
+    if stats is None:
+        classes = bars.select("symbol", "ts", F.lit(0).alias("class")).where(F.lit(False))
+    else:
+        classes = live.score_bars(bars, model, stats["means"], stats["stds"])
+    latest = decisions.latest_classes(classes, as_of).checkpoint(eager=True)
+    intents = decisions.decision_batch(
+        _positions(spark, data_dir), t.coins, latest, _lots(spark, data_dir), _quotes(spark, data_dir),
+        _config(spark, data_dir), _balances(spark, data_dir, account_id, as_of), as_of)
+    decisions.write_intents(intents, f"{out}/intents", as_of)
+    return intents
+
+
+def stream_decisions(spark, data_dir, account_id=DEFAULT_ACCOUNT, kind="forest", out_dir=None):
+    """Closed bars and their features are streamed first; decisions follow each feature batch."""
+    root = _stream_root(spark, "stream_decisions", data_dir, out_dir)
+    model, stats = _offline_model(spark, data_dir, f"{root}/offline", kind)
+    stream_features(spark, data_dir, out_dir=f"{root}/upstream")
+    t = _t(spark, data_dir)
+    bal = exchange.parse_account_balances(t.account_snapshots)
+    context = {
+        "positions": _positions(spark, data_dir), "coins": t.coins, "lots": _lots(spark, data_dir),
+        "quotes": _quotes(spark, data_dir), "config": _config(spark, data_dir),
+        "balances": lambda as_of: exchange.latest_balances(bal, account_id, as_of),
+    }
+    width = 24 * len(ind.FEATURES)
+    means = stats["means"] if stats is not None else [0.0] * width
+    stds = stats["stds"] if stats is not None else [1.0] * width
+    return stream_decisions_run(spark, f"{root}/upstream/features/out", f"{root}/decisions", model, means, stds,
+                                context)
