@@ -727,3 +727,11 @@ def stream_decisions(spark, data_dir, account_id=DEFAULT_ACCOUNT, kind="forest",
     stds = stats["stds"] if stats is not None else [1.0] * width
     return stream_decisions_run(spark, f"{root}/upstream/features/out", f"{root}/decisions", model, means, stds,
                                 context)
+
+
+def quarantine_report(spark, data_dir):
+    """Counts of candle rows and kline bodies rejected on ingest, by reason and day."""
+    t = _t(spark, data_dir)
+    _, candle_q = candle_src.compact_candles(t.candles)
+    _, payload_q = exchange.parse_kline_payloads(t.kline_payloads)
+    return exchange.quarantine_report(candle_q, payload_q)

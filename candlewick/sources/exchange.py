@@ -228,3 +228,19 @@ config_typed AS (
 )"""
 
 TYPED_CONFIG_SQL = "WITH " + CONFIG_CTE + "\nSELECT * FROM config_typed"
+
+
+def quarantine_report(candle_quarantine: DataFrame, payload_quarantine: DataFrame) -> DataFrame:
+    """Rows set aside on ingest, counted per source, symbol, interval, UTC day and reason.
+
+    Candle rows are dated by their open time; response bodies by their request
+    time.  A data team reads this to see which feeds deliver broken rows.
+    """
+    candles = candle_quarantine.select(
+        F.lit("candles").alias("source"), "symbol", "interval",
+        F.to_date(millis_to_ts("open_time")).alias("date"), "reason")
+    bodies = payload_quarantine.select(
+        F.lit("kline_payloads").alias("source"), "symbol", "interval", F.to_date("requested_at").alias("date"),
+        "reason")
+    return candles.unionByName(bodies).groupBy("source", "symbol", "interval", "date", "reason").agg(
+        F.count(F.lit(1)).alias("rows"))

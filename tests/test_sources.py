@@ -60,3 +60,21 @@ def test_config_uses_the_lowest_id_and_whole_hours(spark):
     empty = exchange.typed_config(spark.createDataFrame([], TRADE_CONFIG))
     assert empty.count() == 0
     assert empty.where(F.col("id").isNotNull()).count() == 0
+
+
+def test_quarantine_report_counts_reasons(spark):
+    from candlewick.sources.candles import compact_candles
+    from candlewick.sources.tables import CANDLES
+    ot = int(T.timestamp() * 1000)
+    base = ("S", "5m", ot, 1.0, 2.0, 0.5, 1.5, 1.0, ot + 299_999, 1.0, 1, 0.5, 0.5, 0.0, "f", T)
+    bad_low = base[:4] + (0.1, 0.5) + base[6:]          # high below low
+    no_close = base[:6] + (None,) + base[7:]            # missing close
+    negative = base[:7] + (-1.0,) + base[8:]            # negative volume
+    candles = spark.createDataFrame([base, bad_low, no_close, negative, no_close], CANDLES)
+    clean, cq = compact_candles(candles)
+    assert clean.count() == 1
+    rows = [(1, "S", "1h", 240, T, '{"code":-1}')]
+    _, pq = exchange.parse_kline_payloads(spark.createDataFrame(rows, KLINE_PAYLOADS))
+    got = {(r.source, r.reason): r.rows for r in exchange.quarantine_report(cq, pq).collect()}
+    assert got == {("candles", "high_below_low"): 1, ("candles", "missing_price"): 2,
+                   ("candles", "negative_value"): 1, ("kline_payloads", "not_a_bar_array"): 1}
