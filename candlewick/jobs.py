@@ -309,7 +309,9 @@ def export_positions_json(spark, data_dir, as_of=None, out_dir=None):
     records = positions.positions_json(position_report(spark, data_dir, as_of))
     out = out_dir or job_dir(spark, "export_positions_json", data_dir)
     positions.write_positions_json(records, out)
-    return records
+    back = spark.read.text(out).select(F.get_json_object("value", "$.id").cast("long").alias("id"),
+                                       F.col("value").alias("json"))
+    return back
 
 
 def filter_positions(spark, data_dir, **filters):
@@ -374,7 +376,7 @@ def risk_exit_cycle(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None, out
                                       expiry_exits(spark, data_dir, account_id, as_of))
     out = out_dir or job_dir(spark, "risk_exit_cycle", data_dir)
     decisions.write_intents(cycle, out, as_of)
-    return cycle
+    return decisions.read_intents(spark, out, as_of, cycle.schema)
 
 
 def signal_exits(spark, data_dir, as_of=None):
@@ -399,7 +401,7 @@ def decision_batch(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None, out_
         _balances(spark, data_dir, account_id, as_of), as_of)
     out = out_dir or job_dir(spark, "decision_batch", data_dir)
     decisions.write_intents(intents, out, as_of)
-    return intents
+    return decisions.read_intents(spark, out, as_of, intents.schema)
 
 
 # ---------------------------------------------------------------- ledger
@@ -629,7 +631,7 @@ def export_measurements(spark, data_dir, measurement="coinsH", out_dir=None):
     lines = builds.measurement_lines(_features(spark, data_dir), ind.FEATURES, measurement)
     out = out_dir or job_dir(spark, "export_measurements", data_dir)
     builds.write_lines(lines, out)
-    return lines
+    return builds.read_lines(spark, out)
 
 
 # ---------------------------------------------------------------- streams
@@ -707,7 +709,7 @@ def hourly_trade_cycle(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None,
         _positions(spark, data_dir), t.coins, latest, _lots(spark, data_dir), _quotes(spark, data_dir),
         _config(spark, data_dir), _balances(spark, data_dir, account_id, as_of), as_of)
     decisions.write_intents(intents, f"{out}/intents", as_of)
-    return intents
+    return decisions.read_intents(spark, f"{out}/intents", as_of, intents.schema)
 
 
 def stream_decisions(spark, data_dir, account_id=DEFAULT_ACCOUNT, kind="forest", out_dir=None):

@@ -34,6 +34,14 @@ def write_lines(lines: DataFrame, out_dir: str) -> None:
     lines.select("line").write.mode("overwrite").text(out_dir)
 
 
+def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Measurement lines read back with their symbol tag and time."""
+    lines = spark.read.text(out_dir).withColumnRenamed("value", "line")
+    symbol = F.regexp_extract("line", r"^[^,]*,symbol=([^ ]*) ", 1)
+    nanos = F.regexp_extract("line", r" ([0-9]+)$", 1).cast("long")
+    return lines.select(symbol.alias("symbol"), F.timestamp_micros(F.floor(nanos / 1000)).alias("ts"), "line")
+
+
 def write_by_symbol(table: DataFrame, out_dir: str) -> str:
     """Write a per-symbol table, overwriting only the symbols present in ``table``."""
     (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

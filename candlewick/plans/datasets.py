@@ -21,7 +21,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.ranking import global_rank
+from candlewick.functions.ranking import rank_within
 from candlewick.operators.indicators import FEATURES
 from candlewick.operators.signals import FLAGS_CTE
 
@@ -143,11 +143,9 @@ def _seeded_hash(seed: int) -> Column:
 
 
 def _rank_in_label(keys: DataFrame, order) -> DataFrame:
-    """Rank rows within their label, without putting a label in one task."""
-    ranked = global_rank(keys, [F.col("label")] + order, out="__g")
-    first = ranked.groupBy("label").agg(F.min("__g").alias("__first"))
-    return ranked.join(F.broadcast(first), "label").withColumn(
-        "__in_label", F.col("__g") - F.col("__first")).drop("__g", "__first")
+    """0-based rank of rows within their label, without putting a label in one task."""
+    return rank_within(keys, "label", order, out="__r").withColumn(
+        "__in_label", F.col("__r") - 1).drop("__r")
 
 
 def undersample(train: DataFrame, seed: int = 42) -> DataFrame:

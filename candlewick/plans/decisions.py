@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick.functions.columns import round_half_up
 from candlewick.functions.ranking import global_rank
@@ -244,6 +245,14 @@ def write_intents(intents: DataFrame, out_dir: str, as_of) -> str:
     return out_dir
 
 
+def read_intents(spark, out_dir: str, as_of, schema) -> DataFrame:
+    """The intents written for one ``as_of``, read back (the partition is pruned)."""
+    stamp = F.date_format(F.lit(as_of).cast("timestamp"), "yyyyMMdd'T'HHmmss")
+    full = T.StructType(list(schema.fields) + [T.StructField("as_of", T.StringType())])
+    df = spark.read.schema(full).parquet(out_dir)
+    return df.where(F.col("as_of") == stamp).select(*schema.fieldNames())
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Defaults: as_of is the latest clean quote time, account 1.
 

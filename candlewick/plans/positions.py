@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import minute_text, norm_token, round_half_up, seconds_to_ts
-from candlewick.functions.ranking import global_rank
+from candlewick.functions.ranking import global_rank, rank_within
 from candlewick.operators.asof import live_prices
 from candlewick.operators.bars import resample_ohlcv
 from candlewick.sources.exchange import BALANCES_CTE, CLEAN_QUOTES_CTE
@@ -217,10 +217,10 @@ def ranked_positions(report: DataFrame) -> DataFrame:
     """Dashboard rankings: open by percent, closed by sell time (pages of 20), per coin by id.
 
     ``open`` and ``closed`` rank the whole ledger in one ordering; they use
-    ``global_rank`` (range-partitioned sort plus per-partition offsets), so no
-    single task holds the ledger.
+    ``global_rank`` (range-partitioned sort plus per-partition offsets), and the
+    per-coin view uses ``rank_within``, so no single task holds the ledger or a
+    whole coin's positions.
     """
-    coin_w = Window.partitionBy("name").orderBy(F.col("id").desc())
     opened = global_rank(report.where(F.col("status") == 1),
                          [F.col("profit_percent").desc_nulls_last(), F.col("id").desc()]).select(
         F.lit("open").alias("view"), "id", "name", "rank",
@@ -229,9 +229,8 @@ def ranked_positions(report: DataFrame) -> DataFrame:
                          [F.col("sell_time").desc_nulls_last(), F.col("id").desc()]).select(
         F.lit("closed").alias("view"), "id", "name", "rank",
         F.ceil(F.col("rank") / 20).cast("int").alias("page"), "profit_percent")
-    coin = report.select(
-        F.lit("coin").alias("view"), "id", "name", F.row_number().over(coin_w).alias("rank"),
-        F.lit(None).cast("int").alias("page"), "profit_percent")
+    coin = rank_within(report, "name", [F.col("id").desc()]).select(
+        F.lit("coin").alias("view"), "id", "name", "rank", F.lit(None).cast("int").alias("page"), "profit_percent")
     return opened.unionByName(closed).unionByName(coin).withColumn("rank", F.col("rank").cast("int"))
 
 
