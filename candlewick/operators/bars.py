@@ -25,7 +25,7 @@ def hourly_bars(candles: DataFrame, interval: str = "5m", size: str = "1h") -> D
     needs at least one non-null close; its volume sums the non-null volumes of
     all kept rows (0 if none).
     """
-    rows = dedup_candles(candles, interval).withColumn(
+    rows = dedup_candles(candles, interval, ["close", "volume"]).withColumn(
         "ts", bar_start(millis_to_ts("open_time"), size))
     bars = rows.groupBy("symbol", "ts").agg(
         last_value_by("close", "open_time").alias("close"),
@@ -89,7 +89,7 @@ def latest_bars(candles: DataFrame, interval: str = "1h", n: int | None = None,
     """
     if n is None:
         n = 5 if interval == "1m" else 240
-    rows = dedup_candles(candles, interval)
+    rows = dedup_candles(candles, interval, ["close", "volume"])
     if as_of is not None:
         rows = rows.where(F.col("open_time") <= F.unix_millis(F.lit(as_of).cast("timestamp")))
     w = Window.partitionBy("symbol").orderBy(F.col("open_time").desc())
@@ -124,7 +124,7 @@ def price_range(bars: DataFrame) -> DataFrame:
              (F.col("min_close") * 0.9).alias("lower"), (F.col("max_close") * 1.1).alias("upper"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 # Hourly bars of 5-minute candles: last non-null close, summed volume.  WITH clause.
 HOURLY_BARS_CTE = DEDUP_CANDLES_CTE + """,

@@ -17,7 +17,7 @@ def pct_change(candles: DataFrame, n: int = 288, interval: str = "5m") -> DataFr
     inserted.  Null for the first ``n`` rows, for null closes, and when the
     earlier close is 0.
     """
-    rows = dedup_candles(candles, interval).select(
+    rows = dedup_candles(candles, interval, ["close"]).select(
         "symbol", "open_time", millis_to_ts("open_time").alias("ts"), "close")
     w = Window.partitionBy("symbol").orderBy("open_time")
     filled = rows.withColumn(
@@ -63,7 +63,7 @@ def event_windows(events: DataFrame, bars: DataFrame, before_hours: int = 24,
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 CHANGES_CTE = DEDUP_CANDLES_CTE + """,
 filled AS (

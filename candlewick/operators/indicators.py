@@ -156,7 +156,7 @@ def feature_table(bars: DataFrame) -> DataFrame:
     return df.select("symbol", "ts", *FEATURES)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 #
 # The statements below restate the indicators independently of the Spark code:
 # each exponential mean is an explicit weighted sum over all earlier rows (a

@@ -103,7 +103,7 @@ def stand_in_class(buy: Column, sell: Column) -> Column:
     return F.when(buy, F.lit(1)).when(sell, F.lit(-1)).otherwise(F.lit(0)).cast("int")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 def _lag(c: str, k: int = 1) -> str:
     return f"lag({c}, {k}) OVER (PARTITION BY symbol ORDER BY ts)"

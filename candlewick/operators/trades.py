@@ -59,7 +59,7 @@ def compounded_returns(trades: DataFrame, start: float = 1000.0) -> DataFrame:
         (F.col("trade_no") == last_no).alias("is_final"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 TRADES_CTE = FLAGS_CTE + """,
 marks AS (

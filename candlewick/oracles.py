@@ -1,15 +1,17 @@
-"""Reference SQL stating what some jobs return, for tests against DuckDB.
+"""SQL statements of what the jobs return, run by the tests against DuckDB.
 
 Each statement runs over the landed tables registered as views under their
-names and returns the job's columns.
+names and returns the job's columns.  A job without an entry here has no
+result that SQL states (models, sampling) and is tested by its properties.
 """
 
-ORACLES: dict[str, str] = {}
-
-from candlewick.operators import bars
+from candlewick.operators import bars, events, indicators, signals, trades
+from candlewick.plans import datasets, decisions, ledger, models, positions, series
 from candlewick.sources import candles, exchange
+from candlewick.streaming import bars as streaming_bars
+from candlewick.streaming import stateful
 
-ORACLES.update({
+ORACLES: dict[str, str] = {
     "normalize_candles": candles.NORMALIZE_CANDLES_SQL,
     "compact_candle_archives": candles.COMPACT_CANDLES_SQL,
     "parse_quotes": exchange.PARSE_QUOTES_SQL,
@@ -22,11 +24,6 @@ ORACLES.update({
     "latest_bars": bars.LATEST_BARS_SQL,
     "daily_mean_close": bars.DAILY_MEAN_CLOSE_SQL,
     "price_range": bars.PRICE_RANGE_SQL,
-})
-
-from candlewick.operators import indicators
-
-ORACLES.update({
     "bollinger": indicators.BOLLINGER_SQL,
     "rolling_mean_std": indicators.ROLLING_MEAN_STD_SQL,
     "vwma": indicators.VWMA_SQL,
@@ -36,33 +33,18 @@ ORACLES.update({
     "macd_recursive": indicators.MACD_RECURSIVE_SQL,
     "rsi": indicators.RSI_SQL,
     "feature_table": indicators.FEATURE_TABLE_SQL,
-})
-
-from candlewick.operators import signals
-
-ORACLES.update({
     "signal_macd": signals.SIGNAL_MACD_SQL,
     "signal_rsi": signals.SIGNAL_RSI_SQL,
     "signal_bollinger": signals.SIGNAL_BOLLINGER_SQL,
     "signal_vwma": signals.SIGNAL_VWMA_SQL,
     "signal_rolling": signals.SIGNAL_ROLLING_SQL,
     "signal_table": signals.SIGNAL_TABLE_SQL,
-})
-
-from candlewick.operators import events, trades
-
-ORACLES.update({
     "pct_change_24h": events.PCT_CHANGE_24H_SQL,
     "surge_events": events.SURGE_EVENTS_SQL,
     "first_surge_per_day": events.FIRST_SURGE_PER_DAY_SQL,
     "surge_event_windows": events.SURGE_EVENT_WINDOWS_SQL,
     "round_trips": trades.ROUND_TRIPS_SQL,
     "compounded_returns": trades.COMPOUNDED_RETURNS_SQL,
-})
-
-from candlewick.plans import positions
-
-ORACLES.update({
     "positions_with_coin": positions.POSITIONS_WITH_COIN_SQL,
     "asof_price": positions.ASOF_PRICE_SQL,
     "realized_pnl": positions.REALIZED_PNL_SQL,
@@ -75,11 +57,6 @@ ORACLES.update({
     "filter_positions": positions.FILTER_POSITIONS_SQL,
     "filter_coins": positions.FILTER_COINS_SQL,
     "filter_report": positions.FILTER_REPORT_SQL,
-})
-
-from candlewick.plans import decisions
-
-ORACLES.update({
     "size_exits": decisions.SIZE_EXITS_SQL,
     "size_entries": decisions.SIZE_ENTRIES_SQL,
     "order_lookups": decisions.ORDER_LOOKUPS_SQL,
@@ -90,47 +67,25 @@ ORACLES.update({
     "signal_exits": decisions.SIGNAL_EXITS_SQL,
     "entry_selection": decisions.ENTRY_SELECTION_SQL,
     "decision_batch": decisions.DECISION_BATCH_SQL,
-})
-
-from candlewick.plans import ledger
-
-ORACLES.update({
     "open_positions": ledger.OPEN_POSITIONS_SQL,
     "close_positions": ledger.CLOSE_POSITIONS_SQL,
     "apply_ledger_writes": ledger.APPLY_LEDGER_WRITES_SQL,
     "upsert_dimensions": ledger.UPSERT_DIMENSIONS_SQL,
-})
-
-from candlewick.plans import series
-
-ORACLES.update({
     "trim_warmup": series.TRIM_WARMUP_SQL,
     "daily_with_trailing_mean": series.DAILY_WITH_TRAILING_MEAN_SQL,
     "smoothed_alerts": series.SMOOTHED_ALERTS_SQL,
     "smoothed_resample": series.SMOOTHED_RESAMPLE_SQL,
     "recent_typed_events": series.RECENT_TYPED_EVENTS_SQL,
-})
-
-from candlewick.plans import datasets, models
-
-ORACLES.update({
     "forward_labels": datasets.FORWARD_LABELS_SQL,
     "complete_feature_rows": datasets.COMPLETE_FEATURE_ROWS_SQL,
     "class_distribution": datasets.CLASS_DISTRIBUTION_SQL,
     "confusion_matrix": models.CONFUSION_MATRIX_SQL,
     "macro_metrics": models.MACRO_METRICS_SQL,
-})
-
-from candlewick.streaming import bars as streaming_bars
-from candlewick.streaming import stateful
-
-ORACLES.update({
     "stream_closed_bars": streaming_bars.STREAM_CLOSED_BARS_SQL,
     "stream_quote_bars": streaming_bars.STREAM_QUOTE_BARS_SQL,
     "stream_features": stateful.STREAM_FEATURES_SQL,
     "stream_ledger_upserts": ledger.APPLY_LEDGER_WRITES_SQL,
     "stream_exit_digest": stateful.STREAM_EXIT_DIGEST_SQL,
     "stream_sensor_alerts": series.SMOOTHED_ALERTS_SQL,
-})
-
-ORACLES["compare_rule_signals"] = models.COMPARE_RULE_SIGNALS_SQL
+    "compare_rule_signals": models.COMPARE_RULE_SIGNALS_SQL,
+}

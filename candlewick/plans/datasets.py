@@ -198,7 +198,7 @@ def class_distribution(samples: DataFrame) -> DataFrame:
             .where(F.col("split").isNotNull()).select("split", F.col("label").cast("int"), "rows"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 LABELS_CTE = FLAGS_CTE + """,
 labels AS (

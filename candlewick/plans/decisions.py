@@ -253,7 +253,7 @@ def read_intents(spark, out_dir: str, as_of, schema) -> DataFrame:
     return df.where(F.col("as_of") == stamp).select(*schema.fieldNames())
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 # Defaults: as_of is the latest clean quote time, account 1.
 
 DECISIONS_CTE = FLAGS_CTE + "," + POSITIONS_CTE + "," + LOT_RULES_CTE + "," + CONFIG_CTE + """,

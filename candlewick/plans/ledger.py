@@ -140,7 +140,7 @@ def replace_config(config: DataFrame, **values) -> DataFrame:
     return config.select(*cols)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 WRITES_CTE = """
 writes AS (

@@ -260,7 +260,7 @@ def position_detail(positions: DataFrame, candles: DataFrame, as_of, n: int = 24
     return price.unionByName(daily).unionByName(buy).unionByName(sell)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 # Defaults: as_of is the latest clean quote time, account 1.
 
 

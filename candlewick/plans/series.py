@@ -119,7 +119,7 @@ def recent_typed_events(events: DataFrame, event_type: str = "heat", as_of=None,
     return rows.select("event_id", "key", "ts", norm_token("event_type").alias("event_type"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 SERIES_CTE = """
 pts AS (

@@ -25,7 +25,7 @@ PRICE_FIELDS = ["open", "high", "low", "close"]
 VOLUME_FIELDS = ["volume", "quote_asset_volume", "taker_buy_base_asset_volume",
                  "taker_buy_quote_asset_volume"]
 CANDLE_KEY = ["symbol", "interval", "open_time"]
-TIE_ORDER = ["open", "high", "low", "volume", "close_time", "quote_asset_volume", "number_of_trades",
+TIE_ORDER = ["volume", "open", "high", "low", "close_time", "quote_asset_volume", "number_of_trades",
              "taker_buy_base_asset_volume", "taker_buy_quote_asset_volume", "ignore", "source_file"]
 
 # Schema of the compacted table as written (partition columns last).
@@ -52,17 +52,27 @@ def _winner(columns, order: Column) -> Column:
     return F.max_by(F.struct(*[F.col(c) for c in columns]), order)
 
 
-def dedup_candles(candles: DataFrame, interval: str | None = None) -> DataFrame:
+def dedup_candles(candles: DataFrame, interval: str | None = None, columns: list[str] | None = None) -> DataFrame:
     """One row per (symbol, interval, open_time): the latest received, ties to larger close.
 
     ``interval`` restricts the rows first; the filter reaches the Parquet scan.
+    ``columns`` limits the value columns kept, so the scan reads only those
+    (plus the key and ``received_at``).  Ties beyond (received_at, close) go to
+    the larger value of each field of ``TIE_ORDER`` in turn (nulls lose); tied
+    rows left after the kept fields agree on every kept field, so a narrow
+    de-duplication returns the same values as a full one.
     """
     df = candles if interval is None else candles.where(F.col("interval") == interval)
+    if columns is not None:
+        keep = ["close"] + [c for c in columns if c not in ("close", "received_at")]
+        df = df.select(*CANDLE_KEY, *keep, "received_at")
     df = null_nans(df, [c for c in DOUBLE_FIELDS if c in df.columns])
     cols = [c for c in df.columns if c not in CANDLE_KEY]
-    # Latest landing, then larger close; remaining ties go to the larger value of
-    # each further field in schema order (nulls lose), so the winner is unique.
-    rest = [c for c in TIE_ORDER if c in df.columns]
+    rest = []
+    for c in TIE_ORDER:
+        if c not in df.columns:
+            break
+        rest.append(c)
     order = F.struct(F.col("received_at"), F.col("close"), *[F.col(c) for c in rest])
     return (df.groupBy(*CANDLE_KEY).agg(_winner(cols, order).alias("w"))
             .select(*CANDLE_KEY, "w.*"))
@@ -140,7 +150,7 @@ def read_compacted(spark, clean_path: str) -> DataFrame:
     return df.select(*order)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 # NaN is recognised by its text form: DuckDB's isnan() can be folded to false
 # from Parquet column statistics that omit NaN.

@@ -159,7 +159,7 @@ def typed_config(trade_config: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 # Decimal text to DOUBLE, NULL when malformed (same pattern as DECIMAL_TEXT).
 def _sql_decimal(expr: str) -> str:

@@ -176,7 +176,7 @@ def stream_quote_bars(spark: SparkSession, source: str, root: str, lateness_minu
     return handler.result(last)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 # Hourly bars of on-time one-minute candles, earliest landing per open time.
 CLOSED_BARS_CTE = """

@@ -316,7 +316,7 @@ def stream_sensor_alerts(spark: SparkSession, source: str, root: str) -> DataFra
     return handler.result(last)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 # Features of the streamed closed bars: the feature formulas over those bars.
 STREAM_FEATURES_SQL = "WITH " + CLOSED_BARS_CTE + FEATURE_TABLE_CTE[FEATURE_TABLE_CTE.index(",\nbb_base AS"):] + """

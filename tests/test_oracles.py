@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns what the SQL states, on the smallest tables."""
+"""Each job with a SQL statement of its result returns what the SQL states, on the smallest tables."""
 
 import math
 
@@ -35,7 +35,7 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_equals_reference_sql(spark, duck, small_dir, name):
+def test_job_equals_its_sql(spark, duck, small_dir, name):
     got = getattr(jobs, name)(spark, small_dir).toPandas()
     want = duck.execute(ORACLES[name]).fetchdf()
     assert list(got.columns) == list(want.columns)
