@@ -278,13 +278,16 @@ ALERT_SCHEMA = T.StructType([
 class SensorAlerts:
     """Hourly heat-probability alerts kept equal to the batch result as readings arrive.
 
-    Readings may arrive in any order, and a late reading changes the smoothed
-    values after it, so alerts are maintained per key: the readings of every key
-    touched by a batch are merged into that key's history, and the key's alerts
-    are recomputed and replace its previous ones.  Keys never affect each other,
-    so untouched keys keep their alerts.
+    Readings may arrive in any order.  A reading changes only the smoothed
+    values of the windows that contain it, so for every key touched by a batch
+    the alerts are recomputed from the hour of its earliest new reading on,
+    using the 19 readings before that hour as context (fewer means the key's
+    start is in the context, so warm-up rows keep their true positions).  Older
+    hours and untouched keys keep their alerts.
     """
 
+    SMOOTH_ROWS = 20
+
     def __init__(self, spark: SparkSession, root: str, suffix: str = "heat_prob"):
         self.spark = spark
         self.state = VersionedState(spark, root)
@@ -294,12 +297,21 @@ class SensorAlerts:
         history = self.state.read("points", batch_id, ALERT_SCHEMA)
         alerts = self.state.read("alerts", batch_id, ALERT_SCHEMA)
         last_segment = F.element_at(F.split(F.col("key"), "/"), -1)
-        fresh = batch.select("key", "ts", "value").where(last_segment.startswith(self.suffix))
+        fresh = series.clean_series(batch.select("key", "ts", "value").where(last_segment.startswith(self.suffix)))
         points = self.state.write("points", batch_id, series.clean_series(history.unionByName(fresh)))
-        touched = fresh.select("key").distinct()
-        redo = series.smoothed_alerts(points.join(touched, "key", "left_semi"), self.suffix, "hourly")
-        kept = alerts.join(touched, "key", "left_anti")
-        self.state.write("alerts", batch_id, kept.unionByName(redo.select("key", "ts", "value")))
+        cuts = fresh.groupBy("key").agg(floor_to_micros(F.min("ts"), MICROS_PER_HOUR).alias("__cut"))
+        touched = points.join(cuts, "key")
+        context = (touched.where((F.col("ts") < F.col("__cut")) & F.col("value").isNotNull())
+                   .withColumn("__r", F.row_number().over(
+                       Window.partitionBy("key").orderBy(F.col("ts").desc(), F.col("value").desc())))
+                   .where(F.col("__r") < self.SMOOTH_ROWS).drop("__r"))
+        suffix_rows = touched.where(F.col("ts") >= F.col("__cut"))
+        rows = context.unionByName(suffix_rows).drop("__cut")
+        redo = series.smoothed_alerts(rows, self.suffix, "hourly").join(cuts, "key").where(
+            F.col("ts") >= F.col("__cut")).select("key", "ts", "value")
+        kept = alerts.join(cuts, "key", "left").where(
+            F.col("__cut").isNull() | (F.col("ts") < F.col("__cut"))).select("key", "ts", "value")
+        self.state.write("alerts", batch_id, kept.unionByName(redo))
 
     def result(self, last_batch: int) -> DataFrame:
         if last_batch < 0:

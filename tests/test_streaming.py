@@ -1,6 +1,7 @@
 """Streams over several files and a restart give the batch result, emitting nothing twice."""
 
 import datetime as dt
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -65,3 +66,24 @@ def test_ledger_upserts_do_not_depend_on_batches(spark, scratch):
     want = ledger.apply_ledger_writes(snap, spark.createDataFrame(writes, LEDGER_WRITES))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.where(F.col("status") == 0).count() > 0
+
+
+def test_sensor_alerts_with_late_readings_equal_the_batch_result(spark, scratch):
+    from candlewick.plans.series import smoothed_alerts
+    from candlewick.sources.tables import SERIES_POINTS
+    from candlewick.streaming.stateful import stream_sensor_alerts
+    rng = random.Random(11)
+    rows = []
+    for k in ("hall-A/pen-01/heat_prob-0", "hall-B/pen-02/heat_prob-1", "hall-B/pen-02/temp-1"):
+        for i in range(400):
+            t = T0 + dt.timedelta(minutes=7 * i + rng.randrange(0, 5))
+            rows.append((k, t, min(1.0, max(0.0, 0.75 + 0.3 * math.sin(i / 25) + rng.uniform(-0.1, 0.1)))))
+    rows.append(rows[5])  # a repeated reading
+    arrival = rows[:]
+    rng.shuffle(arrival)  # readings arrive in any order
+    _write_parts(spark, arrival, SERIES_POINTS, f"{scratch}/points", 5)
+    got = stream_sensor_alerts(spark, f"{scratch}/points/*", f"{scratch}/stream")
+    want = smoothed_alerts(spark.createDataFrame(rows, SERIES_POINTS))
+    g = sorted((r.key, r.ts, round(r.value, 12)) for r in got.collect())
+    w = sorted((r.key, r.ts, round(r.value, 12)) for r in want.collect())
+    assert g == w and len(w) > 0
