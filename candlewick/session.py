@@ -65,11 +65,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+# Layout version of the tables and stream state written below the shared folder.
+# A change of any state layout or rule bumps it, so a job never resumes from
+# state written under other rules.
+STATE_VERSION = 2
+
+
 def job_dir(spark: SparkSession, job: str, source: str = "") -> str:
     """Output folder of one job for one input folder, below the shared folder.
 
     The input folder's name is hashed into the path so that runs over different
-    inputs never overwrite each other's partitions.
+    inputs never overwrite each other's partitions; streams resume from the
+    checkpoint and state kept here.
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12] if source else "default"
-    return f"{shared_dir(spark)}/{job}/{tag}"
+    return f"{shared_dir(spark)}/candlewick-v{STATE_VERSION}/{job}/{tag}"
