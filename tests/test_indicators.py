@@ -90,3 +90,12 @@ def test_revised_candle_keeps_the_latest_landing(spark):
     rows = [("S", "5m", t, 1.0, 1.0, early), ("S", "5m", t, 2.0, 1.0, late), ("S", "5m", t, 2.0, 1.0, late)]
     bars = hourly_bars(candle_rows(spark, rows)).collect()
     assert [(r.close, r.volume) for r in bars] == [(2.0, 1.0)]
+
+
+def test_features_do_not_depend_on_partitioning(spark):
+    a = bars_frame(spark, [100 + (i * 7919 % 23) for i in range(140)], symbol="AAA")
+    b = bars_frame(spark, [50 + (i * 104729 % 17) for i in range(120)], symbol="BBB")
+    both = a.unionByName(b)
+    one = sorted(map(tuple, ind.feature_table(both.coalesce(1)).collect()))
+    many = sorted(map(tuple, ind.feature_table(both.repartition(7)).collect()))
+    assert one == many

@@ -87,3 +87,26 @@ def test_sensor_alerts_with_late_readings_equal_the_batch_result(spark, scratch)
     g = sorted((r.key, r.ts, round(r.value, 12)) for r in got.collect())
     w = sorted((r.key, r.ts, round(r.value, 12)) for r in want.collect())
     assert g == w and len(w) > 0
+
+
+def test_streamed_features_equal_batch_features(spark, scratch):
+    from candlewick.operators.indicators import FEATURES, feature_table
+    from candlewick.streaming.bars import BAR_SCHEMA
+    from candlewick.streaming.stateful import stream_features
+    rng = random.Random(4)
+    bars = []
+    for sym in ("AUSDT", "BUSDT"):
+        price = 100.0
+        for h in range(260):
+            price *= 1 + rng.uniform(-0.02, 0.02)
+            bars.append((sym, T0 + dt.timedelta(hours=h), price, rng.uniform(0, 5)))
+    late = ("AUSDT", T0 + dt.timedelta(hours=3), 1.0, 1.0)  # older than processed bars: ignored
+    _write_parts(spark, bars[:150] + bars[260:400], BAR_SCHEMA, f"{scratch}/bars", 2)
+    _write_parts(spark, [late] + bars[150:260] + bars[400:], BAR_SCHEMA, f"{scratch}/bars", 3, start=2)
+    got = {(r.symbol, r.ts): r for r in stream_features(spark, f"{scratch}/bars/*", f"{scratch}/f").collect()}
+    want = {(r.symbol, r.ts): r for r in feature_table(spark.createDataFrame(bars, BAR_SCHEMA)).collect()}
+    assert set(got) == set(want)
+    for k, r in want.items():
+        for f in FEATURES:
+            a, b = got[k][f], r[f]
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (k, f)
