@@ -27,6 +27,7 @@ from candlewick.sources import exchange
 from candlewick.sources.tables import Tables
 from candlewick.streaming import bars as streaming_bars
 from candlewick.streaming import stateful
+from candlewick.streaming import risk as streaming_risk
 from candlewick.streaming.decisions import stream_decisions as stream_decisions_run
 
 DEFAULT_ACCOUNT = 1
@@ -737,3 +738,16 @@ def quarantine_report(spark, data_dir):
     _, candle_q = candle_src.compact_candles(t.candles)
     _, payload_q = exchange.parse_kline_payloads(t.kline_payloads)
     return exchange.quarantine_report(candle_q, payload_q)
+
+
+def stream_risk_exits(spark, data_dir, account_id=DEFAULT_ACCOUNT, out_dir=None):
+    """Stop-loss and expiry exits at five-minute ticks as one-minute candles land."""
+    root = _stream_root(spark, "stream_risk_exits", data_dir, out_dir)
+    t = _t(spark, data_dir)
+    context = {
+        "positions": _positions(spark, data_dir), "quotes": _quotes(spark, data_dir),
+        "config": decisions.ConfigValues(_config(spark, data_dir)),
+        "balances": exchange.parse_account_balances(t.account_snapshots), "lots": _lots(spark, data_dir),
+        "account_id": account_id,
+    }
+    return streaming_risk.stream_risk_exits(spark, f"{data_dir}/candles.parquet", root, context)

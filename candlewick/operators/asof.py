@@ -74,3 +74,36 @@ def asof_join(probes: DataFrame, quotes: DataFrame, probe_key: str, probe_ts: st
     out = probes.join(matched, probes[probe_key] == matched["__pid"], "left")
     return out.withColumn("quote_ts", F.col("__hit.ts")).withColumn(
         "quote_price", F.col("__hit.price")).drop("__pid", "__hit")
+
+
+def asof_max(probes: DataFrame, rows: DataFrame, probe_key: str, probe_ts: str, visible: str, value: str,
+             key: str = "symbol", bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """Attach ``best``: the largest ``value`` among rows of the key visible at the probe time.
+
+    A row is visible from its timestamp ``visible`` on.  ``value`` is an
+    orderable column (typically a struct led by the field to maximise, such as
+    ``struct(ts, price)``).  Same slicing as ``asof_join``: a running maximum
+    inside each (key, bucket), plus the running maximum of the per-bucket
+    maxima of earlier buckets.
+    """
+    p = probes.select(F.col(probe_key).alias("__pid"), F.col(key).alias("__k"), F.col(probe_ts).alias("__t"))
+    p = p.withColumn("__b", floor_to_micros("__t", bucket_micros))
+    val = F.col(value) if isinstance(value, str) else value
+    r = rows.select(F.col(key).alias("__k"), F.col(visible).alias("__t"), val.alias("__v"))
+    r = r.withColumn("__b", floor_to_micros("__t", bucket_micros))
+    vtype = r.schema["__v"].dataType.simpleString()
+    both = (r.select("__k", "__b", "__t", F.lit(0).alias("__kind"), F.lit(None).cast("long").alias("__pid"), "__v")
+            .unionByName(p.where(F.col("__k").isNotNull() & F.col("__t").isNotNull()).select(
+                "__k", "__b", "__t", F.lit(1).alias("__kind"), "__pid", F.lit(None).cast(vtype).alias("__v"))))
+    w = Window.partitionBy("__k", "__b").orderBy("__t", "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    inside = both.withColumn("__m", F.max("__v").over(w)).where(F.col("__kind") == 1).select(
+        "__pid", "__k", "__b", "__m")
+    summary = r.groupBy("__k", "__b").agg(F.max("__v").alias("__v"))
+    asked = p.select("__k", "__b").distinct()
+    ladder = (summary.select("__k", "__b", F.lit(1).alias("__kind"), "__v")
+              .unionByName(asked.select("__k", "__b", F.lit(0).alias("__kind"), F.lit(None).cast(vtype).alias("__v"))))
+    wb = Window.partitionBy("__k").orderBy("__b", "__kind").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ladder.withColumn("__c", F.max("__v").over(wb)).where(F.col("__kind") == 0).select("__k", "__b", "__c")
+    best = inside.join(carried, ["__k", "__b"], "left").select(
+        "__pid", F.greatest("__m", "__c").alias("best"))
+    return probes.join(best, probes[probe_key] == best["__pid"], "left").drop("__pid")
