@@ -54,6 +54,7 @@ ORACLES: dict[str, str] = {
     "live_summary": positions.LIVE_SUMMARY_SQL,
     "recent_exit_digest": positions.RECENT_EXIT_DIGEST_SQL,
     "ranked_positions": positions.RANKED_POSITIONS_SQL,
+    "position_detail": positions.POSITION_DETAIL_SQL,
     "filter_positions": positions.FILTER_POSITIONS_SQL,
     "filter_coins": positions.FILTER_COINS_SQL,
     "filter_report": positions.FILTER_REPORT_SQL,

@@ -14,6 +14,7 @@ from candlewick.functions.columns import minute_text, norm_token, round_half_up,
 from candlewick.functions.ranking import global_rank, rank_within
 from candlewick.operators.asof import live_prices
 from candlewick.operators.bars import resample_ohlcv
+from candlewick.sources.candles import DEDUP_CANDLES_CTE
 from candlewick.sources.exchange import BALANCES_CTE, CLEAN_QUOTES_CTE
 
 POSITION_COLUMNS = ["id", "coin_id", "name", "buy_price", "sell_price", "quantity",
@@ -242,7 +243,13 @@ def position_detail(positions: DataFrame, candles: DataFrame, as_of, n: int = 24
     ``sell``: one marker each (sell only when both its time and price exist).
     The bars are computed once per symbol and joined to the positions.
     """
-    bars = resample_ohlcv(candles, "5m", "15m").where(F.col("ts") <= F.lit(as_of).cast("timestamp"))
+    # Only the named symbols, and only candles of bars that start by as_of: the
+    # time bound reaches the scan as a pushed filter.
+    t = F.lit(as_of).cast("timestamp")
+    names = positions.where(F.col("name").isNotNull()).select(F.col("name").alias("symbol")).distinct()
+    recent = candles.where(F.col("open_time") < F.unix_millis(t) + F.lit(15 * 60_000)).join(
+        names, "symbol", "left_semi")
+    bars = resample_ohlcv(recent, "5m", "15m").where(F.col("ts") <= t)
     w = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
     last = bars.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= n).select(
         F.col("symbol").alias("name"), "ts", "close")
@@ -370,3 +377,29 @@ probes AS (SELECT id, name, make_timestamp(buy_timestamp * 1000000) AS buy_ts, b
 SELECT p.id, p.name, p.buy_ts, p.buy_price, q.ts AS quote_ts, q.price AS quote_price,
   CASE WHEN q.price <> 0 THEN p.buy_price / q.price - 1 END AS slippage
 FROM probes p ASOF LEFT JOIN quotes_clean q ON p.name = q.symbol AND p.buy_ts >= q.ts"""
+
+POSITION_DETAIL_SQL = "WITH " + POSITIONS_CTE + "," + DEDUP_CANDLES_CTE + """,
+bars15 AS (
+  SELECT symbol, epoch_ms(open_time // 900000 * 900000) AS ts,
+    arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+    arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
+    arg_max(close_time, open_time) FILTER (WHERE close_time IS NOT NULL) AS close_time,
+    arg_max("ignore", open_time) FILTER (WHERE "ignore" IS NOT NULL) AS "ignore"
+  FROM candles_dedup WHERE "interval" = '5m' GROUP BY ALL
+),
+last240 AS (
+  SELECT symbol, ts, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rk FROM bars15
+    WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+      AND close_time IS NOT NULL AND "ignore" IS NOT NULL AND ts <= (SELECT t FROM as_of)) WHERE rk <= 240
+),
+named AS (SELECT * FROM positions WHERE name IS NOT NULL)
+SELECT n.id, 'price' AS series, l.ts, l.close AS value FROM named n JOIN last240 l ON l.symbol = n.name
+UNION ALL
+SELECT n.id, 'daily_mean', CAST(CAST(l.ts AS DATE) AS TIMESTAMP), avg(l.close)
+FROM named n JOIN last240 l ON l.symbol = n.name GROUP BY n.id, CAST(l.ts AS DATE)
+UNION ALL
+SELECT id, 'buy', make_timestamp(buy_timestamp * 1000000), buy_price FROM named
+UNION ALL
+SELECT id, 'sell', make_timestamp(sell_timestamp * 1000000), sell_price FROM named
+WHERE sell_timestamp IS NOT NULL AND sell_price IS NOT NULL"""
