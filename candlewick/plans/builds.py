@@ -8,6 +8,7 @@ replaces only its own parameter partition.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,14 +16,30 @@ from pyspark.sql import types as T
 from candlewick.plans import datasets, models
 
 
+@F.pandas_udf(T.StringType())
+def shortest_text(values: pd.Series) -> pd.Series:
+    """Shortest decimal text that reads back as the same double (Python's ``repr``).
+
+    The JVM's double-to-text of this Java version is not always the shortest, so
+    this one conversion runs in Python, on Arrow batches.
+    """
+    return values.map(lambda v: None if v is None or v != v else repr(float(v)))
+
+
 def measurement_lines(table: DataFrame, fields: list[str], measurement: str, tag: str = "symbol") -> DataFrame:
     """Time-series line protocol: ``MEASUREMENT,symbol=S f1=v1,f2=v2 TIME``.
 
     Null fields are skipped (``concat_ws`` drops nulls); a row with no non-null
     field gives no line.  Doubles are written as the shortest text that reads
-    back as the same double; TIME is epoch nanoseconds.
+    back as the same double; other types as their text; TIME is epoch
+    nanoseconds.
     """
-    parts = [F.when(F.col(f).isNotNull(), F.concat(F.lit(f + "="), F.col(f).cast("string"))) for f in fields]
+    types = dict(table.dtypes)
+
+    def text(f):
+        return shortest_text(F.col(f)) if types[f] == "double" else F.col(f).cast("string")
+
+    parts = [F.when(F.col(f).isNotNull(), F.concat(F.lit(f + "="), text(f))) for f in fields]
     field_text = F.concat_ws(",", *parts)
     nanos = (F.unix_micros("ts") * F.lit(1000)).cast("string")
     line = F.concat(F.lit(measurement + "," + tag + "="), F.col(tag), F.lit(" "), field_text, F.lit(" "), nanos)

@@ -47,14 +47,17 @@ def parse_kline_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``open_time`` in one body keeps its last occurrence.  ``is_closed`` tells
     whether the bar had closed when the request was made.
     """
-    parsed = payloads.withColumn("items", F.from_json("body", "array<array<string>>"))
+    # First the body as an array of raw JSON elements, then each element as an
+    # array: a body that is an array still yields its well-formed bars even if
+    # some elements are not bars.
+    parsed = payloads.withColumn("items", F.from_json("body", "array<string>"))
     quarantine = parsed.where(F.col("items").isNull()).select(
         "request_id", "symbol", "interval", "requested_at",
         F.lit("not_a_bar_array").alias("reason"))
     elements = parsed.where(F.col("items").isNotNull()).select(
         "request_id", "symbol", "interval", "requested_at",
-        F.posexplode("items").alias("pos", "item"))
-    elements = elements.where(F.size("item") == 12)
+        F.posexplode("items").alias("pos", "raw"))
+    elements = elements.withColumn("item", F.from_json("raw", "array<string>")).where(F.size("item") == 12)
     item = F.col("item")
     bars = elements.select(
         "request_id", "symbol", "interval", "requested_at", "pos",

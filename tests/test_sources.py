@@ -78,3 +78,10 @@ def test_quarantine_report_counts_reasons(spark):
     got = {(r.source, r.reason): r.rows for r in exchange.quarantine_report(cq, pq).collect()}
     assert got == {("candles", "high_below_low"): 1, ("candles", "missing_price"): 2,
                    ("candles", "negative_value"): 1, ("kline_payloads", "not_a_bar_array"): 1}
+
+
+def test_kline_body_with_a_stray_element_keeps_its_bars(spark):
+    body = '[[1,"1","2","0.5","1.5","10",3600000,"15",7,"5","7.5","0"],"x",[2,"1"]]'
+    bars, quarantine = exchange.parse_kline_payloads(
+        spark.createDataFrame([(5, "S", "1h", 240, T, body)], KLINE_PAYLOADS))
+    assert [r.open_time for r in bars.collect()] == [1] and quarantine.count() == 0
