@@ -679,8 +679,17 @@ def stream_sensor_alerts(spark, data_dir, out_dir=None):
 # ---------------------------------------------------------------- live cycle
 
 
-def _offline_model(spark, data_dir, out, kind="forest"):
-    """Train (or retrain) the scoring model and scaler from the candle history."""
+def _offline_model(spark, data_dir, out, kind="forest", retrain=False):
+    """The scoring model and scaler of the offline build, trained once and then reloaded.
+
+    A saved model and scaler below ``out`` are reused unless ``retrain``.
+    """
+    if not retrain:
+        try:
+            stats = builds.read_scaler(spark, f"{out}/training_set", 24, 0.02, 3).first()
+            return models.load_model(kind, f"{out}/model"), stats
+        except Exception:
+            pass
     scaled = build_training_set(spark, data_dir, out_dir=f"{out}/training_set")
     model = models.fit(builds.estimator(kind), scaled.where(F.col("split") == "train"))
     path = models.save_model(model, f"{out}/model")
