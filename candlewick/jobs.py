@@ -514,6 +514,8 @@ def build_training_set(spark, data_dir, window=24, threshold=0.02, horizon=3, te
 def _train_model(spark, data_dir, kind, balancing, out_dir):
     scaled = standard_scale(spark, data_dir)
     train = builds.balance(scaled.where(F.col("split") == "train"), balancing)
+    if train.isEmpty():
+        return None, scaled.where(F.col("split") == "test")
     model = models.fit(builds.estimator(kind), train)
     path = models.save_model(model, f"{out_dir}/model")
     reloaded = models.load_model(kind, path)
@@ -523,12 +525,16 @@ def _train_model(spark, data_dir, kind, balancing, out_dir):
 def train_random_forest(spark, data_dir, balancing="none", out_dir=None):
     out = out_dir or job_dir(spark, f"train_random_forest_{balancing}", data_dir)
     model, test = _train_model(spark, data_dir, "forest", balancing, out)
+    if model is None:
+        return test.select("symbol", "ts", "label", F.lit(None).cast("int").alias("prediction")).where(F.lit(False))
     return models.predict(model, test).select("symbol", "ts", "label", "prediction")
 
 
 def train_boosted_trees(spark, data_dir, balancing="none", out_dir=None):
     out = out_dir or job_dir(spark, f"train_boosted_trees_{balancing}", data_dir)
     model, test = _train_model(spark, data_dir, "boosted", balancing, out)
+    if model is None:
+        return test.select("symbol", "ts", "label", F.lit(None).cast("int").alias("prediction")).where(F.lit(False))
     return models.predict(model, test).select("symbol", "ts", "label", "prediction")
 
 
@@ -541,14 +547,12 @@ def train_and_evaluate_models(spark, data_dir, out_dir=None):
 def score_windows(spark, data_dir, kind="forest", out_dir=None):
     """Score every closed-bar window with a saved model and saved scaling statistics."""
     out = out_dir or job_dir(spark, "score_windows", data_dir)
-    scaled = build_training_set(spark, data_dir, out_dir=f"{out}/training_set")
-    model = models.fit(builds.estimator(kind), scaled.where(F.col("split") == "train"))
-    path = models.save_model(model, f"{out}/model")
-    stats = builds.read_scaler(spark, f"{out}/training_set", 24, 0.02, 3)
-    loaded = models.load_model(kind, path)
+    loaded, stats = _offline_model(spark, data_dir, out, kind)
     rows = complete_feature_rows(spark, data_dir)
     live = datasets.flatten_windows(datasets.sliding_windows(rows.drop("label"), 24, include_current=True))
-    live = datasets.standard_scale(live, stats)
+    if loaded is None:
+        return live.select("symbol", "ts", F.lit(None).cast("int").alias("prediction")).where(F.lit(False))
+    live = datasets.apply_fixed_scale(live, stats["means"], stats["stds"])
     return models.predict(loaded, live).select("symbol", "ts", "prediction")
 
 
@@ -691,7 +695,10 @@ def _offline_model(spark, data_dir, out, kind="forest", retrain=False):
         except Exception:
             pass
     scaled = build_training_set(spark, data_dir, out_dir=f"{out}/training_set")
-    model = models.fit(builds.estimator(kind), scaled.where(F.col("split") == "train"))
+    train = scaled.where(F.col("split") == "train")
+    if train.isEmpty():
+        return None, None
+    model = models.fit(builds.estimator(kind), train)
     path = models.save_model(model, f"{out}/model")
     stats = builds.read_scaler(spark, f"{out}/training_set", 24, 0.02, 3).first()
     return models.load_model(kind, path), stats
@@ -710,7 +717,7 @@ def hourly_trade_cycle(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None,
     if as_of is None:
         as_of = t.kline_payloads.agg(F.max("requested_at")).first()[0]
     bars = live.closed_payload_bars(payload_bars)
-    if stats is None:
+    if model is None or stats is None:
         classes = bars.select("symbol", "ts", F.lit(0).alias("class")).where(F.lit(False))
     else:
         classes = live.score_bars(bars, model, stats["means"], stats["stds"])

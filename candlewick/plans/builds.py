@@ -86,8 +86,19 @@ def write_training_set(samples: DataFrame, stats: DataFrame, out_dir: str, windo
     return out_dir
 
 
+PARAMS = [T.StructField("window_size", T.IntegerType()), T.StructField("threshold", T.DoubleType()),
+          T.StructField("horizon", T.IntegerType())]
+SAMPLES_WRITTEN = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("label", T.IntegerType()), T.StructField("features", T.ArrayType(T.DoubleType())),
+    *PARAMS, T.StructField("split", T.StringType())])
+SCALER_WRITTEN = T.StructType([
+    T.StructField("means", T.ArrayType(T.DoubleType())), T.StructField("stds", T.ArrayType(T.DoubleType())),
+    T.StructField("train_rows", T.LongType()), *PARAMS])
+
+
 def read_training_set(spark: SparkSession, out_dir: str, window: int, threshold: float, horizon: int) -> DataFrame:
-    df = spark.read.parquet(f"{out_dir}/samples")
+    df = spark.read.schema(SAMPLES_WRITTEN).parquet(f"{out_dir}/samples")
     df = df.where((F.col("window_size") == window) & (F.col("threshold") == threshold)
                   & (F.col("horizon") == horizon))
     return df.select("symbol", "ts", F.col("label").cast("int"), "split", "features",
@@ -96,7 +107,7 @@ def read_training_set(spark: SparkSession, out_dir: str, window: int, threshold:
 
 
 def read_scaler(spark: SparkSession, out_dir: str, window: int, threshold: float, horizon: int) -> DataFrame:
-    df = spark.read.parquet(f"{out_dir}/scaler")
+    df = spark.read.schema(SCALER_WRITTEN).parquet(f"{out_dir}/scaler")
     return df.where((F.col("window_size") == window) & (F.col("threshold") == threshold)
                     & (F.col("horizon") == horizon)).select("means", "stds")
 
@@ -133,6 +144,10 @@ def train_and_evaluate(scaled: DataFrame, out_dir: str, seed: int = 42) -> DataF
     try:
         for how in BALANCINGS:
             fit_rows = balance(train, how, seed)
+            if fit_rows.isEmpty():
+                # Nothing to learn from: every ratio is undefined and counts as 0.
+                rows += [(kind, how, 0.0, 0.0, 0.0) for kind in MODELS]
+                continue
             for kind in MODELS:
                 model = models.fit(estimator(kind), fit_rows)
                 models.save_model(model, f"{out_dir}/models/{kind}_{how}")
@@ -147,4 +162,4 @@ def train_and_evaluate(scaled: DataFrame, out_dir: str, seed: int = 42) -> DataF
         test.unpersist()
     metrics = spark.createDataFrame(rows, "model string, balancing string, f1 double, precision double, recall double")
     metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
-    return spark.read.parquet(f"{out_dir}/metrics")
+    return spark.read.schema(metrics.schema).parquet(f"{out_dir}/metrics")

@@ -103,6 +103,9 @@ def fit_scaler(samples: DataFrame) -> DataFrame:
     A deviation of 0 is replaced by 1, so a constant position scales to 0.
     """
     train = samples.where(F.col("split") == "train").select(array_to_vector("features").alias("v"))
+    if train.isEmpty():
+        return samples.sparkSession.createDataFrame(
+            [], "means array<double>, stds array<double>, train_rows bigint")
     summary = train.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("v")).alias("s"))
     n = F.col("s.count").cast("double")
     mean = vector_to_array(F.col("s.mean"))

@@ -53,8 +53,11 @@ class StreamDecisions:
         rows = self.state.write("complete", batch_id, tail.unionByName(fresh).dropDuplicates(["symbol", "ts"]))
         windows = datasets.sliding_windows(rows, self.window, include_current=True).join(
             fresh.select("symbol", "ts"), ["symbol", "ts"], "left_semi")
-        scaled = datasets.apply_fixed_scale(datasets.flatten_windows(windows), self.means, self.stds)
-        classes = models.predict(self.model, scaled).select("symbol", "ts", F.col("prediction").alias("class"))
+        if self.model is None:
+            classes = windows.select("symbol", "ts", F.lit(0).alias("class")).where(F.lit(False))
+        else:
+            scaled = datasets.apply_fixed_scale(datasets.flatten_windows(windows), self.means, self.stds)
+            classes = models.predict(self.model, scaled).select("symbol", "ts", F.col("prediction").alias("class"))
         newest = batch.agg(F.max("ts")).first()[0]
         if newest is None:
             return
