@@ -80,6 +80,12 @@ ORACLES: dict[str, str] = {
     "forward_labels": datasets.FORWARD_LABELS_SQL,
     "complete_feature_rows": datasets.COMPLETE_FEATURE_ROWS_SQL,
     "class_distribution": datasets.CLASS_DISTRIBUTION_SQL,
+    "sliding_windows": datasets.SLIDING_WINDOWS_SQL,
+    "flatten_windows": datasets.FLATTEN_WINDOWS_SQL,
+    "chronological_split": datasets.CHRONOLOGICAL_SPLIT_SQL,
+    "training_samples": datasets.TRAINING_SAMPLES_SQL,
+    "apply_fixed_scale": datasets.APPLY_FIXED_SCALE_SQL,
+    "standard_scale": datasets.STANDARD_SCALE_SQL,
     "confusion_matrix": models.CONFUSION_MATRIX_SQL,
     "macro_metrics": models.MACRO_METRICS_SQL,
     "stream_closed_bars": streaming_bars.STREAM_CLOSED_BARS_SQL,

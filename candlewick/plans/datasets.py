@@ -229,3 +229,42 @@ CLASS_DISTRIBUTION_SQL = "WITH " + LABELS_CTE + """
 SELECT split, CAST(label AS INTEGER) AS label, count(*) AS "rows" FROM samples GROUP BY split, label
 UNION ALL
 SELECT split, CAST(NULL AS INTEGER), count(*) FROM samples GROUP BY split"""
+
+_FEATURE_LIST = "[" + ", ".join(FEATURES) + "]"
+
+WINDOWS_CTE = LABELS_CTE + """,
+windowed AS (
+  SELECT symbol, ts, label,
+    list(""" + _FEATURE_LIST + """) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+      AS "window"
+  FROM complete
+),
+full_windows AS (SELECT * FROM windowed WHERE len("window") = 24),
+split_samples AS (
+  SELECT symbol, ts, label,
+    CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY ts)
+              > count(*) OVER (PARTITION BY symbol) - ceil(0.2 * count(*) OVER (PARTITION BY symbol))
+         THEN 'test' ELSE 'train' END AS split,
+    flatten("window") AS features
+  FROM full_windows
+)"""
+
+SLIDING_WINDOWS_SQL = "WITH " + WINDOWS_CTE + '\nSELECT symbol, ts, label, "window" FROM full_windows'
+FLATTEN_WINDOWS_SQL = "WITH " + WINDOWS_CTE + '\nSELECT symbol, ts, label, flatten("window") AS features FROM full_windows'
+CHRONOLOGICAL_SPLIT_SQL = "WITH " + WINDOWS_CTE + "\nSELECT symbol, ts, label, split, features FROM split_samples"
+TRAINING_SAMPLES_SQL = CHRONOLOGICAL_SPLIT_SQL
+APPLY_FIXED_SCALE_SQL = CHRONOLOGICAL_SPLIT_SQL
+
+STANDARD_SCALE_SQL = "WITH " + WINDOWS_CTE + """,
+cells AS (
+  SELECT symbol, ts, split, unnest(features) AS x, generate_subscripts(features, 1) AS j FROM split_samples
+),
+position_stats AS (
+  SELECT j, avg(x) AS m, CASE WHEN stddev_pop(x) = 0 THEN 1 ELSE stddev_pop(x) END AS s
+  FROM cells WHERE split = 'train' GROUP BY j
+),
+scaled AS (
+  SELECT c.symbol, c.ts, list((c.x - p.m) / p.s ORDER BY c.j) AS features
+  FROM cells c JOIN position_stats p USING (j) GROUP BY c.symbol, c.ts
+)
+SELECT s.symbol, s.ts, s.label, s.split, sc.features FROM split_samples s JOIN scaled sc USING (symbol, ts)"""
