@@ -40,14 +40,19 @@ def keyed_row_number(df: DataFrame, key: str, order: list, ts: str, out: str = "
 
 
 def with_segments(numbered: DataFrame, n: int, rn: str = "rn", segment_rows: int = SEGMENT_ROWS) -> DataFrame:
-    """Assign ``__seg`` and copy each segment's last ``n - 1`` rows into the next as context."""
+    """Assign ``__seg`` and copy the ``n - 1`` rows before each segment into it as context.
+
+    A row is context for every later segment whose first row lies fewer than
+    ``n`` rows after it, so the context may span several earlier segments.
+    """
     seg = F.floor((F.col(rn) - 1) / segment_rows)
-    pos = (F.col(rn) - 1) - seg * segment_rows
     base = numbered.withColumn("__seg", seg).withColumn("__ctx", F.lit(False))
     if n <= 1:
         return base
-    ctx = (numbered.where(pos >= segment_rows - (n - 1))
-           .withColumn("__seg", seg + 1).withColumn("__ctx", F.lit(True)))
+    last_target = F.floor((F.col(rn) - 1 + (n - 1)) / segment_rows)
+    ctx = (numbered.where(last_target > seg)
+           .withColumn("__seg", F.explode(F.sequence(seg + 1, last_target)))
+           .withColumn("__ctx", F.lit(True)))
     return base.unionByName(ctx)
 
 

@@ -194,8 +194,9 @@ def vwma(spark, data_dir):
         "symbol", "ts", "close", "volume", "vwma_4h", "vwma_24h", "vwma_96h")
 
 
-def feature_table(spark, data_dir, interval="5m"):
-    return _features(spark, data_dir, interval)
+def feature_table(spark, data_dir, interval="5m", segment_rows=None):
+    """The 19 features per symbol and bar; ``segment_rows`` splits long series by time."""
+    return ind.feature_table(_hourly(spark, data_dir, interval), segment_rows)
 
 
 def pct_change_24h(spark, data_dir, n=288):

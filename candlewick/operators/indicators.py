@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.ewm import add_ewm, add_ewms, span_alpha
+from candlewick.functions.segments import keyed_row_number, with_segments
 from candlewick.operators.bars import HOURLY_BARS_CTE
 
 KEY = "symbol"
@@ -129,7 +130,31 @@ def add_vwma(df: DataFrame, windows=(4, 24, 96)) -> DataFrame:
     return df.withColumns(cols)
 
 
-def feature_table(bars: DataFrame) -> DataFrame:
+# Rows of history a segment needs: beyond it the slowest exponential weight
+# ((13/14)^1200 < 1e-38), the MACD signal's input and the 96-row windows have
+# all settled, so a segment computes the same features as the whole series.
+SEGMENT_CONTEXT = 1200
+
+
+def feature_table(bars: DataFrame, segment_rows: int | None = None) -> DataFrame:
+    """The 19 model features per symbol and hour; long series optionally split by time.
+
+    With ``segment_rows`` each symbol's bars are numbered and cut into segments
+    of that many rows, each computed in its own window partition with the
+    ``SEGMENT_CONTEXT`` rows before it as context, so no task holds a whole
+    long series.  Without it the partition is the symbol.
+    """
+    if segment_rows is None:
+        return _feature_table(bars)
+    numbered = keyed_row_number(bars.select("symbol", "ts", "close", "volume"), "symbol", [F.col("ts")], "ts")
+    seg = with_segments(numbered, SEGMENT_CONTEXT + 1, "rn", segment_rows)
+    keyed = seg.withColumnRenamed("symbol", "__symbol").withColumn(
+        "symbol", F.concat_ws("#", F.col("__symbol"), F.col("__seg").cast("string")))
+    feats = _feature_table(keyed.select("symbol", "ts", "close", "volume", "__symbol", "__ctx"), keep=True)
+    return feats.where(~F.col("__ctx")).select(F.col("__symbol").alias("symbol"), "ts", *FEATURES)
+
+
+def _feature_table(bars: DataFrame, keep: bool = False) -> DataFrame:
     """The 19 model features per symbol and hour, in the model's column order.
 
     The four exponential means over close, gains and losses run as one pass of
@@ -137,7 +162,7 @@ def feature_table(bars: DataFrame) -> DataFrame:
     shared; their inputs are null only before their first value, where the
     row-step form equals the non-null-step form used by ``add_macd``/``add_rsi``.
     """
-    df = bars.select("symbol", "ts", "close", "volume")
+    df = bars if keep else bars.select("symbol", "ts", "close", "volume")
     df = add_bollinger(df)
     d = F.col("close") - prev("close")
     df = df.withColumns({"__gain": F.when(d.isNotNull(), F.when(d > 0, d).otherwise(F.lit(0.0))),
@@ -153,7 +178,8 @@ def feature_table(bars: DataFrame) -> DataFrame:
                          "rsi": F.when(lo != 0, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo))})
     df = add_rolling_mean_std(df)
     df = add_vwma(df)
-    return df.select("symbol", "ts", *FEATURES)
+    extra = [c for c in bars.columns if keep and c not in ("symbol", "ts", "close", "volume")]
+    return df.select("symbol", "ts", *FEATURES, *extra)
 
 
 # ---------------------------------------------------------------- SQL statements of the results (DuckDB)

@@ -99,3 +99,21 @@ def test_features_do_not_depend_on_partitioning(spark):
     one = sorted(map(tuple, ind.feature_table(both.coalesce(1)).collect()))
     many = sorted(map(tuple, ind.feature_table(both.repartition(7)).collect()))
     assert one == many
+
+
+def test_segmented_features_equal_whole_series_features(spark):
+    import random
+    rng = random.Random(9)
+    price, closes = 100.0, []
+    for _ in range(1700):
+        price *= 1 + rng.uniform(-0.01, 0.01)
+        closes.append(price)
+    bars = bars_frame(spark, closes, volumes=[rng.uniform(0.5, 3.0) for _ in closes]).unionByName(
+        bars_frame(spark, closes[:300], symbol="BBB"))
+    whole = {(r.symbol, r.ts): r for r in ind.feature_table(bars).collect()}
+    parts = {(r.symbol, r.ts): r for r in ind.feature_table(bars, segment_rows=400).collect()}
+    assert set(whole) == set(parts)
+    for k, r in whole.items():
+        for f in ind.FEATURES:
+            a, b = r[f], parts[k][f]
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (k, f, a, b)
