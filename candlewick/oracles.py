@@ -18,6 +18,7 @@ ORACLES: dict[str, str] = {
     "parse_lot_rules": exchange.PARSE_LOT_RULES_SQL,
     "parse_account_balances": exchange.PARSE_ACCOUNT_BALANCES_SQL,
     "typed_config": exchange.TYPED_CONFIG_SQL,
+    "quarantine_report": exchange.QUARANTINE_REPORT_SQL,
     "hourly_bars": bars.HOURLY_BARS_SQL,
     "resample_ohlcv": bars.RESAMPLE_OHLCV_SQL,
     "quote_bars": bars.QUOTE_BARS_SQL,
@@ -33,12 +34,14 @@ ORACLES: dict[str, str] = {
     "macd_recursive": indicators.MACD_RECURSIVE_SQL,
     "rsi": indicators.RSI_SQL,
     "feature_table": indicators.FEATURE_TABLE_SQL,
+    "build_feature_tables": indicators.FEATURE_TABLE_SQL,
     "signal_macd": signals.SIGNAL_MACD_SQL,
     "signal_rsi": signals.SIGNAL_RSI_SQL,
     "signal_bollinger": signals.SIGNAL_BOLLINGER_SQL,
     "signal_vwma": signals.SIGNAL_VWMA_SQL,
     "signal_rolling": signals.SIGNAL_ROLLING_SQL,
     "signal_table": signals.SIGNAL_TABLE_SQL,
+    "build_signal_tables": signals.SIGNAL_TABLE_SQL,
     "pct_change_24h": events.PCT_CHANGE_24H_SQL,
     "surge_events": events.SURGE_EVENTS_SQL,
     "first_surge_per_day": events.FIRST_SURGE_PER_DAY_SQL,

@@ -247,3 +247,33 @@ def quarantine_report(candle_quarantine: DataFrame, payload_quarantine: DataFram
         "reason")
     return candles.unionByName(bodies).groupBy("source", "symbol", "interval", "date", "reason").agg(
         F.count(F.lit(1)).alias("rows"))
+
+# Candle rows failing the bar rules and bodies that are not JSON arrays, counted.
+QUARANTINE_REPORT_SQL = """
+WITH c AS (
+  SELECT symbol, "interval", open_time,
+    CASE WHEN lower(CAST(open AS VARCHAR)) LIKE '%nan' THEN NULL ELSE open END AS open,
+    CASE WHEN lower(CAST(high AS VARCHAR)) LIKE '%nan' THEN NULL ELSE high END AS high,
+    CASE WHEN lower(CAST(low AS VARCHAR)) LIKE '%nan' THEN NULL ELSE low END AS low,
+    CASE WHEN lower(CAST(close AS VARCHAR)) LIKE '%nan' THEN NULL ELSE close END AS close,
+    CASE WHEN lower(CAST(volume AS VARCHAR)) LIKE '%nan' THEN NULL ELSE volume END AS volume,
+    CASE WHEN lower(CAST(quote_asset_volume AS VARCHAR)) LIKE '%nan' THEN NULL ELSE quote_asset_volume END AS qv,
+    CASE WHEN lower(CAST(taker_buy_base_asset_volume AS VARCHAR)) LIKE '%nan' THEN NULL
+         ELSE taker_buy_base_asset_volume END AS tb,
+    CASE WHEN lower(CAST(taker_buy_quote_asset_volume AS VARCHAR)) LIKE '%nan' THEN NULL
+         ELSE taker_buy_quote_asset_volume END AS tq
+  FROM candles
+),
+reasons AS (
+  SELECT 'candles' AS source, symbol, "interval", CAST(epoch_ms(open_time) AS DATE) AS date,
+    CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'missing_price'
+         WHEN high < low THEN 'high_below_low'
+         WHEN open < 0 OR high < 0 OR low < 0 OR close < 0 OR volume < 0 OR qv < 0 OR tb < 0 OR tq < 0
+           THEN 'negative_value' END AS reason
+  FROM c
+  UNION ALL
+  SELECT 'kline_payloads', symbol, "interval", CAST(timezone('UTC', requested_at) AS DATE), 'not_a_bar_array'
+  FROM kline_payloads WHERE NOT (CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END)
+)
+SELECT source, symbol, "interval", date, reason, count(*) AS "rows" FROM reasons WHERE reason IS NOT NULL
+GROUP BY ALL"""
