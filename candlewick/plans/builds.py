@@ -66,10 +66,6 @@ def write_by_symbol(table: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
-def read_by_symbol(spark: SparkSession, path: str, columns: list[str], schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*columns)
-
-
 def write_training_set(samples: DataFrame, stats: DataFrame, out_dir: str, window: int, threshold: float,
                        horizon: int) -> str:
     """Write samples partitioned by (window_size, threshold, horizon, split) and the statistics.

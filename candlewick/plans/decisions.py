@@ -28,9 +28,6 @@ from candlewick.operators.signals import FLAGS_CTE, add_macd_flags, stand_in_cla
 from candlewick.plans.positions import POSITIONS_CTE, open_positions_at
 from candlewick.sources.exchange import CONFIG_CTE, LOT_RULES_CTE
 
-EXIT_COLUMNS = ["id", "name", "reason", "quantity", "price"]
-
-
 def _epoch_s(as_of) -> Column:
     return F.unix_seconds(F.lit(as_of).cast("timestamp"))
 

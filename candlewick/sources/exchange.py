@@ -113,11 +113,6 @@ def latest_balances(balances: DataFrame, account_id: int, as_of) -> DataFrame:
     return mine.join(latest, mine["snapshot_id"] == latest["sid"], "left_semi")
 
 
-def free_of(balances: DataFrame, asset: str):
-    """Free amount of one asset in a balance set, as a scalar sub-query column."""
-    return balances.where(F.col("asset") == F.lit(asset)).agg(F.max("free")).scalar()
-
-
 # ---------------------------------------------------------------- symbol metadata
 
 
