@@ -167,31 +167,39 @@ def undersample(train: DataFrame, seed: int = 42) -> DataFrame:
 def oversample(train: DataFrame, seed: int = 42) -> DataFrame:
     """Every row once (``draw`` 0) plus seeded draws with replacement up to ``M`` per label.
 
-    Extra draws are generated by ``spark.range`` over all labels, each mapped to
-    its label through the (at most three-row) table of label offsets, and to a
-    row index by a seeded hash modulo the label's size; they are joined to the
-    indexed rows on (label, index).
+    Extra draws are numbered by ``spark.range``; the (at most three) label
+    counts are read once on the driver, so each draw number maps to its label
+    by a ``CASE`` over the labels' ranges, and to a row index by a seeded hash
+    modulo the label's size.  Draws are joined to the indexed rows on
+    (label, index).
     """
     spark = train.sparkSession
-    counts = train.groupBy("label").count()
-    top = counts.agg(F.max("count")).scalar()
-    w = Window.orderBy("label").rowsBetween(Window.unboundedPreceding, -1)
-    plan = counts.withColumn("extra", top - F.col("count")).withColumn(
-        "start", F.coalesce(F.sum(top - F.col("count")).over(w), F.lit(0)))
-    # The number of draws sizes the generated range: one scalar to the driver.
-    total = int(counts.agg(F.sum(top - F.col("count"))).first()[0] or 0)
+    counts = sorted((r["label"], r["count"]) for r in train.groupBy("label").count().collect())
+    if not counts:
+        return train.withColumn("draw", F.lit(0)).select(*SAMPLE_COLUMNS, "draw")
+    top = max(c for _, c in counts)
+    label_of, size_of, start = None, None, 0
+    for label, count in counts:
+        extra = top - count
+        if extra == 0:
+            continue
+        inside = (F.col("id") >= start) & (F.col("id") < start + extra)
+        label_of = (F.when(inside, F.lit(label)) if label_of is None else label_of.when(inside, F.lit(label)))
+        size_of = (F.when(inside, F.lit(count)) if size_of is None else size_of.when(inside, F.lit(count)))
+        start += extra
+    base = train.withColumn("draw", F.lit(0))
+    cols = SAMPLE_COLUMNS + ["draw"]
+    if start == 0:
+        return base.select(*cols)
     keys = train.select("symbol", "ts", "label")
     indexed = _rank_in_label(keys, [F.col("symbol"), F.col("ts")])
-    k = spark.range(0, total)
-    draws = k.join(F.broadcast(plan), (F.col("id") >= F.col("start")) & (F.col("id") < F.col("start") + F.col("extra")))
-    draws = draws.select("label", F.col("id").alias("__k"),
-                         F.pmod(F.xxhash64(F.lit(seed), F.col("label"), F.col("id")), F.col("count")).alias("__in_label"))
+    draws = spark.range(0, start).select(
+        label_of.cast("int").alias("label"), F.col("id").alias("__k"),
+        F.pmod(F.xxhash64(F.lit(seed), label_of, F.col("id")), size_of).alias("__in_label"))
     picked = draws.join(indexed, ["label", "__in_label"]).select("symbol", "ts", "__k")
     copies = picked.withColumn("draw", F.row_number().over(
         Window.partitionBy("symbol", "ts").orderBy("__k")).cast("int")).drop("__k")
     extra_rows = train.join(copies, ["symbol", "ts"])
-    base = train.withColumn("draw", F.lit(0))
-    cols = SAMPLE_COLUMNS + ["draw"]
     return base.select(*cols).unionByName(extra_rows.select(*cols))
 
 
