@@ -19,6 +19,7 @@ ORACLES: dict[str, str] = {
     "parse_account_balances": exchange.PARSE_ACCOUNT_BALANCES_SQL,
     "typed_config": exchange.TYPED_CONFIG_SQL,
     "quarantine_report": exchange.QUARANTINE_REPORT_SQL,
+    "parse_kline_payloads": exchange.PARSE_KLINE_PAYLOADS_SQL,
     "hourly_bars": bars.HOURLY_BARS_SQL,
     "resample_ohlcv": bars.RESAMPLE_OHLCV_SQL,
     "quote_bars": bars.QUOTE_BARS_SQL,

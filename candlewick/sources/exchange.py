@@ -272,3 +272,34 @@ reasons AS (
 )
 SELECT source, symbol, "interval", date, reason, count(*) AS "rows" FROM reasons WHERE reason IS NOT NULL
 GROUP BY ALL"""
+
+
+def _sql_item(i: int) -> str:
+    return f"json_extract_string(item, '$[{i}]')"
+
+
+# Bars of response bodies that are JSON arrays; the last occurrence of an open time wins.
+PARSE_KLINE_PAYLOADS_SQL = """
+WITH bodies AS (
+  SELECT request_id, symbol, "interval", timezone('UTC', requested_at) AS requested_at,
+    json_extract(body, '$[*]') AS items
+  FROM kline_payloads WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
+),
+elements AS (
+  SELECT request_id, symbol, "interval", requested_at, unnest(items) AS item,
+    generate_subscripts(items, 1) AS pos
+  FROM bodies
+),
+bars AS (
+  SELECT request_id, symbol, "interval", requested_at, pos,
+    TRY_CAST(""" + _sql_item(0) + """ AS BIGINT) AS open_time,
+    """ + ",\n    ".join(f"{_sql_decimal(_sql_item(i))} AS {name}" for name, i in _BAR_FIELDS) + """,
+    TRY_CAST(""" + _sql_item(6) + """ AS BIGINT) AS close_time,
+    TRY_CAST(""" + _sql_item(8) + """ AS BIGINT) AS number_of_trades
+  FROM elements WHERE json_type(item) = 'ARRAY' AND json_array_length(item) = 12
+)
+SELECT request_id, symbol, "interval", open_time, epoch_ms(open_time) AS ts, open, high, low, close, volume,
+  close_time, quote_asset_volume, number_of_trades, taker_buy_base_asset_volume, taker_buy_quote_asset_volume,
+  coalesce(epoch_ms(close_time) < requested_at, false) AS is_closed
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id, open_time ORDER BY pos DESC) AS rk
+      FROM bars WHERE open_time IS NOT NULL) WHERE rk = 1"""
