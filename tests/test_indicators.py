@@ -117,3 +117,17 @@ def test_segmented_features_equal_whole_series_features(spark):
         for f in ind.FEATURES:
             a, b = r[f], parts[k][f]
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (k, f, a, b)
+
+
+def test_month_and_four_hour_bars(spark):
+    from candlewick.operators.bars import latest_bars
+    t = int(T0.timestamp() * 1000)
+    rows = [("S", "5m", t + d * 24 * MS + h * MS, 1.0 + d, 1.0, T0) for d in (0, 30, 31, 59, 60) for h in (0, 5)]
+    months = resample_ohlcv(candle_rows(spark, rows), "5m", "1M").orderBy("ts").collect()
+    assert [(r.ts.month, r.open, r.close, r.volume) for r in months] == [(1, 1.0, 31.0, 4.0), (2, 32.0, 60.0, 4.0),
+                                                                        (3, 61.0, 61.0, 2.0)]
+    four = resample_ohlcv(candle_rows(spark, rows[:2]), "5m", "4h").orderBy("ts").collect()
+    assert [r.ts.hour for r in four] == [0, 4]
+    hourly = [("S", "1h", t + i * MS, float(i), 1.0, T0) for i in range(10)]
+    last = latest_bars(candle_rows(spark, hourly), "1h", n=3, offset=2).orderBy("rank_from_end").collect()
+    assert [(r.close, r.rank_from_end) for r in last] == [(7.0, 1), (6.0, 2), (5.0, 3)]
