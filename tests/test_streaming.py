@@ -110,3 +110,33 @@ def test_streamed_features_equal_batch_features(spark, scratch):
         for f in FEATURES:
             a, b = got[k][f], r[f]
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (k, f)
+
+
+def test_exit_digest_over_batches_equals_its_sql(spark, scratch):
+    import duckdb
+    from candlewick.streaming.stateful import STREAM_EXIT_DIGEST_SQL, stream_exit_digest
+    rng = random.Random(8)
+    snap = [(i, 1, 10.0, None, 2.0, 1_700_000_000, None, 1) for i in range(1, 6)]
+    base = 1_717_200_000
+    writes = []
+    for w in range(1, 60):
+        tx = rng.choice([1, 2, 3, 4, 5, 100 + w % 4])
+        op = rng.choice(["update", "Update ", "insert"]) if tx >= 100 else "update"
+        ts = base + rng.randrange(0, 6 * 3600)
+        logged = dt.datetime.fromtimestamp(ts, UTC) + dt.timedelta(minutes=rng.choice([1, 5, 50, 130]))
+        writes.append((w, tx, op, 1 if op == "insert" else None, rng.uniform(8, 12), 1.0, ts, logged))
+    writes.append(writes[7])  # a retried statement
+    writes.sort(key=lambda r: r[-1])
+    _write_parts(spark, writes, LEDGER_WRITES, f"{scratch}/log", 3)
+    snapshot = spark.createDataFrame(snap, TRANSACTIONS)
+    got = sorted((r.hour.replace(tzinfo=None), r.exits, r.total_profit, r.color)
+                 for r in stream_exit_digest(spark, snapshot, f"{scratch}/log/*", f"{scratch}/stream").collect())
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.register("ledger_writes", spark.createDataFrame(writes, LEDGER_WRITES).toPandas())
+    con.register("transactions", snapshot.toPandas())
+    want = sorted((h.to_pydatetime().replace(tzinfo=None) if hasattr(h, "to_pydatetime") else h, e, p, c)
+                  for h, e, p, c in con.execute(STREAM_EXIT_DIGEST_SQL).fetchall())
+    assert len(got) == len(want) > 0
+    for a, b in zip(got, want):
+        assert a[0] == b[0] and a[1] == b[1] and a[3] == b[3] and math.isclose(a[2], b[2], abs_tol=1e-9)
