@@ -140,3 +140,27 @@ def test_exit_digest_over_batches_equals_its_sql(spark, scratch):
     assert len(got) == len(want) > 0
     for a, b in zip(got, want):
         assert a[0] == b[0] and a[1] == b[1] and a[3] == b[3] and math.isclose(a[2], b[2], abs_tol=1e-9)
+
+
+def test_quote_bars_over_batches_equal_their_sql(spark, scratch):
+    import duckdb
+    from candlewick.sources.tables import QUOTES
+    from candlewick.streaming.bars import STREAM_QUOTE_BARS_SQL, stream_quote_bars
+    rng = random.Random(12)
+    rows = []
+    for i in range(400):
+        ts = T0 + dt.timedelta(seconds=rng.randrange(0, 3 * 3600))
+        landed = ts + dt.timedelta(seconds=rng.choice([1, 2, 30, 400, 900]))
+        price = rng.choice([f"{rng.uniform(1, 2):.8f}", f" {rng.uniform(1, 2):.8f}", "", "NaN", None])
+        rows.append((rng.choice(["AUSDT", "BUSDT"]), ts, price, landed))
+    rows += rows[:5]  # repeated polls
+    rows.sort(key=lambda r: r[-1])
+    _write_parts(spark, rows, QUOTES, f"{scratch}/polls", 4)
+    got = sorted((r.symbol, r.ts.replace(tzinfo=None), r.open, r.high, r.low, r.close, r.polls)
+                 for r in stream_quote_bars(spark, f"{scratch}/polls/*", f"{scratch}/stream").collect())
+    spark.createDataFrame(rows, QUOTES).coalesce(1).write.parquet(f"{scratch}/all_polls")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW quotes AS SELECT * FROM read_parquet('{scratch}/all_polls/*.parquet')")
+    want = sorted((s, t.replace(tzinfo=None), o, h, lo, c, n) for s, t, o, h, lo, c, n in con.execute(STREAM_QUOTE_BARS_SQL).fetchall())
+    assert got == want and len(want) > 0
