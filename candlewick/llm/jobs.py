@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import chat, decontamination, secret_scan, tokenization, url_rules
+from candlewick.llm import chat, decontamination, language, language_model, neighbours, quality, secret_scan, tokenization, url_rules
+from candlewick.llm.samples import fold
 
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -74,3 +75,35 @@ def format_chats(events: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), digest(F.array_join(lines, "")).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"), digest(F.col("trained")).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones outside the held-out quarter."""
+    docs = table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 4) == 2
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predict(F.col("text"), language.train(docs.where(~held_out))).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.accepted")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out fifth."""
+    docs = table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 5) == 0
+    model = quality.train(docs, table(spark, data_dir, "labels").where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), model).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= quality.CUT).cast("int"))
+
+
+def find_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the texts outside the held-out tenth."""
+    docs = table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 10) == 0
+    model = language_model.train(docs.where(~held_out))
+    scored = language_model.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
