@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import chat, decontamination, language, language_model, neighbours, quality, secret_scan, tokenization, url_rules
+from candlewick.llm import chat, decontamination, language, language_model, near_duplicates, neighbours, quality, secret_scan, tokenization, url_rules
 from candlewick.llm.samples import fold
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -107,3 +107,8 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_model.train(docs.where(~held_out))
     scored = language_model.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles, directly or through others."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"), words=3, percent=90)
