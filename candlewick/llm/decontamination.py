@@ -15,7 +15,9 @@ benchmark fills one block, and then no row is shuffled.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -150,7 +152,17 @@ def _merged(spans: Column) -> Column:
         joined = F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(tail["first"].alias("first"), F.greatest(tail["last"], s["last"]).alias("last"))))
         return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["last"] >= s["first"]), joined).otherwise(F.concat(done, F.array(s)))
 
-    return F.aggregate(F.sort_array(spans), F.lit(None).cast("array<struct<first:int,last:int>>") if spans is None else F.slice(spans, 1, 0), add)
+    return F.aggregate(F.sort_array(spans), F.slice(spans, 1, 0), add)
+
+
+def _indexes(benchmark: DataFrame, item: str, text: str, block_windows: int) -> Iterator[tuple[list[Windows], list[str]]]:
+    """The benchmark's windows in blocks of bounded size, each with the ids of its items; one block at least."""
+    items = benchmark.where(F.col(item).isNotNull()).select(F.col(item).cast("string").alias("item"), F.explode(_item_windows(F.col(text))).alias("w")).select("item", "w.*").distinct()
+    blocks = max(1, math.ceil(items.count() / block_windows))
+    for b in range(blocks):
+        rows = items.where(F.pmod("hash", F.lit(blocks)) == b).toArrow()
+        names, numbers = np.unique(np.array(rows["item"].to_pylist(), object), return_inverse=True)
+        yield _index(rows.set_column(rows.schema.get_field_index("item"), "item", pa.array(numbers.astype(np.int64)))), names.tolist()
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -162,25 +174,25 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str
     occur.  Items that share an id count once; items without an id are left out.
     With several blocks, ``key`` must be unique.
     """
-    items = benchmark.where(F.col(item).isNotNull()).select(F.col(item).cast("string").alias("item"), F.explode(_item_windows(F.col(item_text))).alias("w")).select("item", "w.*").distinct()
-    blocks = max(1, math.ceil(items.count() / block_windows))
     found = []
-    for b in range(blocks):
-        rows = items.where(F.pmod("hash", F.lit(blocks)) == b).toArrow()
-        names = rows["item"].combine_chunks().dictionary_encode()
-        names = names if isinstance(names, pa.DictionaryArray) else names.combine_chunks()
-        index = _index(rows.set_column(rows.schema.get_field_index("item"), "item", pa.array(names.indices.to_numpy(), pa.int64())))
+    for index, names in _indexes(benchmark, item, item_text, block_windows):
         hits = documents.select(F.col(key), _scan(F.col(text), index).alias("hit"))
-        found.append(hits.select(key, "hit.n_words", "hit.spans", _names(F.col("hit.items"), names.dictionary.to_pylist()).alias("items")))
-    if blocks == 1:
+        found.append(hits.select(key, "hit.n_words", "hit.spans", _names(F.col("hit.items"), names).alias("items")))
+    if len(found) == 1:
         return found[0]
-    everything = found[0]
-    for more in found[1:]:
-        everything = everything.unionByName(more)
+    everything = functools.reduce(DataFrame.unionByName, found)
     gathered = everything.groupBy(key).agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
     return gathered.withColumn("spans", _merged(F.col("spans")))
 
 
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
+                      item_text: str = "text", block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+    """The documents without any benchmark passage, all columns unchanged."""
+    for index, _ in _indexes(benchmark, item, item_text, block_windows):
+        documents = documents.where(F.size(_scan(F.col(text), index)["spans"]) == 0)
+    return documents
+
+
 def _names(numbers: Column, names: list[str]) -> Column:
     """Item numbers as item ids."""
 

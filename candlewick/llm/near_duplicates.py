@@ -30,6 +30,7 @@ SUB_PARTS = 3
 BLOCK_SETS = 1024
 BLOCK_ELEMENTS = 1 << 20
 COLUMNS = 4096
+SLICE = 2 << 20  # bytes of text whose sets are held at once
 BROADCAST_SETS = 2_000_000  # ids sent to all workers at most (16 MB); above that, texts are shuffled
 
 
@@ -98,7 +99,7 @@ def _sketch(text: Column, words: int, percent: int | None) -> Column:
     @F.arrow_udf("size long, set_id long" + (", signatures array<bigint>" if percent else ""))
     def sketched(texts: pa.Array) -> pa.Array:
         parts = []
-        for part in slices(texts) if len(texts) else [texts]:
+        for part in slices(texts, SLICE) if len(texts) else [texts]:
             elements, bounds = shingle_sets(part, words)
             columns = {"size": pa.array(np.diff(bounds)), "set_id": pa.array(set_ids(elements, bounds).view(np.int64), mask=np.diff(bounds) == 0)}
             if percent:
@@ -111,9 +112,11 @@ def _sketch(text: Column, words: int, percent: int | None) -> Column:
 
 
 def _elements(text: Column, words: int) -> Column:
+    """The elements of each text's set."""
+
     @F.arrow_udf("array<bigint>")
     def listed(texts: pa.Array) -> pa.Array:
-        parts = [shingle_sets(part, words) for part in slices(texts)]
+        parts = [shingle_sets(part, words) for part in slices(texts, SLICE)]
         return pa.concat_arrays([lists(pa.array(e.view(np.int64)), np.diff(b)) for e, b in parts] or [pa.array([], pa.list_(pa.int64()))])
 
     return listed(text)
@@ -179,8 +182,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     Documents link when their sets of ``words``-word shingles have a Jaccard
     similarity of ``percent`` or more.  Null texts and texts without words have no
-    shingles and no links.  Keys must be unique.
+    shingles and no links.  Rows that share a key and a text count as one document;
+    rows without a key are grouped, but name no group.
     """
+    if percent * BAND_RATIO < 100:
+        raise ValueError(f"similar sets of {percent} % may lie more than one size band apart")
     shared_dir(documents.sparkSession)
     documents = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sets = documents.select("key", _sketch(F.col("text"), words, None).alias("s")).select("key", "s.*").checkpoint()
@@ -189,7 +195,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     first = sets.join(members, "set_id").groupBy("set_id").agg(F.min("key").alias("key"), F.first("size").alias("size")).checkpoint()
     few = first.count() <= BROADCAST_SETS
     chosen = documents.join(F.broadcast(first) if few else first, "key")
-    elements = chosen.select("set_id", _elements(F.col("text"), words).alias("elements"))
+    elements = chosen.where(_sketch(F.col("text"), words, None)["set_id"] == F.col("set_id")).select("set_id", _elements(F.col("text"), words).alias("elements"))
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_ELEMENTS)).cast("int")
     crowd = near.join(first, "set_id").groupBy("centre").agg(blocks.alias("blocks"))
     dealt = near.join(crowd, "centre").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
@@ -200,3 +206,16 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     smallest = grouped.where("size > 0").groupBy("root").agg(F.min("key").alias("component_id"))
     found = grouped.join(smallest, "root", "left")
     return found.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
+
+
+def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest key, and all others.
+
+    Of rows that share a key one stays; rows without a key all stay.  Only the keys
+    to drop are matched with the documents, so texts are not shuffled unless very many go.
+    """
+    groups = near_duplicates(documents, key, text, words, percent).checkpoint()
+    dropped = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    if groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").limit(1).count():
+        documents = documents.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(documents.where(F.col(key).isNull()))
+    return documents.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_SETS else dropped, key, "left_anti")

@@ -157,6 +157,9 @@ def _redacted(texts: pa.Array, spans: pa.Array, mark: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def redact(text: Column, mark: str = "[SECRET]") -> Column:
+MARK = "[SECRET]"
+
+
+def redact(text: Column, mark: str = MARK) -> Column:
     """The text with every secret replaced by ``mark``; overlapping secrets share one mark."""
     return _redacted(text, secret_spans(text), F.lit(mark))
