@@ -31,6 +31,7 @@ PAIR_WEIGHT = 0.5
 BITS_PER_ENTRY = 16
 END = int(mix(np.array([0xE0D], U64))[0])  # stands after every text, and so before the first word
 PRIOR = 0.1
+TALLY_BYTES = 8 << 20  # text whose words are counted together before they leave a worker
 
 
 class CountFilter:
@@ -109,7 +110,7 @@ def _tally(text: Column, keys) -> Column:
     @F.arrow_udf("array<struct<key:bigint,n:bigint>>")
     def tallied(texts: pa.Array) -> pa.Array:
         found, numbers, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
-        for part in slices(texts):
+        for part in slices(texts, TALLY_BYTES):
             unique, n = np.unique(keys(*tokens(part)), return_counts=True)
             found.append(unique.view(np.int64))
             numbers.append(n)

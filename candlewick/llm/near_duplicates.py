@@ -7,7 +7,9 @@ sub-parts, two of which must then agree completely (PartEnum).  Every pair of su
 gives a signature, so similar sets always share one and dissimilar sets rarely do.
 Sets are compared within bands of similar size, since the number of parts depends on it.
 
-Sets that share a signature are candidates.  A hot signature, such as that of thousands
+Sets that share a signature are candidates.  Parity sketches of a few bits an element
+then rule out most false ones without their elements: the bits in which two sketches
+differ are never more than the elements in which the sets do.  A hot signature, such as that of thousands
 of edited copies, is not expanded into pairs: its sets gather around the one that shares
 most signatures, are dealt into blocks, and each task compares two blocks by a matrix
 product and returns only the links that hold its groups together.  No pair that shares a
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components, labelled
+from candlewick.llm.samples import small_batches
 from candlewick.llm.words import U64, combine, hash_words, lists, mix, slices
 from candlewick.session import shared_dir
 
@@ -61,6 +64,47 @@ def differences(size: np.ndarray, percent: int) -> np.ndarray:
     return 2 * size * (100 - percent) // (100 + percent)
 
 
+def parity_sketches(elements: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each set the parity of its elements in one or two slots an element, as packed bits.
+
+    The number of slots is a power of two, so a sketch can be folded to any smaller one.
+    """
+    size = np.diff(bounds)
+    slots = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
+    first = np.cumsum(slots) - slots
+    place = (mix(elements ^ U64(0xA5A5)) & np.repeat(slots - 1, size).astype(U64)).astype(np.int64) + np.repeat(first, size)
+    packed = np.packbits((np.bincount(place, minlength=int(slots.sum())) & 1).astype(bool), bitorder="little")
+    ends = np.append(0, np.cumsum(slots // 8)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
+
+
+def _folded(sketch: bytes, words: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, U64).reshape(-1, words), axis=0)
+
+
+def possible_partners(size: np.ndarray, sketches: list[bytes], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to one on the other side, as far as sizes and sketches tell."""
+    keep = np.zeros(len(size), bool)
+    words = np.array([len(s) // 8 for s in sketches])
+    for width in np.unique(words):
+        # Two sketches are compared at the width of the smaller one.
+        bits = {x: _folded(sketches[x], width) for x in np.flatnonzero(words >= width)}
+        for a, b in ((left, right), (right, left)):
+            a, b = a[words[a] == width], b[words[b] >= width]
+            b = b[np.argsort(size[b], kind="stable")]
+            if not len(a) or not len(b):
+                continue
+            others = np.array([bits[x] for x in b])
+            first, last = np.searchsorted(size[b] * 100, size[a] * percent), np.searchsorted(size[b] * percent, size[a] * 100, "right")
+            for x, low, high in zip(a, first, last):
+                apart = np.bitwise_count(others[low:high] ^ bits[x]).sum(axis=1, dtype=np.int64)
+                near = b[low:high][apart * (100 + percent) <= (size[b[low:high]] + size[x]) * (100 - percent)]
+                near = near[near != x]
+                keep[near] = True
+                keep[x] |= len(near) > 0
+    return keep
+
+
 def signatures(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of all sets, and how many each set has.
 
@@ -94,9 +138,9 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
 
 
 def _sketch(text: Column, words: int, percent: int | None) -> Column:
-    """struct<size, set_id> of each text's set, with its signatures if a threshold is given."""
+    """struct<size, set_id> of each text's set, with its signatures if a threshold is given, else its parity sketch."""
 
-    @F.arrow_udf("size long, set_id long" + (", signatures array<bigint>" if percent else ""))
+    @F.arrow_udf("size long, set_id long, " + ("signatures array<bigint>" if percent else "parity binary"))
     def sketched(texts: pa.Array) -> pa.Array:
         parts = []
         for part in slices(texts, SLICE) if len(texts) else [texts]:
@@ -105,6 +149,8 @@ def _sketch(text: Column, words: int, percent: int | None) -> Column:
             if percent:
                 found, count = signatures(elements, bounds, percent)
                 columns["signatures"] = lists(pa.array(found.view(np.int64)), count)
+            else:
+                columns["parity"] = parity_sketches(elements, bounds)
             parts.append(pa.StructArray.from_arrays(list(columns.values()), list(columns)))
         return pa.concat_arrays(parts)
 
@@ -112,12 +158,15 @@ def _sketch(text: Column, words: int, percent: int | None) -> Column:
 
 
 def _elements(text: Column, words: int) -> Column:
-    """The elements of each text's set."""
+    """struct<set_id, elements> of each text's set."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("set_id long, elements array<bigint>")
     def listed(texts: pa.Array) -> pa.Array:
-        parts = [shingle_sets(part, words) for part in slices(texts, SLICE)]
-        return pa.concat_arrays([lists(pa.array(e.view(np.int64)), np.diff(b)) for e, b in parts] or [pa.array([], pa.list_(pa.int64()))])
+        parts = []
+        for part in slices(texts, SLICE) if len(texts) else [texts]:
+            elements, bounds = shingle_sets(part, words)
+            parts.append(pa.StructArray.from_arrays([pa.array(set_ids(elements, bounds).view(np.int64)), lists(pa.array(elements.view(np.int64)), np.diff(bounds))], ["set_id", "elements"]))
+        return pa.concat_arrays(parts)
 
     return listed(text)
 
@@ -165,12 +214,36 @@ def _links(percent: int):
     return linked
 
 
+def _plausible(percent: int):
+    """For two blocks of candidate sets: those whose sketch allows a similar set in the other block."""
+
+    def kept(group: pa.Table) -> pa.Table:
+        ids, block, size = (group[c].to_numpy() for c in ("set_id", "block", "size"))
+        left, right = (np.flatnonzero(block == group[side][0].as_py()) for side in ("i", "j"))
+        keep = possible_partners(size, group["parity"].to_pylist(), left, right, percent)
+        return pa.table({"centre": group["centre"].filter(pa.array(keep)), "set_id": pa.array(ids[keep], pa.int64())})
+
+    return kept
+
+
+def _dealt(near: DataFrame, sets: DataFrame, blocks: Column) -> DataFrame:
+    """Members of each centre in ``blocks`` blocks, repeated so that every two blocks (i, j) meet once."""
+    crowd = near.join(sets, "set_id").groupBy("centre").agg(blocks.cast("int").alias("blocks"))
+    dealt = near.join(crowd, "centre").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.select("centre", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set_id")
+
+
 def _candidates(documents: DataFrame, text: str, words: int, percent: int) -> DataFrame:
     """(centre, set_id): sets that share a signature meet at one centre at least."""
-    signed = documents.select(_sketch(F.col(text), words, percent).alias("s")).select("s.set_id", F.explode("s.signatures").alias("signature"))
+    signed = documents.select(_sketch(F.col(text), words, percent).alias("s")).select("s.set_id", F.col("s.size").cast("int").alias("size"), F.explode("s.signatures").alias("signature"))
     same = Window.partitionBy("signature")
     shared = signed.select("*", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high")).where("low != high")
-    shared = shared.select("signature", "set_id").distinct().checkpoint()
+    # Of the sets that share a signature, only those near in size can be similar.
+    sized = shared.select("signature", "size", "set_id").distinct()
+    by_size = Window.partitionBy("signature").orderBy("size", "set_id")
+    near_size = (F.lag("size").over(by_size) * 100 >= F.col("size") * percent) | (F.col("size") * 100 >= F.lead("size").over(by_size) * percent)
+    shared = sized.withColumn("near", near_size).where("near").select("signature", "set_id").checkpoint()
     crowd = shared.groupBy("signature").agg(F.count("*").alias("n"))
     weight = shared.join(crowd, "signature").groupBy("set_id").agg(F.sum("n").alias("weight"))
     centre = shared.join(weight, "set_id").groupBy("signature").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
@@ -188,21 +261,23 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     if percent * BAND_RATIO < 100:
         raise ValueError(f"similar sets of {percent} % may lie more than one size band apart")
     shared_dir(documents.sparkSession)
+    small_batches(documents.sparkSession)
     documents = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sets = documents.select("key", _sketch(F.col("text"), words, None).alias("s")).select("key", "s.*").checkpoint()
     near = _candidates(documents, "text", words, percent)
-    members = near.select("set_id").distinct()
-    first = sets.join(members, "set_id").groupBy("set_id").agg(F.min("key").alias("key"), F.first("size").alias("size")).checkpoint()
+    first = sets.join(near.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min(F.struct("key", "size", "parity")).alias("f")).select("set_id", "f.*").checkpoint()
+    by_count = F.ceil(F.count("*") / BLOCK_SETS)
+    near = _dealt(near, first.select("set_id"), by_count).join(first.select("set_id", "size", "parity"), "set_id").groupBy("centre", "i", "j").applyInArrow(_plausible(percent), "centre long, set_id long").distinct().checkpoint()
+    # Centres with the same members would compare the same pairs.
+    same = near.groupBy("centre").agg(F.count("*").alias("n"), F.bit_xor("set_id").alias("x"), F.sum(F.shiftright("set_id", 20)).alias("y"))
+    near = near.join(same.groupBy("n", "x", "y").agg(F.min("centre").alias("centre")), "centre", "left_semi")
+    first = first.drop("parity").join(near.select("set_id").distinct(), "set_id", "left_semi").checkpoint()
     few = first.count() <= BROADCAST_SETS
     chosen = documents.join(F.broadcast(first) if few else first, "key")
-    elements = chosen.where(_sketch(F.col("text"), words, None)["set_id"] == F.col("set_id")).select("set_id", _elements(F.col("text"), words).alias("elements"))
-    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_ELEMENTS)).cast("int")
-    crowd = near.join(first, "set_id").groupBy("centre").agg(blocks.alias("blocks"))
-    dealt = near.join(crowd, "centre").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("centre", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set_id")
+    elements = chosen.select("set_id", _elements(F.col("text"), words).alias("e")).where("e.set_id = set_id").select("set_id", "e.elements")
+    dealt = _dealt(near, first, F.greatest(by_count, F.ceil(F.sum("size") / BLOCK_ELEMENTS)))
     links = dealt.join(elements, "set_id").groupBy("centre", "i", "j").applyInArrow(_links(percent), "a long, b long")
-    grouped = labelled(sets.withColumn("set_id", F.coalesce("set_id", F.xxhash64("key"))), connected_components(links), "set_id", "root")
+    grouped = labelled(sets.drop("parity").withColumn("set_id", F.coalesce("set_id", F.xxhash64("key"))), connected_components(links), "set_id", "root")
     smallest = grouped.where("size > 0").groupBy("root").agg(F.min("key").alias("component_id"))
     found = grouped.join(smallest, "root", "left")
     return found.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))

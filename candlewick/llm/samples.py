@@ -1,8 +1,8 @@
-"""Bounded samples of labelled rows, for models that are fitted on the driver."""
+"""Bounds on what is held at once: samples for models fitted on the driver, and batches sent to Python workers."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,10 @@ def sample_rows(rows: DataFrame, key: str, limit: int) -> DataFrame:
     rank = F.xxhash64(key)
     cut = rows.select(rank.alias("rank")).orderBy("rank").limit(limit).agg(F.max("rank")).first()[0]
     return rows.where(rank <= F.lit(cut)) if cut is not None else rows.limit(0)
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send Python workers at most this many rows at once: texts are long, and what is made of them is longer."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name, "10000")) <= rows:
+        spark.conf.set(name, str(rows))

@@ -2,12 +2,12 @@
 
 Most words of a corpus occur again and again.  When no piece of a model holds a
 white-space marker after another character, the markers cut a text into chunks
-that the model segments independently.  Each worker then keeps a table of the
+that the model segments independently.  Each task then keeps a table of the
 distinct chunks it has met, has the library segment each of them once, and joins
 their ids by position.  The result equals encoding the whole text.  Models whose
 pieces cross markers, or that rewrite text first, are applied to whole texts.
 
-No data is shuffled; the table is bounded and refilled when full.
+No data is shuffled; the table is bounded, refilled when full and freed with its task.
 """
 
 from __future__ import annotations
@@ -82,10 +82,15 @@ class Tokenizer:
         return self.model.decode([np.frombuffer(p, "<u4").tolist() for p in packed], num_threads=1) if packed else []
 
 
-@functools.lru_cache(maxsize=2)
-def tokenizer(model_proto: bytes) -> Tokenizer:
-    """One tokenizer per worker process and model, so that its table outlives a batch."""
-    return Tokenizer(model_proto)
+class Lazily:
+    """A tokenizer that each task builds when it first needs one, and that goes with the task."""
+
+    def __init__(self, model_proto: bytes):
+        self.model_proto = model_proto
+
+    @functools.cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer(self.model_proto)
 
 
 def read_model(path: str) -> bytes:
@@ -99,10 +104,11 @@ def encode(text: Column, model: bytes) -> Column:
 
     Null and empty texts give the begin and end ids alone.
     """
+    lazily = Lazily(model)
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        own = tokenizer(model)
+        own = lazily.tokenizer
         return pa.array([own.encode(t) for part in slices(texts) for t in part.to_pylist()], pa.binary())
 
     return encoded(text)
@@ -110,10 +116,11 @@ def encode(text: Column, model: bytes) -> Column:
 
 def decode(ids: Column, model: bytes) -> Column:
     """Text of each packed id sequence, as the library decodes it; null counts as no ids."""
+    lazily = Lazily(model)
 
     @F.arrow_udf("string")
     def decoded(packed: pa.Array) -> pa.Array:
-        own, out = tokenizer(model), []
+        own, out = lazily.tokenizer, []
         for part in slices(packed):
             out += own.decode([p or b"" for p in part.to_pylist()])
         return pa.array(out, pa.string())
@@ -123,10 +130,11 @@ def decode(ids: Column, model: bytes) -> Column:
 
 def round_trip(text: Column, model: bytes) -> Column:
     """struct<ids binary, text string>: encoded ids and the text decoded from them, in one pass."""
+    lazily = Lazily(model)
 
     @F.arrow_udf("ids binary, text string")
     def both(texts: pa.Array) -> pa.Array:
-        own, ids, back = tokenizer(model), [], []
+        own, ids, back = lazily.tokenizer, [], []
         for part in slices(texts):
             packed = [own.encode(t) for t in part.to_pylist()]
             ids += packed

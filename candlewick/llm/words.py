@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 U64 = np.uint64
 WINDOW = 1 << 20  # bytes hashed at once: the working arrays stay near the CPU caches
-SLICE = 8 << 20  # bytes of text whose words are held at once
+SLICE = 4 << 20  # bytes of text whose words are held at once
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

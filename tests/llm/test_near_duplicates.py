@@ -106,6 +106,20 @@ def test_similar_sets_of_any_size_share_a_signature():
                         assert np.intersect1d(both[: count[0]], both[count[0] :]).size
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    draw = np.random.default_rng(6)
+    shared = lambda size, other: min(size, other) if other % 2 else min(size, other) // 2
+    for size, other in [(1, 1), (30, 33), (100, 130), (1000, 900), (0, 5), (60, 71), (120, 149), (500, 513)]:
+        a, b = (draw.integers(0, 2**63, n).astype(np.uint64) for n in (size, other))
+        b[: shared(size, other)] = a[: shared(size, other)]
+        x, y = near_duplicates.parity_sketches(np.concatenate([a, b]), np.array([0, size, size + other])).to_pylist()
+        words = min(len(x), len(y)) // 8
+        apart = np.bitwise_count(near_duplicates._folded(x, words) ^ near_duplicates._folded(y, words)).sum()
+        assert apart <= len(np.setxor1d(a, b))
+        similar = 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+        assert not similar or near_duplicates.possible_partners(np.array([size, other]), [x, y], np.array([0]), np.array([1]), 80).all()
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5), (3, 9), (9, 3)]
     rows = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
