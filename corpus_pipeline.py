@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import decontamination, jobs, near_duplicates, quality, secret_scan, tokenization
+from candlewick.llm.samples import small_batches
 from candlewick.session import shared_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on all quality labels doesn't reject."""
+    small_batches(spark)
     model = quality.train(docs, jobs.table(spark, sf_dir, "labels"))
     return docs.where(quality.score(F.col("text"), model) >= quality.CUT)
 
