@@ -10,8 +10,9 @@ and the recursive (unadjusted) mean with ``y[1] = x[1]`` is
 A single running sum of ``x * d^-s`` overflows after a few thousand rows, so the
 sums restart in blocks of ``B`` rows, where ``d^B`` is below 1e-17: inside a
 block the running sum of ``x * d^-j`` stays below about 1e17 times the data, and
-the previous block's final sum is carried in with weight ``d^(j+1)``.  Blocks
-older than that weigh less than 1e-17 relative to the value and are dropped.
+the final sums of all earlier blocks are carried in with weight ``d^(j+1)``, each
+older block decayed by another ``d^B``.  That matters where recent values are all
+zero: ratios of two means then still follow from the older ones.
 Everything is a window over ``(key, block)`` or ``key`` ordered by time, so no
 Python runs on executors.
 
@@ -48,6 +49,12 @@ def _windows(key, order):
     return keys, orders
 
 
+def _carried(ends: str, before, decay: float, blocks):
+    """Sum of the first ``blocks`` blocks' final sums, decayed to the end of the last; ``ends`` is null but on last rows."""
+    done = F.slice(F.collect_list(ends).over(before), F.lit(1), F.greatest(blocks, F.lit(0)).cast("int"))
+    return F.aggregate(done, F.lit(0.0), lambda total, end: total * decay + end)
+
+
 def add_ewm(df: DataFrame, value: str, out: str, *, alpha: float, key="symbol", order="ts",
             min_periods: int = 0, adjust: bool = True, skip_nulls: bool = False) -> DataFrame:
     """Add column ``out``: the EWM of ``value`` per ``key`` in ``order``.
@@ -91,19 +98,17 @@ def add_ewm(df: DataFrame, value: str, out: str, *, alpha: float, key="symbol",
         Window.unboundedPreceding, Window.unboundedFollowing)
     w_before = Window.partitionBy(*keys).orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
     is_block_end = (F.col(f"{tmp}_j") == F.lit(B - 1)) & (F.col(f"{tmp}_r") >= 1)
+    if skip_nulls:  # null rows repeat the step of the row before
+        is_block_end = is_block_end & x.isNotNull()
     end_num = F.last(F.col(f"{tmp}_ln")).over(w_blk_all)
     end_den = F.last(F.col(f"{tmp}_ld")).over(w_blk_all)
     staged = staged.withColumn(f"{tmp}_en", F.when(is_block_end, end_num)).withColumn(
         f"{tmp}_ed", F.when(is_block_end, end_den))
-    carry_num = F.coalesce(F.last(f"{tmp}_en", ignorenulls=True).over(w_before), F.lit(0.0))
-    carry_den = F.coalesce(F.last(f"{tmp}_ed", ignorenulls=True).over(w_before), F.lit(0.0))
-    # Only the directly previous block is carried; the carry of an older block is
-    # weighted by at least d^B and is negligible.
-    prev_blk = F.last(F.when(is_block_end, F.col(f"{tmp}_b")), ignorenulls=True).over(w_before)
-    use_carry = prev_blk == F.col(f"{tmp}_b") - 1
+    # A block's last row belongs to the block, so its sum counts from the next block on.
     carry_w = F.pow(F.lit(d), j + 1.0)
-    num = F.col(f"{tmp}_ln") + F.when(use_carry, carry_w * carry_num).otherwise(F.lit(0.0))
-    den = F.col(f"{tmp}_ld") + F.when(use_carry, carry_w * carry_den).otherwise(F.lit(0.0))
+    earlier = F.col(f"{tmp}_b")
+    num = F.col(f"{tmp}_ln") + carry_w * _carried(f"{tmp}_en", w_before, d**B, earlier)
+    den = F.col(f"{tmp}_ld") + carry_w * _carried(f"{tmp}_ed", w_before, d**B, earlier)
 
     ready = F.col(f"{tmp}_n") >= F.lit(max(min_periods, 1))
     if adjust:
@@ -167,8 +172,8 @@ def add_ewms(df: DataFrame, specs, key="symbol", order="ts") -> DataFrame:
     for i, (value, out, alpha, min_periods, adjust) in enumerate(specs):
         d, p = 1.0 - alpha, f"{tmp}{i}"
         w = F.pow(F.lit(d), j + 1.0)
-        num = F.col(f"{p}_ln") + w * F.coalesce(F.last(f"{p}_en", ignorenulls=True).over(w_before), F.lit(0.0))
-        den = F.col(f"{p}_ld") + w * F.coalesce(F.last(f"{p}_ed", ignorenulls=True).over(w_before), F.lit(0.0))
+        num = F.col(f"{p}_ln") + w * _carried(f"{p}_en", w_before, d**B, F.col(f"{tmp}_b"))
+        den = F.col(f"{p}_ld") + w * _carried(f"{p}_ed", w_before, d**B, F.col(f"{tmp}_b"))
         if adjust:
             result = F.try_divide(num, den)
         else:

@@ -76,7 +76,7 @@ def _lots(spark, data_dir):
 
 
 def _balances(spark, data_dir, account_id, as_of):
-    bal = exchange.parse_account_balances(_t(spark, data_dir).account_snapshots)
+    bal = exchange.parse_account_balances(_t(spark, data_dir).account_snapshots, keep_empty=True)
     return exchange.latest_balances(bal, account_id, as_of)
 
 
@@ -105,8 +105,11 @@ def compact_candle_archives(spark, data_dir, out_dir=None):
     return candle_src.read_compacted(spark, path)
 
 
-def parse_kline_payloads(spark, data_dir):
-    bars, _ = exchange.parse_kline_payloads(_t(spark, data_dir).kline_payloads)
+def parse_kline_payloads(spark, data_dir, out_dir=None):
+    """Typed bars of all responses; bodies that hold no bars are written to ``quarantine`` with their request."""
+    bars, quarantine = exchange.parse_kline_payloads(_t(spark, data_dir).kline_payloads)
+    out = out_dir or job_dir(spark, "parse_kline_payloads", data_dir)
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return bars
 
 
@@ -736,7 +739,7 @@ def stream_decisions(spark, data_dir, account_id=DEFAULT_ACCOUNT, kind="forest",
     model, stats = _offline_model(spark, data_dir, f"{root}/offline", kind)
     stream_features(spark, data_dir, out_dir=f"{root}/upstream")
     t = _t(spark, data_dir)
-    bal = exchange.parse_account_balances(t.account_snapshots)
+    bal = exchange.parse_account_balances(t.account_snapshots, keep_empty=True)
     context = {
         "positions": _positions(spark, data_dir), "coins": t.coins, "lots": _lots(spark, data_dir),
         "quotes": _quotes(spark, data_dir), "config": _config(spark, data_dir),
@@ -764,7 +767,7 @@ def stream_risk_exits(spark, data_dir, account_id=DEFAULT_ACCOUNT, out_dir=None)
     context = {
         "positions": _positions(spark, data_dir), "quotes": _quotes(spark, data_dir),
         "config": decisions.ConfigValues(_config(spark, data_dir)),
-        "balances": exchange.parse_account_balances(t.account_snapshots), "lots": _lots(spark, data_dir),
+        "balances": exchange.parse_account_balances(t.account_snapshots, keep_empty=True), "lots": _lots(spark, data_dir),
         "account_id": account_id,
     }
     return streaming_risk.stream_risk_exits(spark, f"{data_dir}/candles.parquet", root, context)

@@ -60,8 +60,8 @@ def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def write_by_symbol(table: DataFrame, out_dir: str) -> str:
-    """Write a per-symbol table, overwriting only the symbols present in ``table``."""
-    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write a table of all symbols, partitioned by symbol, in place of the one before."""
+    (table.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("symbol").parquet(out_dir))
     return out_dir
 

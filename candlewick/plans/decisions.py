@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candlewick.functions.columns import round_half_up
 from candlewick.functions.ranking import global_rank
@@ -231,23 +230,23 @@ def decision_batch(positions: DataFrame, coins: DataFrame, classes: DataFrame, l
 
 
 def write_intents(intents: DataFrame, out_dir: str, as_of) -> str:
-    """Write a cycle's intents under an ``as_of`` partition.
+    """Write a cycle's intents into the folder of its ``as_of``.
 
-    Dynamic partition overwrite replaces only that cycle's partition, so a rerun
-    for the same ``as_of`` replaces its intents and never duplicates them.
+    The folder is replaced as a whole, so a rerun for the same ``as_of`` never
+    duplicates intents, and one that finds none leaves none.
     """
-    stamp = F.date_format(F.lit(as_of).cast("timestamp"), "yyyyMMdd'T'HHmmss")
-    (intents.withColumn("as_of", stamp).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(out_dir))
+    intents.write.mode("overwrite").parquet(_intent_folder(intents.sparkSession, out_dir, as_of))
     return out_dir
 
 
+def _intent_folder(spark, out_dir: str, as_of) -> str:
+    micros = spark.range(1).select(F.unix_micros(F.lit(as_of).cast("timestamp"))).first()[0]
+    return f"{out_dir}/as_of={micros}"
+
+
 def read_intents(spark, out_dir: str, as_of, schema) -> DataFrame:
-    """The intents written for one ``as_of``, read back (the partition is pruned)."""
-    stamp = F.date_format(F.lit(as_of).cast("timestamp"), "yyyyMMdd'T'HHmmss")
-    full = T.StructType(list(schema.fields) + [T.StructField("as_of", T.StringType())])
-    df = spark.read.schema(full).parquet(out_dir)
-    return df.where(F.col("as_of") == stamp).select(*schema.fieldNames())
+    """The intents written for one ``as_of``, read back."""
+    return spark.read.schema(schema).parquet(_intent_folder(spark, out_dir, as_of)).select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- SQL statements of the results (DuckDB)
@@ -258,7 +257,7 @@ as_of_s AS (SELECT CAST(floor(epoch(t)) AS BIGINT) AS s FROM as_of),
 open_pos AS (SELECT * FROM positions WHERE status = 1 AND buy_timestamp <= (SELECT s FROM as_of_s)),
 acct AS (
   SELECT * FROM balances_parsed WHERE snapshot_id = (
-    SELECT arg_max(snapshot_id, (taken_at, snapshot_id)) FROM balances_parsed
+    SELECT arg_max(snapshot_id, (taken_at, snapshot_id)) FROM snapshots_utc
     WHERE account_id = 1 AND taken_at <= (SELECT t FROM as_of))
 ),
 exit_sizes AS (

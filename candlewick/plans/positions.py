@@ -318,7 +318,7 @@ report AS (SELECT * FROM realized_pnl UNION ALL SELECT * FROM unrealized_pnl),
 """ + BALANCES_CTE.lstrip() + """,
 balance AS (
   SELECT max(free) AS free FROM balances_parsed WHERE snapshot_id = (
-    SELECT arg_max(snapshot_id, (taken_at, snapshot_id)) FROM balances_parsed
+    SELECT arg_max(snapshot_id, (taken_at, snapshot_id)) FROM snapshots_utc
     WHERE account_id = 1 AND taken_at <= (SELECT t FROM as_of)) AND asset = 'USDT'
 )"""
 

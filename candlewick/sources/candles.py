@@ -125,16 +125,15 @@ def compact_candles(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_compacted(clean: DataFrame, quarantine: DataFrame, out_dir: str) -> str:
     """Write the clean table partitioned by symbol and interval, and the quarantine.
 
-    Dynamic partition overwrite replaces exactly the (symbol, interval)
-    partitions present in this run, so a rerun or a restart after a failed write
-    converges on the same table without duplicates.  Returns the clean path.
+    Both replace what an earlier run wrote, so the table holds exactly the rows of
+    this run's input, also after a restart.  Returns the clean path.
     """
     clean_path = f"{out_dir}/candles"
     # Spread each (symbol, interval) over weekly slices so that a hot symbol is
     # written by many tasks rather than one.
     week = F.floor(F.col("open_time") / F.lit(7 * 86_400_000))
     (clean.repartition("symbol", "interval", week)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("symbol", "interval").parquet(clean_path))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return clean_path

@@ -84,9 +84,12 @@ def parse_kline_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- balances
 
 
-def parse_account_balances(snapshots: DataFrame) -> DataFrame:
+def parse_account_balances(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One typed (free, locked) balance per snapshot and asset.
 
+    ``keep_empty`` keeps a snapshot without balances as one row without an asset, so
+    that it can still be found as an account's latest.
+
     An asset listed twice keeps its last entry, as a map keyed by asset would.
     The de-duplication runs inside each row with array functions, so it needs no
     shuffle.
@@ -98,7 +101,7 @@ def parse_account_balances(snapshots: DataFrame) -> DataFrame:
                                lambda o: o["asset"].eqNullSafe(b["asset"])),
     )
     return snapshots.select(
-        "snapshot_id", "account_id", "taken_at", F.inline(last_only)
+        "snapshot_id", "account_id", "taken_at", F.inline_outer(last_only) if keep_empty else F.inline(last_only)
     ).select(
         "snapshot_id", "account_id", "taken_at", "asset",
         parse_decimal("free").alias("free"), parse_decimal("locked").alias("locked"),
@@ -106,11 +109,15 @@ def parse_account_balances(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_balances(balances: DataFrame, account_id: int, as_of) -> DataFrame:
-    """Balances of the account's latest snapshot taken at or before ``as_of``."""
+    """Balances of the account's latest snapshot taken at or before ``as_of``.
+
+    Expects rows parsed with ``keep_empty``: if the latest snapshot lists nothing, the
+    account holds nothing.
+    """
     mine = balances.where((F.col("account_id") == F.lit(account_id))
                           & (F.col("taken_at") <= F.lit(as_of)))
     latest = mine.agg(F.max_by("snapshot_id", F.struct("taken_at", "snapshot_id")).alias("sid"))
-    return mine.join(latest, mine["snapshot_id"] == latest["sid"], "left_semi")
+    return mine.join(latest, mine["snapshot_id"] == latest["sid"], "left_semi").where(F.col("asset").isNotNull())
 
 
 # ---------------------------------------------------------------- symbol metadata
@@ -206,6 +213,9 @@ balance_items AS (
   FROM (SELECT snapshot_id, account_id, taken_at, unnest(balances) AS b,
                generate_subscripts(balances, 1) AS b_pos FROM account_snapshots)
 ),
+snapshots_utc AS (
+  SELECT snapshot_id, account_id, timezone('UTC', taken_at) AS taken_at FROM account_snapshots
+),
 balances_parsed AS (
   SELECT snapshot_id, account_id, taken_at, asset,
          {_sql_decimal('free_text')} AS free, {_sql_decimal('locked_text')} AS "locked"

@@ -3,6 +3,7 @@
 import random
 
 from candlewick.functions.ewm import add_ewm, block_rows, span_alpha
+from candlewick.operators.indicators import add_rsi
 from helpers import all_close, bars_frame, column
 
 
@@ -62,3 +63,10 @@ def test_symbols_do_not_affect_each_other(spark):
     both = add_ewm(a.unionByName(b), "close", "e", alpha=0.3)
     alone = add_ewm(a, "close", "e", alpha=0.3)
     assert column(both.where("symbol = 'AAA'"), "e") == column(alone, "e")
+
+
+def test_rsi_keeps_its_value_on_a_long_flat_stretch(spark):
+    closes = [10.0, 11, 10.5, 12, 11, 13, 12.5, 14, 13, 15, 14, 16, 15.5, 17, 16, 18, 17, 19] + [19.0] * 1300
+    found = add_rsi(bars_frame(spark, closes)).orderBy("ts").toPandas()["rsi"]
+    assert found[20:].notna().all()
+    assert abs(found.iloc[-1] - found[20]) < 1e-6
