@@ -31,6 +31,7 @@ from candlewick.session import shared_dir
 BAND_RATIO = 1.5
 SUB_PARTS = 3
 BLOCK_SETS = 1024
+BLOCK_SKETCHES = 8192
 BLOCK_ELEMENTS = 1 << 20
 COLUMNS = 4096
 SLICE = 2 << 20  # bytes of text whose sets are held at once
@@ -267,7 +268,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     near = _candidates(documents, "text", words, percent)
     first = sets.join(near.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min(F.struct("key", "size", "parity")).alias("f")).select("set_id", "f.*").checkpoint()
     by_count = F.ceil(F.count("*") / BLOCK_SETS)
-    near = _dealt(near, first.select("set_id"), by_count).join(first.select("set_id", "size", "parity"), "set_id").groupBy("centre", "i", "j").applyInArrow(_plausible(percent), "centre long, set_id long").distinct().checkpoint()
+    near = _dealt(near, first.select("set_id"), F.ceil(F.count("*") / BLOCK_SKETCHES)).join(first.select("set_id", "size", "parity"), "set_id").groupBy("centre", "i", "j").applyInArrow(_plausible(percent), "centre long, set_id long").distinct().checkpoint()
     # Centres with the same members would compare the same pairs.
     same = near.groupBy("centre").agg(F.count("*").alias("n"), F.bit_xor("set_id").alias("x"), F.sum(F.shiftright("set_id", 20)).alias("y"))
     near = near.join(same.groupBy("n", "x", "y").agg(F.min("centre").alias("centre")), "centre", "left_semi")
