@@ -7,6 +7,10 @@ sub-parts, two of which must then agree completely (PartEnum).  Every pair of su
 gives a signature, so similar sets always share one and dissimilar sets rarely do.
 Sets are compared within bands of similar size, since the number of parts depends on it.
 
+A pair of sub-parts that holds few of a set's elements, or none, is shared by chance with
+many others.  There are therefore more parts than needed, and each set leaves out its
+weakest signatures, as far as the spare parts make up for them (see ``signatures``).
+
 Sets that share a signature are candidates.  Parity sketches of a few bits an element
 then rule out most false ones without their elements: the bits in which two sketches
 differ are never more than the elements in which the sets do.  A hot signature, such as that of thousands
@@ -30,6 +34,7 @@ from candlewick.session import shared_dir
 
 BAND_RATIO = 1.5
 SUB_PARTS = 3
+SPARE_PARTS = 0.1  # parts beyond those needed, as a share of them; at least one
 BLOCK_SETS = 1024
 BLOCK_SKETCHES = 8192
 BLOCK_ELEMENTS = 1 << 20
@@ -111,6 +116,12 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
 
     A set signs for its own size band and, if a similar set may be larger than that
     band, for the next one.  Sets that are this similar then share a signature.
+
+    With ``spare`` more parts than needed, similar sets differ at most once in
+    ``spare + 1`` parts or more.  Signatures are ordered by the number of elements they
+    cover, then by value, and each set keeps those from a limit on, below which at most
+    ``spare`` of its parts have any.  One of the parts in question thus lies wholly above
+    the higher limit of two similar sets, and both keep the signature they share there.
     """
     size = np.diff(bounds)
     top = int(np.ceil(np.log(max(size.max(initial=1), 1) * 100 / percent) / np.log(BAND_RATIO))) + 2
@@ -119,7 +130,9 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     out, owners = [], []
     for band, chosen in ((own, size > 0), (next_one, next_one > own)):
         who = np.flatnonzero(chosen)
-        parts = (differences(last[band[who]], percent) + 2) // 2
+        needed = differences(last[band[who]], percent) // 2 + 1
+        spare = np.ceil(needed * SPARE_PARTS).astype(np.int64)
+        parts = needed + spare
         first = np.cumsum(parts) - parts
         many = size[who]
         at = np.repeat(bounds[:-1][who] - np.cumsum(many) + many, many) + np.arange(many.sum())
@@ -129,11 +142,18 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
         sums = np.zeros(int(parts.sum()) * SUB_PARTS, U64)
         np.add.at(sums, place, mix(h))
         sums = sums.reshape(-1, SUB_PARTS)
+        held = np.bincount(place, minlength=sums.size).reshape(-1, SUB_PARTS)
         number = np.arange(len(sums)) - np.repeat(first, parts)
         name = mix(np.repeat(band[who], parts).astype(U64) << U64(40) | number.astype(U64))
         agreeing = sums.sum(axis=1, dtype=U64)[:, None] - sums
-        out.append(mix(agreeing + mix(name[:, None] + np.arange(SUB_PARTS, dtype=U64))).ravel())
-        owners.append(np.repeat(who, parts * SUB_PARTS))
+        found = mix(agreeing + mix(name[:, None] + np.arange(SUB_PARTS, dtype=U64)))
+        covered = np.minimum(held.sum(axis=1)[:, None] - held, 255).astype(U64)
+        strength = covered << U64(56) | found >> U64(8)
+        weakest, owner = strength.min(axis=1), np.repeat(who, parts)
+        limit = weakest[np.lexsort((weakest, owner))][first + spare]
+        keep = strength >= np.repeat(limit, parts)[:, None]
+        out.append(found[keep])
+        owners.append(np.repeat(owner, keep.sum(axis=1)))
     owner = np.concatenate(owners)
     return np.concatenate(out)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(size))
 
