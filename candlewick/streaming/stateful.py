@@ -59,8 +59,13 @@ class StreamFeatures:
 
 
 def stream_features(spark: SparkSession, bars_source: str, root: str) -> DataFrame:
-    """Run the feature stream over closed-bar files at ``bars_source``."""
-    stream = read_stream(spark, BAR_SCHEMA, bars_source)
+    """Run the feature stream over closed-bar files at ``bars_source``.
+
+    One batch of closed bars may be spread over several files, in no order of time.
+    All new files are therefore taken together: read one by one, the bars of a later
+    file would look older than those already processed and be left out.
+    """
+    stream = read_stream(spark, BAR_SCHEMA, bars_source, files_per_batch=None)
     handler = StreamFeatures(spark, root)
     run_available(stream, handler, f"{root}/checkpoint")
     return handler.result()

@@ -101,8 +101,12 @@ def test_streamed_features_equal_batch_features(spark, scratch):
             price *= 1 + rng.uniform(-0.02, 0.02)
             bars.append((sym, T0 + dt.timedelta(hours=h), price, rng.uniform(0, 5)))
     late = ("AUSDT", T0 + dt.timedelta(hours=3), 1.0, 1.0)  # older than processed bars: ignored
-    _write_parts(spark, bars[:150] + bars[260:400], BAR_SCHEMA, f"{scratch}/bars", 2)
-    _write_parts(spark, [late] + bars[150:260] + bars[400:], BAR_SCHEMA, f"{scratch}/bars", 3, start=2)
+    earlier, later = bars[:150] + bars[260:400], [late] + bars[150:260] + bars[400:]
+    rng.shuffle(earlier)  # the files of one batch hold its bars in any order
+    rng.shuffle(later)
+    _write_parts(spark, earlier, BAR_SCHEMA, f"{scratch}/bars", 2)
+    stream_features(spark, f"{scratch}/bars/*", f"{scratch}/f")
+    _write_parts(spark, later, BAR_SCHEMA, f"{scratch}/bars", 3, start=2)
     got = {(r.symbol, r.ts): r for r in stream_features(spark, f"{scratch}/bars/*", f"{scratch}/f").collect()}
     want = {(r.symbol, r.ts): r for r in feature_table(spark.createDataFrame(bars, BAR_SCHEMA)).collect()}
     assert set(got) == set(want)
