@@ -10,6 +10,8 @@ write a table write it below the session's shared folder
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from candlewick.operators import signals as sig
 from candlewick.operators import trades as trade_ops
 from candlewick.operators.asof import asof_join
 from candlewick.plans import builds, datasets, decisions, ledger, live, models, positions, series
-from candlewick.session import job_dir, shared_dir
+from candlewick.session import fingerprint, job_dir, read_written, shared_dir
 from candlewick.sources import candles as candle_src
 from candlewick.sources import exchange
 from candlewick.sources.tables import Tables
@@ -647,7 +649,8 @@ def export_measurements(spark, data_dir, measurement="coinsH", out_dir=None):
 
 
 def _stream_root(spark, name, data_dir, out_dir):
-    return out_dir or job_dir(spark, name, data_dir)
+    """The caller's folder, where an earlier run is continued, or a new one."""
+    return out_dir or f"{job_dir(spark, name, data_dir)}/{uuid.uuid4().hex}"
 
 
 def stream_closed_bars(spark, data_dir, lateness_minutes=10, out_dir=None):
@@ -687,25 +690,26 @@ def stream_sensor_alerts(spark, data_dir, out_dir=None):
 # ---------------------------------------------------------------- live cycle
 
 
-def _offline_model(spark, data_dir, out, kind="forest", retrain=False):
+def _offline_model(spark, data_dir, out, kind="forest"):
     """The scoring model and scaler of the offline build, trained once and then reloaded.
 
-    A saved model and scaler below ``out`` are reused unless ``retrain``.
+    They lie in a folder named for the kind of model and the candle files it was trained
+    on, so new or changed candles lead to a new model.  The scaler is written last: a model
+    beside it is complete.
     """
-    if not retrain:
-        try:
-            stats = builds.read_scaler(spark, f"{out}/training_set", 24, 0.02, 3).first()
-            return models.load_model(kind, f"{out}/model"), stats
-        except Exception:
-            pass
-    scaled = build_training_set(spark, data_dir, out_dir=f"{out}/training_set")
-    train = scaled.where(F.col("split") == "train")
-    if train.isEmpty():
-        return None, None
-    model = models.fit(builds.estimator(kind), train)
-    path = models.save_model(model, f"{out}/model")
-    stats = builds.read_scaler(spark, f"{out}/training_set", 24, 0.02, 3).first()
-    return models.load_model(kind, path), stats
+    folder = f"{out}/{kind}-{fingerprint(spark, f'{data_dir}/candles.parquet')}"
+    saved = read_written(spark, f"{folder}/scaler", "means array<double>, stds array<double>")
+    stats = saved.first() if saved is not None else None
+    if stats is None:
+        scaled = build_training_set(spark, data_dir, out_dir=f"{folder}/training_set")
+        train = scaled.where(F.col("split") == "train")
+        if train.isEmpty():
+            return None, None
+        models.save_model(models.fit(builds.estimator(kind), train), f"{folder}/model")
+        scaler = builds.read_scaler(spark, f"{folder}/training_set", 24, 0.02, 3)
+        scaler.write.mode("overwrite").parquet(f"{folder}/scaler")
+        stats = scaler.first()
+    return models.load_model(kind, f"{folder}/model"), stats
 
 
 def hourly_trade_cycle(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None, kind="forest", out_dir=None):
@@ -734,16 +738,16 @@ def hourly_trade_cycle(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None,
 
 
 def stream_decisions(spark, data_dir, account_id=DEFAULT_ACCOUNT, kind="forest", out_dir=None):
-    """Closed bars and their features are streamed first; decisions follow each feature batch."""
+    """Closed bars and their features are streamed first; every closed hour then gets its decisions."""
     root = _stream_root(spark, "stream_decisions", data_dir, out_dir)
-    model, stats = _offline_model(spark, data_dir, f"{root}/offline", kind)
+    offline = f"{out_dir}/offline" if out_dir else job_dir(spark, "stream_decisions_model", data_dir)
+    model, stats = _offline_model(spark, data_dir, offline, kind)
     stream_features(spark, data_dir, out_dir=f"{root}/upstream")
     t = _t(spark, data_dir)
-    bal = exchange.parse_account_balances(t.account_snapshots, keep_empty=True)
     context = {
         "positions": _positions(spark, data_dir), "coins": t.coins, "lots": _lots(spark, data_dir),
-        "quotes": _quotes(spark, data_dir), "config": _config(spark, data_dir),
-        "balances": lambda as_of: exchange.latest_balances(bal, account_id, as_of),
+        "quotes": _quotes(spark, data_dir), "config": decisions.ConfigValues(_config(spark, data_dir)),
+        "balances": exchange.parse_account_balances(t.account_snapshots, keep_empty=True), "account_id": account_id,
     }
     width = 24 * len(ind.FEATURES)
     means = stats["means"] if stats is not None else [0.0] * width

@@ -36,17 +36,18 @@ def asof_join(probes: DataFrame, quotes: DataFrame, probe_key: str, probe_ts: st
               bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Attach ``quote_ts`` and ``quote_price`` of the latest quote at or before each probe.
 
-    ``probes`` must have a unique ``probe_key`` column, ``symbol`` and the
+    ``probes`` must have a unique ``probe_key`` column of any comparable type, ``symbol`` and the
     timestamp ``probe_ts``; ``quotes`` has ``symbol, ts, price``.  Probes with a
     null symbol or time get nulls.  Returns the probe rows with two new columns.
     """
     p = probes.select(F.col(probe_key).alias("__pid"), "symbol", F.col(probe_ts).alias("__t"))
     p = p.withColumn("__b", floor_to_micros("__t", bucket_micros))
+    no_key = F.lit(None).cast(p.schema["__pid"].dataType)
     q = quotes.select("symbol", F.col("ts").alias("__t"), "price").withColumn(
         "__b", floor_to_micros("__t", bucket_micros))
 
     # 1. Within each (symbol, bucket): running last quote, quotes first on ties.
-    both = (q.select("symbol", "__b", "__t", F.lit(0).alias("__kind"), F.lit(None).cast("long").alias("__pid"),
+    both = (q.select("symbol", "__b", "__t", F.lit(0).alias("__kind"), no_key.alias("__pid"),
                      F.struct(F.col("__t").alias("ts"), F.col("price")).alias("__q"))
             .unionByName(p.where(F.col("symbol").isNotNull() & F.col("__t").isNotNull()).select(
                 "symbol", "__b", "__t", F.lit(1).alias("__kind"), "__pid",

@@ -14,10 +14,11 @@ fresh private folder, as in tests.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", app: str = "candlewick", shuffle_partitions: int = 8,
@@ -65,18 +66,37 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table written at ``path``, or None if there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes with the names, sizes or times of the files at ``path``.
+
+    Only the file listing is read, not the contents.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    mark = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(mark or 0) & (2**64 - 1):016x}"
+
+
 # Layout version of the tables and stream state written below the shared folder.
 # A change of any state layout or rule bumps it, so a job never resumes from
 # state written under other rules.
-STATE_VERSION = 4
+STATE_VERSION = 5
 
 
 def job_dir(spark: SparkSession, job: str, source: str = "") -> str:
     """Output folder of one job for one input folder, below the shared folder.
 
     The input folder's name is hashed into the path so that runs over different
-    inputs never overwrite each other's partitions; streams resume from the
-    checkpoint and state kept here.
+    inputs never overwrite each other's partitions.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12] if source else "default"
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12] if source else "default"
     return f"{shared_dir(spark)}/candlewick-v{STATE_VERSION}/{job}/{tag}"

@@ -4,7 +4,8 @@ Rows arrive in landing order.  A row is late, and ignored, when it lands more
 than ``lateness`` after the end of its bar; among on-time rows of one
 (symbol, open time) the earliest landing wins.  Because arrival follows landing
 time, once the stream has seen a landing time past ``bar end + lateness`` every
-on-time row of that bar has arrived: the bar is then emitted, once.
+on-time row of that bar has arrived: the bar is then emitted, once.  Should files
+come out of landing order over several batches, rows of an emitted bar are ignored.
 
 State between micro-batches is the set of winning rows of bars not yet closed,
 so it stays bounded by ``lateness`` plus one bar of data.
@@ -71,13 +72,15 @@ class ClosedBars:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         pending = self.state.read("pending", batch_id, PENDING_CANDLES)
         seen = self.state.read("progress", batch_id, PROGRESS)
-        fresh = on_time_candles(batch, "1m", self.lateness)
+        closes = F.col("bar") + F.make_dt_interval(secs=F.lit(3600.0 + self.lateness * 60.0))
+        # Bars that closed in an earlier batch were emitted then.
+        fresh = on_time_candles(batch, "1m", self.lateness).where(
+            F.coalesce(closes >= seen.agg(F.max("seen")).scalar(), F.lit(True)))
         winners = first_landed(pending.unionByName(fresh.select(*PENDING_CANDLES.fieldNames())))
         progress = seen.unionByName(batch.select(F.col("received_at").alias("seen"))).agg(
             F.max("seen").alias("seen"))
         progress = self.state.write("progress", batch_id, progress)
         horizon = progress.select("seen").scalar()
-        closes = F.col("bar") + F.make_dt_interval(secs=F.lit(3600.0 + self.lateness * 60.0))
         winners = self.state.write("merged", batch_id, winners)
         closed = winners.where(closes < horizon)
         self.state.emit(batch_id, bars_of(closed))
@@ -92,9 +95,10 @@ class ClosedBars:
         return emitted.unionByName(bars_of(pending))
 
 
-def stream_closed_bars(spark: SparkSession, source: str, root: str, lateness_minutes: float = 10) -> DataFrame:
+def stream_closed_bars(spark: SparkSession, source: str, root: str, lateness_minutes: float = 10,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Run the closed-bar stream over the candle files at ``source`` (all available data)."""
-    stream = read_stream(spark, CANDLES, source)
+    stream = read_stream(spark, CANDLES, source, files_per_batch)
     handler = ClosedBars(spark, root, lateness_minutes)
     last = run_available(stream, handler, f"{root}/checkpoint")
     if last < 0:
@@ -147,13 +151,15 @@ class QuoteBars:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         pending = self.state.read("pending", batch_id, PENDING_QUOTES)
         seen = self.state.read("progress", batch_id, PROGRESS)
-        fresh = on_time_quotes(batch, self.lateness)
+        closes = F.col("bar") + F.make_dt_interval(secs=F.lit(60.0 + self.lateness * 60.0))
+        # Bars that closed in an earlier batch were emitted then.
+        fresh = on_time_quotes(batch, self.lateness).where(
+            F.coalesce(closes >= seen.agg(F.max("seen")).scalar(), F.lit(True)))
         winners = first_quotes(pending.unionByName(fresh.select(*PENDING_QUOTES.fieldNames())))
         progress = seen.unionByName(batch.select(F.col("received_at").alias("seen"))).agg(
             F.max("seen").alias("seen"))
         progress = self.state.write("progress", batch_id, progress)
         horizon = progress.select("seen").scalar()
-        closes = F.col("bar") + F.make_dt_interval(secs=F.lit(60.0 + self.lateness * 60.0))
         winners = self.state.write("merged", batch_id, winners)
         self.state.emit(batch_id, quote_bars_of(winners.where(closes < horizon)))
         self.state.write("pending", batch_id, winners.where(~(closes < horizon)))
@@ -166,9 +172,10 @@ class QuoteBars:
         return emitted.unionByName(quote_bars_of(pending))
 
 
-def stream_quote_bars(spark: SparkSession, source: str, root: str, lateness_minutes: float = 5) -> DataFrame:
+def stream_quote_bars(spark: SparkSession, source: str, root: str, lateness_minutes: float = 5,
+                      files_per_batch: int | None = None) -> DataFrame:
     """Run the quote-bar stream over the quote files at ``source`` (all available data)."""
-    stream = read_stream(spark, QUOTES, source)
+    stream = read_stream(spark, QUOTES, source, files_per_batch)
     handler = QuoteBars(spark, root, lateness_minutes)
     last = run_available(stream, handler, f"{root}/checkpoint")
     if last < 0:

@@ -3,16 +3,14 @@
 Input is the stream of feature rows (``stream_features`` output).  For each
 micro-batch the new rows are scored with the saved model: the window of a bar is
 the bar and the 23 complete feature rows before it, taken from the rows already
-emitted for its symbol (at most 23 per symbol are read back).  The batch's
-latest bar time closes the hour the cycle decides for: ``as_of`` is that bar's
-end, and the decision cycle runs with the new classes.  Intents are written to
-the batch's output partition, so a replayed batch replaces its own intents.
+processed for its symbol (at most 23 per symbol are read back).  Every hour with
+new bars gets its own decisions, as of the end of those bars, so the intents do not
+depend on how many hours a batch holds.  Intents are written to the batch's output
+partition, so a replayed batch replaces its own intents.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,23 +56,19 @@ class StreamDecisions:
         else:
             scaled = datasets.apply_fixed_scale(datasets.flatten_windows(windows), self.means, self.stds)
             classes = models.predict(self.model, scaled).select("symbol", "ts", F.col("prediction").alias("class"))
-        newest = batch.agg(F.max("ts")).first()[0]
-        if newest is None:
-            return
-        as_of = newest + dt.timedelta(hours=1)
+        classes = self.state.write("classes", batch_id, classes)
         c = self.context
-        intents = decisions.decision_batch(c["positions"], c["coins"], decisions.latest_classes(classes),
-                                           c["lots"], c["quotes"], c["config"], c["balances"](as_of), as_of)
-        self.state.emit(batch_id, intents.withColumn("as_of", F.lit(as_of).cast("timestamp")))
+        self.state.emit(batch_id, decisions.hourly_decisions(
+            c["positions"], c["coins"], classes, c["lots"], c["quotes"], c["config"], c["balances"], c["account_id"]))
 
     def result(self) -> DataFrame:
         return self.state.output(INTENT_SCHEMA)
 
 
 def stream_decisions(spark: SparkSession, features_source: str, root: str, model, means, stds,
-                     context: dict) -> DataFrame:
+                     context: dict, files_per_batch: int | None = None) -> DataFrame:
     """Run the decision stream over feature files at ``features_source``."""
-    stream = read_stream(spark, FEATURE_SCHEMA, features_source)
+    stream = read_stream(spark, FEATURE_SCHEMA, features_source, files_per_batch)
     handler = StreamDecisions(spark, root, model, means, stds, context)
     run_available(stream, handler, f"{root}/checkpoint")
     return handler.result()

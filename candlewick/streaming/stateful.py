@@ -16,9 +16,11 @@ from candlewick.streaming.common import VersionedState, last_committed_batch, re
 
 # ---------------------------------------------------------------- features of arriving bars
 
-# Bars of history kept per symbol.  The slowest exponential mean (alpha 1/14)
-# weighs a bar this old below 1e-30, and the longest rolling window is 96
-# bars, so features computed on this tail equal those on the full history.
+# Bars of history kept per symbol, before its latest rise or fall (whichever is older).
+# The slowest exponential mean (alpha 1/14) weighs a bar this old below 1e-30, and the
+# longest rolling window is 96 bars, so features computed on this tail equal those on the
+# full history.  Flat closes let the means of rises and falls shrink alike, and their
+# ratio still depends on the bars before the flat stretch.
 TAIL_BARS = 1000
 
 FEATURE_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType())]
@@ -29,7 +31,7 @@ TAIL_SCHEMA = T.StructType(list(BAR_SCHEMA.fields) + [T.StructField("seq", T.Lon
 class StreamFeatures:
     """Keeps every symbol's features current as closed bars arrive.
 
-    State is each symbol's last ``TAIL_BARS`` processed bars with their running
+    State is each symbol's latest processed bars (see ``TAIL_BARS``) with their running
     sequence number.  A batch appends its new bars (those newer than the
     symbol's newest processed bar, in time order), recomputes the features over
     tail plus new bars, and emits the rows of the new bars only.
@@ -50,9 +52,12 @@ class StreamFeatures:
         feats = feature_table(rows.select(*BAR_SCHEMA.fieldNames()))
         new_keys = fresh.select("symbol", "ts")
         self.state.emit(batch_id, feats.join(new_keys, ["symbol", "ts"], "left_semi"))
-        top = F.max("seq").over(Window.partitionBy("symbol"))
-        kept = rows.withColumn("__top", top).where(F.col("seq") > F.col("__top") - TAIL_BARS).drop("__top")
-        self.state.write("tail", batch_id, kept)
+        change = F.col("close") - F.lag("close").over(Window.partitionBy("symbol").orderBy("seq"))
+        whole = Window.partitionBy("symbol")
+        oldest = F.least(F.max("seq").over(whole), F.max(F.when(F.col("__change") > 0, F.col("seq"))).over(whole),
+                         F.max(F.when(F.col("__change") < 0, F.col("seq"))).over(whole)) - TAIL_BARS
+        kept = rows.withColumn("__change", change).withColumn("__oldest", oldest).where(F.col("seq") > F.col("__oldest"))
+        self.state.write("tail", batch_id, kept.select(*TAIL_SCHEMA.fieldNames()))
 
     def result(self) -> DataFrame:
         return self.state.output(FEATURE_SCHEMA)
@@ -65,7 +70,7 @@ def stream_features(spark: SparkSession, bars_source: str, root: str) -> DataFra
     All new files are therefore taken together: read one by one, the bars of a later
     file would look older than those already processed and be left out.
     """
-    stream = read_stream(spark, BAR_SCHEMA, bars_source, files_per_batch=None)
+    stream = read_stream(spark, BAR_SCHEMA, bars_source)
     handler = StreamFeatures(spark, root)
     run_available(stream, handler, f"{root}/checkpoint")
     return handler.result()
@@ -171,9 +176,10 @@ class LedgerUpserts:
         return self.state.read("ledger", last_batch + 1, LEDGER_STATE).select(*LEDGER_COLUMNS)
 
 
-def stream_ledger_upserts(spark: SparkSession, snapshot: DataFrame, writes_source: str, root: str) -> DataFrame:
+def stream_ledger_upserts(spark: SparkSession, snapshot: DataFrame, writes_source: str, root: str,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Apply the write log at ``writes_source`` to ``snapshot`` as a stream; returns the ledger."""
-    stream = read_stream(spark, LEDGER_WRITES, writes_source)
+    stream = read_stream(spark, LEDGER_WRITES, writes_source, files_per_batch)
     handler = LedgerUpserts(spark, root, snapshot)
     last = run_available(stream, handler, f"{root}/checkpoint")
     if last < 0:
@@ -264,8 +270,9 @@ class ExitDigest:
         return emitted.unionByName(digest_of(firsts.where(still_open), buys))
 
 
-def stream_exit_digest(spark: SparkSession, snapshot: DataFrame, writes_source: str, root: str) -> DataFrame:
-    stream = read_stream(spark, LEDGER_WRITES, writes_source)
+def stream_exit_digest(spark: SparkSession, snapshot: DataFrame, writes_source: str, root: str,
+                       files_per_batch: int | None = None) -> DataFrame:
+    stream = read_stream(spark, LEDGER_WRITES, writes_source, files_per_batch)
     handler = ExitDigest(spark, root, snapshot)
     last = run_available(stream, handler, f"{root}/checkpoint")
     if last < 0:
@@ -324,8 +331,9 @@ class SensorAlerts:
         return self.state.read("alerts", last_batch + 1, ALERT_SCHEMA)
 
 
-def stream_sensor_alerts(spark: SparkSession, source: str, root: str) -> DataFrame:
-    stream = read_stream(spark, SERIES_POINTS, source)
+def stream_sensor_alerts(spark: SparkSession, source: str, root: str,
+                         files_per_batch: int | None = None) -> DataFrame:
+    stream = read_stream(spark, SERIES_POINTS, source, files_per_batch)
     handler = SensorAlerts(spark, root)
     last = run_available(stream, handler, f"{root}/checkpoint")
     if last < 0:

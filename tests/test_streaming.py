@@ -44,14 +44,25 @@ def test_closed_bars_over_batches_and_restart(spark, scratch):
     first, second = rows[: len(rows) // 2], rows[len(rows) // 2:]
     _write_parts(spark, first, CANDLES, src, 3)
     root = f"{scratch}/stream"
-    stream_closed_bars(spark, f"{src}/*", root)
+    stream_closed_bars(spark, f"{src}/*", root, files_per_batch=1)
     _write_parts(spark, second, CANDLES, src, 2, start=3)
-    got = stream_closed_bars(spark, f"{src}/*", root)
+    got = stream_closed_bars(spark, f"{src}/*", root, files_per_batch=1)
     want = bars_of(first_landed(on_time_candles(spark.createDataFrame(rows, CANDLES))))
     assert got.count() == want.count() == got.select("symbol", "ts").distinct().count()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_closed_bars_from_files_out_of_landing_order(spark, scratch):
+    rows = _candles(8, 2)
+    want = bars_of(first_landed(on_time_candles(spark.createDataFrame(rows, CANDLES))))
+    for i, part in enumerate((3, 0, 2, 1)):  # the last rows to land come in the first file
+        _write_parts(spark, rows[part * len(rows) // 4:(part + 1) * len(rows) // 4], CANDLES, f"{scratch}/landing", 1, start=i)
+    together = stream_closed_bars(spark, f"{scratch}/landing/*", f"{scratch}/together")
+    assert sorted(map(tuple, together.collect())) == sorted(map(tuple, want.collect()))
+    single = stream_closed_bars(spark, f"{scratch}/landing/*", f"{scratch}/single", files_per_batch=1)
+    assert single.count() == single.select("symbol", "ts").distinct().count() > 0
+
+
 def test_ledger_upserts_do_not_depend_on_batches(spark, scratch):
     at = dt.datetime(2024, 12, 1, tzinfo=UTC)
     snap = spark.createDataFrame([(i, 1, 10.0 + i, None, 1.0, 100 + i, None, 1) for i in range(1, 6)], TRANSACTIONS)
@@ -62,7 +73,7 @@ def test_ledger_upserts_do_not_depend_on_batches(spark, scratch):
     rng = random.Random(5)
     rng.shuffle(writes)
     _write_parts(spark, writes, LEDGER_WRITES, f"{scratch}/log", 4)
-    got = stream_ledger_upserts(spark, snap, f"{scratch}/log/*", f"{scratch}/stream")
+    got = stream_ledger_upserts(spark, snap, f"{scratch}/log/*", f"{scratch}/stream", files_per_batch=1)
     want = ledger.apply_ledger_writes(snap, spark.createDataFrame(writes, LEDGER_WRITES))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.where(F.col("status") == 0).count() > 0
@@ -82,7 +93,7 @@ def test_sensor_alerts_with_late_readings_equal_the_batch_result(spark, scratch)
     arrival = rows[:]
     rng.shuffle(arrival)  # readings arrive in any order
     _write_parts(spark, arrival, SERIES_POINTS, f"{scratch}/points", 5)
-    got = stream_sensor_alerts(spark, f"{scratch}/points/*", f"{scratch}/stream")
+    got = stream_sensor_alerts(spark, f"{scratch}/points/*", f"{scratch}/stream", files_per_batch=1)
     want = smoothed_alerts(spark.createDataFrame(rows, SERIES_POINTS))
     g = sorted((r.key, r.ts, round(r.value, 12)) for r in got.collect())
     w = sorted((r.key, r.ts, round(r.value, 12)) for r in want.collect())
@@ -134,7 +145,7 @@ def test_exit_digest_over_batches_equals_its_sql(spark, scratch):
     _write_parts(spark, writes, LEDGER_WRITES, f"{scratch}/log", 3)
     snapshot = spark.createDataFrame(snap, TRANSACTIONS)
     got = sorted((r.hour.replace(tzinfo=None), r.exits, r.total_profit, r.color)
-                 for r in stream_exit_digest(spark, snapshot, f"{scratch}/log/*", f"{scratch}/stream").collect())
+                 for r in stream_exit_digest(spark, snapshot, f"{scratch}/log/*", f"{scratch}/stream", files_per_batch=1).collect())
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     con.register("ledger_writes", spark.createDataFrame(writes, LEDGER_WRITES).toPandas())
@@ -161,10 +172,29 @@ def test_quote_bars_over_batches_equal_their_sql(spark, scratch):
     rows.sort(key=lambda r: r[-1])
     _write_parts(spark, rows, QUOTES, f"{scratch}/polls", 4)
     got = sorted((r.symbol, r.ts.replace(tzinfo=None), r.open, r.high, r.low, r.close, r.polls)
-                 for r in stream_quote_bars(spark, f"{scratch}/polls/*", f"{scratch}/stream").collect())
+                 for r in stream_quote_bars(spark, f"{scratch}/polls/*", f"{scratch}/stream", files_per_batch=1).collect())
     spark.createDataFrame(rows, QUOTES).coalesce(1).write.parquet(f"{scratch}/all_polls")
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     con.execute(f"CREATE VIEW quotes AS SELECT * FROM read_parquet('{scratch}/all_polls/*.parquet')")
     want = sorted((s, t.replace(tzinfo=None), o, h, lo, c, n) for s, t, o, h, lo, c, n in con.execute(STREAM_QUOTE_BARS_SQL).fetchall())
     assert got == want and len(want) > 0
+
+
+def test_streamed_rsi_survives_a_long_flat_stretch(spark, scratch):
+    from candlewick.operators.indicators import feature_table
+    from candlewick.streaming.bars import BAR_SCHEMA
+    from candlewick.streaming.stateful import stream_features
+    closes = [100.0 + (i % 3) - i / 10 for i in range(18)]
+    closes += [closes[-1]] * 1300
+    bars = [("AUSDT", T0 + dt.timedelta(hours=h), c, 1.0) for h, c in enumerate(closes)]
+    _write_parts(spark, bars[:1250], BAR_SCHEMA, f"{scratch}/bars", 1)
+    stream_features(spark, f"{scratch}/bars/*", f"{scratch}/f")
+    _write_parts(spark, bars[1250:1300], BAR_SCHEMA, f"{scratch}/bars", 1, start=1)
+    stream_features(spark, f"{scratch}/bars/*", f"{scratch}/f")
+    _write_parts(spark, bars[1300:], BAR_SCHEMA, f"{scratch}/bars", 1, start=2)
+    got = {r.ts: r.rsi for r in stream_features(spark, f"{scratch}/bars/*", f"{scratch}/f").collect()}
+    want = {r.ts: r.rsi for r in feature_table(spark.createDataFrame(bars, BAR_SCHEMA)).collect()}
+    assert set(got) == set(want)
+    last = max(want)
+    assert want[last] is not None and math.isclose(got[last], want[last], rel_tol=1e-9)
