@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import seconds_to_ts
+from candlewick.functions.columns import parse_decimal, seconds_to_ts
 from candlewick.operators import bars as bar_ops
 from candlewick.operators import events as event_ops
 from candlewick.operators import indicators as ind
@@ -44,20 +44,21 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 
 def latest_quote_time(spark: SparkSession, data_dir: str):
     """Time of the latest clean quote: the default ``as_of`` of valuations and decisions."""
-    q = exchange.parse_quotes(_t(spark, data_dir).quotes)
-    return q.agg(F.max("ts")).first()[0]
+    clean = parse_decimal("price").isNotNull()
+    return _t(spark, data_dir).quotes.agg(F.max(F.when(clean, F.col("ts")))).first()[0]
 
 
 def _as_of(spark, data_dir, as_of):
     return as_of if as_of is not None else latest_quote_time(spark, data_dir)
 
 
-def _hourly(spark, data_dir, interval="5m"):
-    return bar_ops.hourly_bars(_t(spark, data_dir).candles, interval)
+def _hourly(spark, data_dir, interval="5m", symbols=None):
+    candles = _t(spark, data_dir).candles
+    return bar_ops.hourly_bars(candles if symbols is None else candles.where(F.col("symbol").isin(symbols)), interval)
 
 
-def _features(spark, data_dir, interval="5m"):
-    return ind.feature_table(_hourly(spark, data_dir, interval))
+def _features(spark, data_dir, interval="5m", symbols=None):
+    return ind.feature_table(_hourly(spark, data_dir, interval, symbols))
 
 
 def _positions(spark, data_dir):
@@ -211,7 +212,11 @@ def pct_change_24h(spark, data_dir, n=288):
 # ---------------------------------------------------------------- signals and events
 
 
-def signal_macd(spark, data_dir):
+def signal_macd(spark, data_dir, recursive=False):
+    """MACD crossover flags, from the adjusted exponential means or the recursive ones."""
+    if recursive:
+        flagged = sig.add_macd_flags(ind.add_macd_recursive(_hourly(spark, data_dir)))
+        return flagged.select("symbol", "ts", "close", F.col("buy_macd").alias("buy"), F.col("sell_macd").alias("sell"))
     return sig.family_flags(_features(spark, data_dir), "macd").select("symbol", "ts", "close", "buy", "sell")
 
 
@@ -450,9 +455,7 @@ def forward_labels(spark, data_dir, horizon=3, threshold=0.02, train=False):
 
 
 def complete_feature_rows(spark, data_dir, horizon=3, threshold=0.02):
-    bars = _hourly(spark, data_dir)
-    labels = datasets.forward_labels(bars, horizon, threshold, train=True)
-    return datasets.complete_feature_rows(ind.feature_table(bars), labels)
+    return datasets.complete_feature_rows(_features(spark, data_dir), horizon, threshold)
 
 
 def sliding_windows(spark, data_dir, window=24):
@@ -469,8 +472,7 @@ def chronological_split(spark, data_dir, window=24, test_share=0.2):
 
 
 def training_samples(spark, data_dir, window=24, threshold=0.02, horizon=3, test_share=0.2):
-    bars = _hourly(spark, data_dir)
-    return datasets.training_samples(ind.feature_table(bars), bars, window, threshold, horizon, test_share)
+    return datasets.training_samples(_features(spark, data_dir), window, threshold, horizon, test_share)
 
 
 def standard_scale(spark, data_dir, out_dir=None):
@@ -505,8 +507,7 @@ def class_distribution(spark, data_dir):
 
 
 def build_training_set(spark, data_dir, window=24, threshold=0.02, horizon=3, test_share=0.2, out_dir=None):
-    bars = _hourly(spark, data_dir)
-    samples = datasets.training_samples(ind.feature_table(bars), bars, window, threshold, horizon, test_share)
+    samples = datasets.training_samples(_features(spark, data_dir), window, threshold, horizon, test_share)
     stats = datasets.fit_scaler(samples)
     scaled = datasets.standard_scale(samples, stats)
     out = out_dir or job_dir(spark, "build_training_set", data_dir)
@@ -579,9 +580,8 @@ def macro_metrics(spark, data_dir):
 
 def compare_rule_signals(spark, data_dir):
     """Macro scores of the five rule families as stand-in classifiers, in one pass."""
-    bars = _hourly(spark, data_dir)
-    feats = ind.feature_table(bars)
-    test = datasets.training_samples(feats, bars).where(F.col("split") == "test").select("symbol", "ts", "label")
+    feats = _features(spark, data_dir)
+    test = datasets.training_samples(feats).where(F.col("split") == "test").select("symbol", "ts", "label")
     flagged = sig.add_all_flags(feats)
     preds = flagged.select("symbol", "ts", *[sig.stand_in_class(F.col(f"buy_{f}"), F.col(f"sell_{f}")).alias(f)
                                              for f in sig.FAMILIES])
@@ -619,23 +619,23 @@ def recent_typed_events(spark, data_dir, event_type="heat", as_of=None, recent=F
 # ---------------------------------------------------------------- builds and exports
 
 
-def build_feature_tables(spark, data_dir, interval="5m", out_dir=None):
-    feats = _features(spark, data_dir, interval)
+def build_feature_tables(spark, data_dir, interval="5m", out_dir=None, symbols=None):
+    """The feature table and its measurement lines, of all symbols or anew for the chosen ones."""
+    feats = _features(spark, data_dir, interval, symbols)
     out = out_dir or job_dir(spark, "build_feature_tables", data_dir)
-    builds.write_by_symbol(feats, f"{out}/features")
-    builds.write_lines(builds.measurement_lines(feats, ind.FEATURES, "coinsH"), f"{out}/measurements")
-    back = spark.read.parquet(f"{out}/features")
-    return back.select(F.col("symbol").cast("string"), "ts", *ind.FEATURES)
+    builds.write_by_symbol(feats, f"{out}/features", symbols)
+    builds.write_lines(builds.measurement_lines(feats, ind.FEATURES, "coinsH"), f"{out}/measurements", symbols)
+    return spark.read.schema(feats.schema).parquet(f"{out}/features").select(*feats.columns)
 
 
-def build_signal_tables(spark, data_dir, interval="5m", out_dir=None):
-    table = sig.signal_table(_features(spark, data_dir, interval))
+def build_signal_tables(spark, data_dir, interval="5m", out_dir=None, symbols=None):
+    """The signal table and its measurement lines, of all symbols or anew for the chosen ones."""
+    table = sig.signal_table(_features(spark, data_dir, interval, symbols))
     out = out_dir or job_dir(spark, "build_signal_tables", data_dir)
-    builds.write_by_symbol(table, f"{out}/signals")
+    builds.write_by_symbol(table, f"{out}/signals", symbols)
     fields = [c for c in table.columns if c not in ("symbol", "ts")]
-    builds.write_lines(builds.measurement_lines(table, fields, "signalsv1"), f"{out}/measurements")
-    back = spark.read.parquet(f"{out}/signals").withColumn("symbol", F.col("symbol").cast("string"))
-    return back.select(*table.columns)
+    builds.write_lines(builds.measurement_lines(table, fields, "signalsv1"), f"{out}/measurements", symbols)
+    return spark.read.schema(table.schema).parquet(f"{out}/signals").select(*table.columns)
 
 
 def export_measurements(spark, data_dir, measurement="coinsH", out_dir=None):

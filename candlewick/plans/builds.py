@@ -1,8 +1,7 @@
 """Offline builds: feature and signal tables, measurement exports, training sets, models.
 
-Builds write below an output folder and can be rerun: tables partitioned by
-symbol use dynamic partition overwrite, so rebuilding some symbols replaces
-only theirs; training sets are partitioned by their parameters, so a rerun
+Builds write below an output folder and can be rerun: a full build replaces the
+table, a build of chosen symbols replaces only their partitions; training sets are partitioned by their parameters, so a rerun
 replaces only its own parameter partition.
 """
 
@@ -46,9 +45,9 @@ def measurement_lines(table: DataFrame, fields: list[str], measurement: str, tag
     return table.where(field_text != "").select(tag, "ts", line.alias("line"))
 
 
-def write_lines(lines: DataFrame, out_dir: str) -> None:
-    """Write measurement lines as text files, one folder per symbol, replacing the folder."""
-    lines.select("line").write.mode("overwrite").text(out_dir)
+def write_lines(lines: DataFrame, out_dir: str, symbols: list[str] | None = None) -> None:
+    """Write measurement lines as text files, one folder per symbol (see ``write_by_symbol``)."""
+    write_by_symbol(lines.select("symbol", "line"), out_dir, symbols, "text")
 
 
 def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -59,10 +58,19 @@ def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return lines.select(symbol.alias("symbol"), F.timestamp_micros(F.floor(nanos / 1000)).alias("ts"), "line")
 
 
-def write_by_symbol(table: DataFrame, out_dir: str) -> str:
-    """Write a table of all symbols, partitioned by symbol, in place of the one before."""
-    (table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("symbol").parquet(out_dir))
+def write_by_symbol(table: DataFrame, out_dir: str, symbols: list[str] | None = None, form: str = "parquet") -> str:
+    """Write a table partitioned by symbol, in place of the one before.
+
+    With ``symbols``, the ones ``table`` was built for, only their partitions are replaced;
+    a symbol without rows keeps none.
+    """
+    mode = "static" if symbols is None else "dynamic"
+    (table.write.format(form).mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy("symbol").save(out_dir))
+    if symbols is not None:
+        found = {r.symbol for r in table.select("symbol").distinct().collect()}
+        for symbol in sorted(set(symbols) - found):
+            table.drop("symbol").limit(0).write.format(form).mode("overwrite").save(f"{out_dir}/symbol={symbol}")
     return out_dir
 
 

@@ -28,31 +28,38 @@ from candlewick.operators.signals import FLAGS_CTE
 SAMPLE_COLUMNS = ["symbol", "ts", "label", "split", "features"]
 
 
+def _forward_return(horizon: int) -> Column:
+    ahead = F.lead("close", horizon).over(Window.partitionBy("symbol").orderBy("ts"))
+    return F.try_divide(ahead - F.col("close"), F.col("close"))
+
+
+def _label(ret: Column, threshold: float) -> Column:
+    return F.when(ret > threshold, F.lit(1)).when(ret < -threshold, F.lit(-1)).otherwise(F.lit(0)).cast("int")
+
+
 def forward_labels(bars: DataFrame, horizon: int = 3, threshold: float = 0.02, train: bool = False) -> DataFrame:
     """Label each bar 1 (buy), -1 (sell) or 0 by its return ``horizon`` rows ahead.
 
     With ``train`` the last ``horizon`` bars of each symbol (no future close) are
     dropped; otherwise they get label 0 and a null return.
     """
-    w = Window.partitionBy("symbol").orderBy("ts")
-    ahead = F.lead("close", horizon).over(w)
-    ret = F.try_divide(ahead - F.col("close"), F.col("close"))
-    df = bars.select("symbol", "ts", "close", ret.alias("ret"))
-    label = (F.when(F.col("ret") > threshold, F.lit(1))
-             .when(F.col("ret") < -threshold, F.lit(-1)).otherwise(F.lit(0)).cast("int"))
-    df = df.withColumn("label", label)
+    df = bars.select("symbol", "ts", "close", _forward_return(horizon).alias("ret"))
+    df = df.withColumn("label", _label(F.col("ret"), threshold))
     if train:
         df = df.where(F.col("ret").isNotNull())
     return df
 
 
-def complete_feature_rows(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Feature rows with all 19 features and the return present, with the label."""
-    joined = features.join(labels.select("symbol", "ts", "ret", "label"), ["symbol", "ts"])
+def complete_feature_rows(features: DataFrame, horizon: int = 3, threshold: float = 0.02) -> DataFrame:
+    """Feature rows with all 19 features and the return present, with the label.
+
+    ``features`` has a row for every bar, so returns and labels come from its own closes.
+    """
+    labelled = features.withColumn("ret", _forward_return(horizon)).withColumn("label", _label(F.col("ret"), threshold))
     cond = F.col("ret").isNotNull()
     for f in FEATURES:
         cond = cond & F.col(f).isNotNull()
-    return joined.where(cond).select("symbol", "ts", *FEATURES, "ret", "label")
+    return labelled.where(cond).select("symbol", "ts", *FEATURES, "ret", "label")
 
 
 def sliding_windows(rows: DataFrame, window: int = 24, include_current: bool = False) -> DataFrame:
@@ -65,8 +72,9 @@ def sliding_windows(rows: DataFrame, window: int = 24, include_current: bool = F
     w = Window.partitionBy("symbol").orderBy("ts")
     frame = w.rowsBetween(-(window - 1), 0) if include_current else w.rowsBetween(-window, -1)
     vec = F.array(*[F.col(f) for f in FEATURES])
-    df = rows.withColumn("window", F.collect_list(vec).over(frame))
-    df = df.where(F.size("window") == window)
+    # Counted by row number: a plan that needs no values then builds no windows.
+    df = rows.withColumn("window", F.collect_list(vec).over(frame)).withColumn("__n", F.row_number().over(w))
+    df = df.where(F.col("__n") >= (window if include_current else window + 1))
     cols = ["symbol", "ts"] + (["label"] if "label" in rows.columns else []) + ["window"]
     return df.select(*cols)
 
@@ -86,11 +94,10 @@ def chronological_split(samples: DataFrame, test_share: float = 0.2) -> DataFram
     return samples.withColumn("split", split).select(*SAMPLE_COLUMNS)
 
 
-def training_samples(features: DataFrame, bars: DataFrame, window: int = 24, threshold: float = 0.02,
+def training_samples(features: DataFrame, window: int = 24, threshold: float = 0.02,
                      horizon: int = 3, test_share: float = 0.2) -> DataFrame:
     """All unscaled labelled samples of all symbols with their split."""
-    labels = forward_labels(bars, horizon, threshold, train=True)
-    rows = complete_feature_rows(features, labels)
+    rows = complete_feature_rows(features, horizon, threshold)
     return chronological_split(flatten_windows(sliding_windows(rows, window)), test_share)
 
 

@@ -31,7 +31,7 @@ def test_windows_exclude_the_labelled_row(spark):
 def test_222_bars_give_100_samples_split_80_20(spark):
     closes = [100 + 5 * math.sin(i / 3) + (i % 7) for i in range(222)]
     bars = bars_frame(spark, closes)
-    samples = datasets.training_samples(feature_table(bars), bars)
+    samples = datasets.training_samples(feature_table(bars))
     counts = {r.split: r["count"] for r in samples.groupBy("split").count().collect()}
     assert counts == {"train": 80, "test": 20}
 
