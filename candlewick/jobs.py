@@ -24,6 +24,7 @@ from candlewick.operators import trades as trade_ops
 from candlewick.operators.asof import asof_join
 from candlewick.plans import builds, datasets, decisions, ledger, live, models, positions, series
 from candlewick.session import fingerprint, job_dir, read_written, shared_dir
+from candlewick.sources import archives
 from candlewick.sources import candles as candle_src
 from candlewick.sources import exchange
 from candlewick.sources.tables import Tables
@@ -108,6 +109,13 @@ def compact_candle_archives(spark, data_dir, out_dir=None):
     return candle_src.read_compacted(spark, path)
 
 
+def import_candle_files(spark, folder, out_dir=None):
+    """The clean candle table from kline files as the exchange publishes them, CSV or zipped."""
+    clean, quarantine = candle_src.compact_candles(archives.read_candle_files(spark, folder))
+    out = out_dir or job_dir(spark, "import_candle_files", folder)
+    return candle_src.read_compacted(spark, candle_src.write_compacted(clean, quarantine, out))
+
+
 def parse_kline_payloads(spark, data_dir, out_dir=None):
     """Typed bars of all responses; bodies that hold no bars are written to ``quarantine`` with their request."""
     bars, quarantine = exchange.parse_kline_payloads(_t(spark, data_dir).kline_payloads)

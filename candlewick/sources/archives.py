@@ -34,8 +34,8 @@ KLINE_FIELDS = T.StructType([
     T.StructField("taker_buy_quote_asset_volume", T.DoubleType()), T.StructField("ignore", T.DoubleType()),
 ])
 
-# SYMBOL-INTERVAL-YYYY-MM with an optional folder path and extension.
-FILE_NAME = r"([A-Za-z0-9]+)-([0-9]+[smhdwM])-([0-9]{4})-([0-9]{2})\.(csv|zip)$"
+# SYMBOL-INTERVAL-YYYY-MM with its extension, or a folder of that name that holds the file in parts.
+FILE_NAME = r"([A-Za-z0-9]+)-([0-9]+[smhdwM])-([0-9]{4})-([0-9]{2})\.(csv|zip)(/[^/]*)?$"
 
 
 def _from_name(path_col, group: int):
@@ -47,7 +47,8 @@ def read_candle_csv(spark: SparkSession, path: str) -> DataFrame:
 
     ``received_at`` is the file's modification time; ``source_file`` its path.
     """
-    raw = spark.read.schema(KLINE_FIELDS).option("header", "false").csv(path)
+    raw = (spark.read.schema(KLINE_FIELDS).option("header", "false").option("recursiveFileLookup", "true")
+           .option("pathGlobFilter", "*.csv").csv(path))
     meta = F.col("_metadata.file_path")
     rows = raw.select("*", meta.alias("__path"), F.col("_metadata.file_modification_time").alias("__mtime"))
     return rows.select(
@@ -79,7 +80,8 @@ def read_candle_archives(spark: SparkSession, path: str) -> DataFrame:
     ``path`` is a glob such as ``kline_data/*/5m/*.zip``; ``received_at`` is the
     archive's modification time and ``source_file`` its path.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.zip").load(path))
     schema = T.StructType(list(KLINE_FIELDS.fields) + [T.StructField("source_file", T.StringType()),
                                                        T.StructField("received_at", T.TimestampType())])
     rows = files.select("path", "content", "modificationTime").mapInPandas(_unzip, schema)
@@ -87,3 +89,8 @@ def read_candle_archives(spark: SparkSession, path: str) -> DataFrame:
         _from_name("source_file", 1).alias("symbol"), _from_name("source_file", 2).alias("interval"),
         *[F.col(c) for c in CANDLES.fieldNames() if c not in ("symbol", "interval")],
     )
+
+
+def read_candle_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All kline files below ``folder``, CSV and zipped, as landed candles."""
+    return read_candle_csv(spark, folder).unionByName(read_candle_archives(spark, folder))

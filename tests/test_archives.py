@@ -3,6 +3,7 @@
 import os
 import zipfile
 
+from candlewick import jobs
 from candlewick.sources.archives import read_candle_archives, read_candle_csv
 from candlewick.sources.candles import compact_candles
 
@@ -39,3 +40,17 @@ def test_zip_archives_round_trip_and_compact(spark, scratch):
     assert rows == sorted([("ABCUSDT", *r) for r in ROWS] + [("XYZUSDT", *ROWS[0])])
     clean, quarantine = compact_candles(got)
     assert clean.count() == 4 and quarantine.count() == 0
+
+
+def test_a_folder_of_csv_and_zip_files_becomes_the_candle_table(spark, scratch):
+    source = os.path.join(scratch, "kline_data")
+    os.makedirs(os.path.join(source, "ABCUSDT", "ABCUSDT-5m-2024-05.csv"))
+    for part, rows in enumerate((ROWS[:2], ROWS[1:])):  # a file in two parts that share a row
+        with open(os.path.join(source, "ABCUSDT", "ABCUSDT-5m-2024-05.csv", f"part-{part}.csv"), "w") as fh:
+            fh.write(_csv_text(rows))
+    os.makedirs(os.path.join(source, "XYZUSDT"))
+    with zipfile.ZipFile(os.path.join(source, "XYZUSDT", "XYZUSDT-1h-2024-05.zip"), "w") as z:
+        z.writestr("XYZUSDT-1h-2024-05.csv", _csv_text(ROWS[:1]))
+    got = jobs.import_candle_files(spark, source, out_dir=os.path.join(scratch, "out")).collect()
+    assert sorted((r.symbol, r.interval, r.open_time, r.close) for r in got) == sorted(
+        [("ABCUSDT", "5m", r[0], r[4]) for r in ROWS] + [("XYZUSDT", "1h", ROWS[0][0], ROWS[0][4])])
