@@ -71,6 +71,11 @@ def _quotes(spark, data_dir):
     return exchange.parse_quotes(_t(spark, data_dir).quotes)
 
 
+def _polls(spark, data_dir):
+    """Priced quotes for live prices, which need no de-duplicated history."""
+    return exchange.priced_quotes(_t(spark, data_dir).quotes)
+
+
 def _config(spark, data_dir):
     return exchange.typed_config(_t(spark, data_dir).trade_config)
 
@@ -95,6 +100,11 @@ def _classes(spark, data_dir, as_of=None):
     return latest.checkpoint(eager=True)
 
 
+def _run_dir(spark, name, data_dir, out_dir):
+    """The caller's folder, where a stream continues an earlier run, or a new one."""
+    return out_dir or f"{job_dir(spark, name, data_dir)}/{uuid.uuid4().hex}"
+
+
 # ---------------------------------------------------------------- sources
 
 
@@ -295,12 +305,12 @@ def realized_pnl(spark, data_dir):
 
 def unrealized_pnl(spark, data_dir, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
-    return positions.unrealized_pnl(_positions(spark, data_dir), _quotes(spark, data_dir), as_of)
+    return positions.unrealized_pnl(_positions(spark, data_dir), _polls(spark, data_dir), as_of)
 
 
 def position_report(spark, data_dir, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
-    return positions.position_report(_positions(spark, data_dir), _quotes(spark, data_dir), as_of)
+    return positions.position_report(_positions(spark, data_dir), _polls(spark, data_dir), as_of)
 
 
 def history_summary(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None):
@@ -311,7 +321,7 @@ def history_summary(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None):
 
 def live_summary(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
-    report = positions.unrealized_pnl(_positions(spark, data_dir), _quotes(spark, data_dir), as_of)
+    report = positions.unrealized_pnl(_positions(spark, data_dir), _polls(spark, data_dir), as_of)
     return positions.live_summary(report, _balances(spark, data_dir, account_id, as_of))
 
 
@@ -369,7 +379,7 @@ def size_exits(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None):
 
 def size_entries(spark, data_dir, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
-    return decisions.size_entries(_lots(spark, data_dir), _quotes(spark, data_dir), _config(spark, data_dir), as_of)
+    return decisions.size_entries(_lots(spark, data_dir), _polls(spark, data_dir), _config(spark, data_dir), as_of)
 
 
 def order_lookups(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None):
@@ -381,12 +391,12 @@ def order_lookups(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None):
 def stop_loss_exits(spark, data_dir, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
     return decisions.stop_loss_exits(_positions(spark, data_dir), _t(spark, data_dir).candles,
-                                     _quotes(spark, data_dir), _config(spark, data_dir), as_of)
+                                     _polls(spark, data_dir), _config(spark, data_dir), as_of)
 
 
 def expiry_exits(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
-    return decisions.expiry_exits(_positions(spark, data_dir), _quotes(spark, data_dir), _config(spark, data_dir),
+    return decisions.expiry_exits(_positions(spark, data_dir), _polls(spark, data_dir), _config(spark, data_dir),
                                   _balances(spark, data_dir, account_id, as_of), _lots(spark, data_dir), as_of)
 
 
@@ -401,7 +411,7 @@ def risk_exit_cycle(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None, out
 
 def signal_exits(spark, data_dir, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
-    return decisions.signal_exits(_positions(spark, data_dir), _classes(spark, data_dir, as_of), _quotes(spark, data_dir),
+    return decisions.signal_exits(_positions(spark, data_dir), _classes(spark, data_dir, as_of), _polls(spark, data_dir),
                                   _config(spark, data_dir), as_of)
 
 
@@ -409,7 +419,7 @@ def entry_selection(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
     return decisions.entry_selection(
         _positions(spark, data_dir), _t(spark, data_dir).coins, _classes(spark, data_dir, as_of),
-        _lots(spark, data_dir), _quotes(spark, data_dir), _config(spark, data_dir),
+        _lots(spark, data_dir), _polls(spark, data_dir), _config(spark, data_dir),
         _balances(spark, data_dir, account_id, as_of), as_of)
 
 
@@ -417,7 +427,7 @@ def decision_batch(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None, out_
     as_of = _as_of(spark, data_dir, as_of)
     intents = decisions.decision_batch(
         _positions(spark, data_dir), _t(spark, data_dir).coins, _classes(spark, data_dir, as_of),
-        _lots(spark, data_dir), _quotes(spark, data_dir), _config(spark, data_dir),
+        _lots(spark, data_dir), _polls(spark, data_dir), _config(spark, data_dir),
         _balances(spark, data_dir, account_id, as_of), as_of)
     out = out_dir or job_dir(spark, "decision_batch", data_dir)
     decisions.write_intents(intents, out, as_of)
@@ -484,9 +494,9 @@ def training_samples(spark, data_dir, window=24, threshold=0.02, horizon=3, test
 
 
 def standard_scale(spark, data_dir, out_dir=None):
-    samples = training_samples(spark, data_dir)
+    out = _run_dir(spark, "standard_scale", data_dir, out_dir)
+    samples = builds.write_once(training_samples(spark, data_dir), f"{out}/unscaled")
     stats = datasets.fit_scaler(samples)
-    out = out_dir or job_dir(spark, "standard_scale", data_dir)
     stats.write.mode("overwrite").parquet(f"{out}/scaler")
     return datasets.standard_scale(samples, spark.read.parquet(f"{out}/scaler"))
 
@@ -515,10 +525,11 @@ def class_distribution(spark, data_dir):
 
 
 def build_training_set(spark, data_dir, window=24, threshold=0.02, horizon=3, test_share=0.2, out_dir=None):
-    samples = datasets.training_samples(_features(spark, data_dir), window, threshold, horizon, test_share)
+    out = out_dir or job_dir(spark, "build_training_set", data_dir)
+    samples = builds.write_once(training_samples(spark, data_dir, window, threshold, horizon, test_share),
+                                f"{out}/unscaled")
     stats = datasets.fit_scaler(samples)
     scaled = datasets.standard_scale(samples, stats)
-    out = out_dir or job_dir(spark, "build_training_set", data_dir)
     builds.write_training_set(scaled, stats, out, window, threshold, horizon)
     return builds.read_training_set(spark, out, window, threshold, horizon)
 
@@ -656,42 +667,37 @@ def export_measurements(spark, data_dir, measurement="coinsH", out_dir=None):
 # ---------------------------------------------------------------- streams
 
 
-def _stream_root(spark, name, data_dir, out_dir):
-    """The caller's folder, where an earlier run is continued, or a new one."""
-    return out_dir or f"{job_dir(spark, name, data_dir)}/{uuid.uuid4().hex}"
-
-
 def stream_closed_bars(spark, data_dir, lateness_minutes=10, out_dir=None):
-    root = _stream_root(spark, "stream_closed_bars", data_dir, out_dir)
+    root = _run_dir(spark, "stream_closed_bars", data_dir, out_dir)
     return streaming_bars.stream_closed_bars(spark, f"{data_dir}/candles.parquet", root, lateness_minutes)
 
 
 def stream_quote_bars(spark, data_dir, lateness_minutes=5, out_dir=None):
-    root = _stream_root(spark, "stream_quote_bars", data_dir, out_dir)
+    root = _run_dir(spark, "stream_quote_bars", data_dir, out_dir)
     return streaming_bars.stream_quote_bars(spark, f"{data_dir}/quotes.parquet", root, lateness_minutes)
 
 
 def stream_features(spark, data_dir, out_dir=None):
     """Closed bars are streamed first; their emitted files feed the feature stream."""
-    root = _stream_root(spark, "stream_features", data_dir, out_dir)
+    root = _run_dir(spark, "stream_features", data_dir, out_dir)
     stream_closed_bars(spark, data_dir, out_dir=f"{root}/bars")
     return stateful.stream_features(spark, f"{root}/bars/out", f"{root}/features")
 
 
 def stream_ledger_upserts(spark, data_dir, out_dir=None):
-    root = _stream_root(spark, "stream_ledger_upserts", data_dir, out_dir)
+    root = _run_dir(spark, "stream_ledger_upserts", data_dir, out_dir)
     snapshot = _t(spark, data_dir).transactions
     return stateful.stream_ledger_upserts(spark, snapshot, f"{data_dir}/ledger_writes.parquet", root)
 
 
 def stream_exit_digest(spark, data_dir, out_dir=None):
-    root = _stream_root(spark, "stream_exit_digest", data_dir, out_dir)
+    root = _run_dir(spark, "stream_exit_digest", data_dir, out_dir)
     snapshot = _t(spark, data_dir).transactions
     return stateful.stream_exit_digest(spark, snapshot, f"{data_dir}/ledger_writes.parquet", root)
 
 
 def stream_sensor_alerts(spark, data_dir, out_dir=None):
-    root = _stream_root(spark, "stream_sensor_alerts", data_dir, out_dir)
+    root = _run_dir(spark, "stream_sensor_alerts", data_dir, out_dir)
     return stateful.stream_sensor_alerts(spark, f"{data_dir}/series_points.parquet", root)
 
 
@@ -739,7 +745,7 @@ def hourly_trade_cycle(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None,
         classes = live.score_bars(bars, model, stats["means"], stats["stds"])
     latest = decisions.latest_classes(classes, as_of).checkpoint(eager=True)
     intents = decisions.decision_batch(
-        _positions(spark, data_dir), t.coins, latest, _lots(spark, data_dir), _quotes(spark, data_dir),
+        _positions(spark, data_dir), t.coins, latest, _lots(spark, data_dir), _polls(spark, data_dir),
         _config(spark, data_dir), _balances(spark, data_dir, account_id, as_of), as_of)
     decisions.write_intents(intents, f"{out}/intents", as_of)
     return decisions.read_intents(spark, f"{out}/intents", as_of, intents.schema)
@@ -747,7 +753,7 @@ def hourly_trade_cycle(spark, data_dir, account_id=DEFAULT_ACCOUNT, as_of=None,
 
 def stream_decisions(spark, data_dir, account_id=DEFAULT_ACCOUNT, kind="forest", out_dir=None):
     """Closed bars and their features are streamed first; every closed hour then gets its decisions."""
-    root = _stream_root(spark, "stream_decisions", data_dir, out_dir)
+    root = _run_dir(spark, "stream_decisions", data_dir, out_dir)
     offline = f"{out_dir}/offline" if out_dir else job_dir(spark, "stream_decisions_model", data_dir)
     model, stats = _offline_model(spark, data_dir, offline, kind)
     stream_features(spark, data_dir, out_dir=f"{root}/upstream")
@@ -774,7 +780,7 @@ def quarantine_report(spark, data_dir):
 
 def stream_risk_exits(spark, data_dir, account_id=DEFAULT_ACCOUNT, out_dir=None):
     """Stop-loss and expiry exits at five-minute ticks as one-minute candles land."""
-    root = _stream_root(spark, "stream_risk_exits", data_dir, out_dir)
+    root = _run_dir(spark, "stream_risk_exits", data_dir, out_dir)
     t = _t(spark, data_dir)
     context = {
         "positions": _positions(spark, data_dir), "quotes": _quotes(spark, data_dir),

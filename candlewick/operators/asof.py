@@ -25,10 +25,18 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import MICROS_PER_HOUR, floor_to_micros
 
 
-def live_prices(clean_quotes: DataFrame, as_of) -> DataFrame:
-    """Latest clean price per symbol with ``ts <= as_of``: (symbol, price, quote_ts)."""
-    recent = clean_quotes.where(F.col("ts") <= F.lit(as_of).cast("timestamp"))
-    latest = recent.groupBy("symbol").agg(F.max_by(F.struct("ts", "price"), F.col("ts")).alias("q"))
+def live_prices(quotes: DataFrame, as_of) -> DataFrame:
+    """Latest price per symbol with ``ts <= as_of``: (symbol, price, quote_ts).
+
+    Takes priced quotes, repeated polls included.  Of several polls at the latest time the
+    earliest to land counts (``received_at``, if there is one), then the smaller price, as in
+    the clean quotes.
+    """
+    recent = quotes.where(F.col("ts") <= F.lit(as_of).cast("timestamp"))
+    landed = F.col("received_at") if "received_at" in quotes.columns else F.lit(None).cast("timestamp")
+    order = F.struct("ts", landed.isNull().alias("no_time"), (-F.unix_micros(landed)).alias("landed"),
+                     (-F.col("price")).alias("cheaper"))
+    latest = recent.groupBy("symbol").agg(F.max_by(F.struct("ts", "price"), order).alias("q"))
     return latest.select("symbol", F.col("q.price").alias("price"), F.col("q.ts").alias("quote_ts"))
 
 

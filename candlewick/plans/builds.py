@@ -74,6 +74,12 @@ def write_by_symbol(table: DataFrame, out_dir: str, symbols: list[str] | None =
     return out_dir
 
 
+def write_once(table: DataFrame, path: str) -> DataFrame:
+    """Write ``table`` and return it read back, for plans that use it several times."""
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def write_training_set(samples: DataFrame, stats: DataFrame, out_dir: str, window: int, threshold: float,
                        horizon: int) -> str:
     """Write samples partitioned by (window_size, threshold, horizon, split) and the statistics.

@@ -7,7 +7,7 @@ once on the driver and uses its values as literals.
 Inputs:
 
 * ``positions``: ``positions_with_coin`` rows;
-* ``quotes``: clean quotes (``parse_quotes``);
+* ``quotes``: priced quotes (``priced_quotes``; ``hourly_decisions`` takes ``parse_quotes``);
 * ``config``: ``typed_config`` (one row);
 * ``lots``: ``parse_lot_rules``;
 * ``balances``: one account's latest balance set (``latest_balances``);

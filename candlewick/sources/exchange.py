@@ -16,6 +16,12 @@ from candlewick.functions.columns import millis_to_ts, parse_decimal
 # ---------------------------------------------------------------- quotes
 
 
+def priced_quotes(quotes: DataFrame) -> DataFrame:
+    """Ticker polls with a numeric price; null, empty, NaN and malformed prices are dropped."""
+    priced = quotes.select("symbol", "ts", parse_decimal("price").alias("price"), "received_at")
+    return priced.where(F.col("price").isNotNull())
+
+
 def parse_quotes(quotes: DataFrame) -> DataFrame:
     """Clean ticker polls: numeric price, one row per (symbol, ts).
 
@@ -23,10 +29,8 @@ def parse_quotes(quotes: DataFrame) -> DataFrame:
     of one (symbol, ts) keep the earliest ``received_at``, ties to the smaller
     price.  Grouping on (symbol, ts) spreads even a hot symbol over all tasks.
     """
-    priced = quotes.select("symbol", "ts", parse_decimal("price").alias("price"), "received_at")
-    priced = priced.where(F.col("price").isNotNull())
     winner = F.min_by(F.struct("price", "received_at"), F.struct("received_at", "price"))
-    return priced.groupBy("symbol", "ts").agg(winner.alias("w")).select("symbol", "ts", "w.*")
+    return priced_quotes(quotes).groupBy("symbol", "ts").agg(winner.alias("w")).select("symbol", "ts", "w.*")
 
 
 # ---------------------------------------------------------------- kline bodies

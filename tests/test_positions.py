@@ -121,3 +121,17 @@ def test_upsert_coins_is_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == [(5, "AUSDT", 1), (6, "BUSDT", 1), (7, "CUSDT", 1)]
     assert ledger.upsert_coins(once, lots).count() == 3
     assert once.where(F.col("status") != 1).count() == 0
+
+
+def test_live_price_of_repeated_polls_is_the_first_to_land(spark):
+    import datetime as dt
+    from candlewick.operators.asof import live_prices
+    from candlewick.sources.exchange import parse_quotes, priced_quotes
+    t = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
+    later = t + dt.timedelta(seconds=9)
+    polls = spark.createDataFrame(
+        [("A", t, "3.0", later), ("A", t, "5.0", t), ("A", t, "4.0", t), ("A", t - dt.timedelta(hours=1), "9.0", later),
+         ("A", later, "nan", t), ("B", t, "7.0", None), ("B", t, "8.0", None)],
+        "symbol string, ts timestamp, price string, received_at timestamp")
+    got = {r.symbol: r.price for r in live_prices(priced_quotes(polls), later).collect()}
+    assert got == {r.symbol: r.price for r in live_prices(parse_quotes(polls), later).collect()} == {"A": 4.0, "B": 7.0}
