@@ -56,6 +56,21 @@ def test_rare_words_get_exact_counts_from_the_join(spark, odd_documents, small_d
     assert all(a[k].n_known == b[k].n_known and math.isclose(a[k].base_score, b[k].base_score) for k in a)
 
 
+def test_pairs_of_rare_words_count_in_every_block(spark, small_dir, monkeypatch):
+    docs = jobs.table(spark, small_dir, "documents")
+    by_key = lambda model: {r.doc_id: r for r in language_model.score(docs, model).collect()}
+    whole = by_key(language_model.train(docs))
+    monkeypatch.setattr(language_model, "PART_TOKENS", 20_000)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 100_000)
+    model = language_model.train(docs, share=200)
+    assert len(list(model.pairs.blocks())) > 1
+    few = by_key(model)
+    n = sum(r.n_tokens for r in whole.values())
+    assert sum(r.n_tokens for r in few.values()) == n
+    gained = sum(r.score - r.base_score for r in whole.values()) / n
+    assert gained > 0.1 and sum(abs(r.score - few[k].score) for k, r in whole.items()) / n < gained / 10
+
+
 def test_no_rows(spark, odd_documents):
     model = language_model.train(odd_documents.limit(0))
     assert language_model.score(odd_documents.limit(0), model).count() == 0
