@@ -39,18 +39,23 @@ _FOLDED[0x80:] = np.arange(0x80, 0x100)
 def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all subwords, one row per size, and where each text's begin.
 
-    A subword that starts near the end of a text may reach into the next one; texts
-    are thousands of bytes long, and a border between them is as likely as any.
+    Every byte of a text starts one subword of each size; those that reach beyond the
+    text's end continue with word borders, whatever text comes next.
     """
     offsets, data = text_bytes(texts)
-    codes = np.append(_FOLDED[data[offsets[0] : offsets[-1]]], np.zeros(max(SIZES), np.uint32))
-    n = len(codes) - max(SIZES)
-    rolling, out = codes[:n].copy(), []
+    offsets, data = offsets - offsets[0], data[offsets[0] : offsets[-1]]
+    gap = max(SIZES) - 1
+    apart = np.zeros(len(data) + gap * len(texts), np.uint32)
+    own = np.ones(len(apart), bool)
+    own[(offsets[1:, None] + gap * np.arange(len(texts))[:, None] + np.arange(gap)).ravel()] = False
+    apart[own] = _FOLDED[data]
+    n = len(apart) - gap
+    rolling, out = apart[:n].copy(), []
     for size in range(2, max(SIZES) + 1):
-        rolling = rolling * np.uint32(257) + codes[size - 1 : size - 1 + n]
+        rolling = rolling * np.uint32(257) + apart[size - 1 : size - 1 + n]
         if size in SIZES:
-            out.append(((rolling * np.uint32(2654435761)) >> np.uint32(32 - BUCKETS.bit_length() + 1)).astype(np.int32))
-    return np.array(out), offsets - offsets[0]
+            out.append(((rolling * np.uint32(2654435761)) >> np.uint32(32 - BUCKETS.bit_length() + 1)).astype(np.int32)[own[:n]])
+    return np.array(out), offsets
 
 
 @dataclasses.dataclass

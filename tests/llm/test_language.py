@@ -43,3 +43,10 @@ def test_subwords_do_not_depend_on_the_batch():
     alone, _ = language.subwords(texts[3:])
     together, offsets = language.subwords(texts)
     assert (together[:, offsets[3] :] == alone).all()
+
+
+def test_subwords_end_with_their_text():
+    texts = pa.array(["abcde", "xyz", None, "q", "abcde"])
+    together, offsets = language.subwords(texts)
+    for i in range(len(texts)):
+        assert (together[:, offsets[i] : offsets[i + 1]] == language.subwords(texts[i : i + 1])[0]).all()
