@@ -119,6 +119,17 @@ def compact_candle_archives(spark, data_dir, out_dir=None):
     return candle_src.read_compacted(spark, path)
 
 
+def import_candle_archives(spark, data_dir, out_dir=None):
+    """The clean candle table from downloaded archives; what can't be used is written to the quarantine folders."""
+    out = out_dir or job_dir(spark, "import_candle_archives", data_dir)
+    shared_dir(spark)
+    candles, lines, broken = archives.unpack_archives(_t(spark, data_dir).candle_archives)
+    lines.write.mode("overwrite").parquet(f"{out}/quarantine_lines")
+    broken.write.mode("overwrite").parquet(f"{out}/quarantine_archives")
+    clean, quarantine = candle_src.compact_candles(candles)
+    return candle_src.read_compacted(spark, candle_src.write_compacted(clean, quarantine, out))
+
+
 def import_candle_files(spark, folder, out_dir=None):
     """The clean candle table from kline files as the exchange publishes them, CSV or zipped."""
     clean, quarantine = candle_src.compact_candles(archives.read_candle_files(spark, folder))

@@ -15,7 +15,9 @@ schema, so ``compact_candles`` can validate and de-duplicate the result.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -94,3 +96,56 @@ def read_candle_archives(spark: SparkSession, path: str) -> DataFrame:
 def read_candle_files(spark: SparkSession, folder: str) -> DataFrame:
     """All kline files below ``folder``, CSV and zipped, as landed candles."""
     return read_candle_csv(spark, folder).unionByName(read_candle_archives(spark, folder))
+
+
+# ---------------------------------------------------------------- archives landed as a table
+
+
+def _csv_text(content: bytes) -> str | None:
+    """Text of the CSV files in a zip archive, or None if it can't be read in full."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            members = [m for m in archive.namelist() if m.endswith(".csv")]
+            return "\n".join(archive.read(m).decode("utf-8", "replace") for m in members) if members else None
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError):
+        return None
+
+
+def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        readable = [_csv_text(c) is not None for c in batch["content"]]
+        yield batch[["archive_id", "path", "landed_at"]].assign(readable=readable)
+
+
+def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The lines of each archive that aren't blank."""
+    for batch in batches:
+        for path, landed_at, content in zip(batch["path"], batch["landed_at"], batch["content"]):
+            lines = [line for line in re.split("\r?\n", _csv_text(content)) if line.strip()]
+            yield pd.DataFrame({"line": lines}, dtype="object").assign(source_file=path, received_at=landed_at)
+
+
+def unpack_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Landed candles of downloaded archives, their invalid lines, and unreadable archives.
+
+    A later download replaces an earlier one of the same path, unless it can't be
+    read.  Contents stay where they are read: only ids and times are compared.
+    """
+    checked = archives.mapInPandas(_check, "archive_id long, path string, landed_at timestamp, readable boolean").checkpoint()
+    latest = checked.where("readable").groupBy("path").agg(F.max(F.struct("landed_at", "archive_id"))["archive_id"].alias("archive_id"))
+    chosen = archives.join(F.broadcast(latest.select("archive_id")), "archive_id", "left_semi")
+    lines = chosen.select("path", "landed_at", "content").mapInPandas(_lines, "line string, source_file string, received_at timestamp")
+    lines = lines.withColumn("fields", F.split("line", ",", -1))
+
+    def field(at: int, kind: T.DataType):
+        text = F.trim(F.get("fields", F.lit(at)))
+        return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast(kind)) if isinstance(kind, T.LongType) else text.try_cast(kind)
+
+    parsed = lines.select("*", *[field(i, f.dataType).alias(f.name) for i, f in enumerate(KLINE_FIELDS.fields)])
+    reason = (F.when(F.size("fields") != len(KLINE_FIELDS), "field_count")
+              .when(F.col("open_time").isNull() | F.col("close_time").isNull(), "invalid_time"))
+    parsed = parsed.withColumn("reason", reason)
+    part = F.split("source_file", "/")
+    candles = parsed.where("reason is null").select(F.get(part, F.lit(1)).alias("symbol"), F.get(part, F.lit(2)).alias("interval"), *CANDLES.fieldNames()[2:])
+    broken = checked.where("not readable").select("archive_id", "path", "landed_at", F.lit("unreadable_archive").alias("reason"))
+    return candles, parsed.where("reason is not null").select("source_file", "received_at", "line", "reason"), broken

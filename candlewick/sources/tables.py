@@ -47,6 +47,13 @@ KLINE_PAYLOADS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+CANDLE_ARCHIVES = T.StructType([
+    T.StructField("archive_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 COINS = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -141,6 +148,7 @@ SCHEMAS = {
     "account_snapshots": ACCOUNT_SNAPSHOTS,
     "series_points": SERIES_POINTS,
     "series_events": SERIES_EVENTS,
+    "candle_archives": CANDLE_ARCHIVES,
 }
 
 

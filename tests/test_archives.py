@@ -1,5 +1,7 @@
 """Candle CSV files and zip archives read back exactly (files written by the test)."""
 
+import datetime
+import io
 import os
 import zipfile
 
@@ -54,3 +56,26 @@ def test_a_folder_of_csv_and_zip_files_becomes_the_candle_table(spark, scratch):
     got = jobs.import_candle_files(spark, source, out_dir=os.path.join(scratch, "out")).collect()
     assert sorted((r.symbol, r.interval, r.open_time, r.close) for r in got) == sorted(
         [("ABCUSDT", "5m", r[0], r[4]) for r in ROWS] + [("XYZUSDT", "1h", ROWS[0][0], ROWS[0][4])])
+
+
+def test_landed_archives_become_the_candle_table(spark, scratch):
+    """Archives made up for the test: a corrected month, a broken later download, cut and blank lines."""
+    def packed(text):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("month.csv", text)
+        return out.getvalue()
+
+    path = "kline_data/ABCUSDT/5m/ABCUSDT-5m-2024-05.zip"
+    corrected = [(*r[:4], 10.25, *r[5:]) for r in ROWS[:2]]
+    odd = _csv_text(corrected) + "\n1714522200000,10.2,10.4\n" + _csv_text([("x", *ROWS[2][1:]), (*ROWS[2][:4], "", *ROWS[2][5:])])
+    day = lambda n: datetime.datetime(2024, 6, n, tzinfo=datetime.timezone.utc)
+    rows = [(1, path, day(1), packed(_csv_text(ROWS))), (2, path, day(2), packed(odd)), (3, path, day(3), packed(odd)[:60])]
+    spark.createDataFrame(rows, "archive_id long, path string, landed_at timestamp, content binary").write.parquet(f"{scratch}/candle_archives.parquet")
+    for _ in range(2):
+        got = jobs.import_candle_archives(spark, scratch, f"{scratch}/out").orderBy("open_time").collect()
+        assert [(r.symbol, r.interval, r.open_time, r.close, r.source_file) for r in got] == [("ABCUSDT", "5m", r[0], 10.25, path) for r in corrected]
+    reasons = lambda name: sorted(r.reason for r in spark.read.parquet(f"{scratch}/out/{name}").collect())
+    assert reasons("quarantine_lines") == ["field_count", "invalid_time"]
+    assert reasons("quarantine") == ["missing_price"]
+    assert [r.archive_id for r in spark.read.parquet(f"{scratch}/out/quarantine_archives").collect()] == [3]
