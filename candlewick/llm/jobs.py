@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import chat, decontamination, language, language_model, near_duplicates, neighbours, quality, secret_scan, tokenization, url_rules
-from candlewick.llm.samples import fold
+from candlewick.llm import alignment, chat, decontamination, language, language_model, near_duplicates, neighbours, quality, secret_scan, spelling, tokenization, url_rules
+from candlewick.llm.samples import fold, in_small_batches
+from candlewick.session import shared_dir
 
 MODEL_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 
 #: Hosts and paths that a crawl may or may not use.
 URL_RULES = [
@@ -112,3 +115,27 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles, directly or through others."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document fall together, with a digest of the groups.
+
+    The alignment is written once below the shared folder, since its id pairs are
+    counted over all documents before each document is judged by the counts.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, BYTE_LEVEL_FILE), encoding="utf-8") as f:
+        aligned = alignment.align(F.col("text"), f.read(), tokenization.read_model(os.path.join(folder, MODEL_FILE)))
+    rows = table(spark, data_dir, "documents").select("doc_id", aligned.alias("t")).select("doc_id", "t.n_a", "t.n_b", "t.n_groups", "t.groups", "t.pairs")
+    written = f"{shared_dir(spark)}/aligned-{uuid.uuid4().hex}"
+    with in_small_batches(spark):
+        rows.select("doc_id", "n_a", "n_b", "n_groups", F.when(F.col("n_groups") > 0, digest(F.col("groups"))).otherwise("").alias("groups_sha256"), "pairs").write.parquet(written)
+    rows = spark.read.parquet(written)
+    counted = alignment.link_strength(rows).withColumnRenamed("doc_id", "key")
+    return rows.drop("pairs").join(counted, F.col("doc_id").eqNullSafe(F.col("key"))).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str, one_in: int = 97, least_seen: int = 3) -> DataFrame:
+    """Spelling variants among all words of the documents, with some typing errors put in to be found."""
+    words = spelling.count_words(table(spark, data_dir, "documents"), one_in=one_in).where(F.col("n") >= least_seen)
+    return spelling.variant_groups(words)
