@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import alignment, chat, decontamination, language, language_model, near_duplicates, neighbours, quality, secret_scan, spelling, tokenization, url_rules
+from candlewick.llm import alignment, chat, decontamination, fingerprints, language, language_model, near_duplicates, neighbours, quality, secret_scan, spelling, tokenization, url_rules
 from candlewick.llm.samples import fold, in_small_batches
 from candlewick.session import shared_dir
 
@@ -135,7 +135,27 @@ def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return rows.drop("pairs").join(counted, F.col("doc_id").eqNullSafe(F.col("key"))).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
-def group_spelling_variants(spark: SparkSession, data_dir: str, one_in: int = 97, least_seen: int = 3) -> DataFrame:
-    """Spelling variants among all words of the documents, with some typing errors put in to be found."""
-    words = spelling.count_words(table(spark, data_dir, "documents"), one_in=one_in).where(F.col("n") >= least_seen)
-    return spelling.variant_groups(words)
+def group_spelling_variants(documents: DataFrame, least_seen: int = 3) -> DataFrame:
+    """Spelling variants among all words that occur at least ``least_seen`` times in the documents."""
+    return spelling.variant_groups(spelling.count_words(documents).where(F.col("n") >= least_seen))
+
+
+def fingerprint_versions(versions: DataFrame) -> DataFrame:
+    """Fingerprints of two versions of each document, and how alike they are.
+
+    Columns doc_id, text, edited and other_id; the last names another row, whose text is
+    compared as well (null if there is none).  Null texts are empty.  A doc_id must be
+    unique or null.
+    """
+    shared_dir(versions.sparkSession)
+    size, edited = F.length(F.coalesce("text", F.lit(""))), F.coalesce("edited", F.lit(""))
+    own = versions.select(
+        "doc_id", "other_id", size.cast("long").alias("n_chars"), digest(edited).alias("edited_sha256"),
+        fingerprints.fingerprint(F.col("text")).alias("own"), fingerprints.fingerprint(F.col("edited")).alias("changed"),
+    ).checkpoint()
+    others = own.select(F.col("doc_id").alias("other_id"), F.col("own").alias("other"))
+    return own.join(others, "other_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("own")).alias("fingerprint"), fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        F.when(F.col("other").isNotNull(), fingerprints.likeness(F.col("own"), F.col("other"))).alias("near_other"),
+    )

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import itertools
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -36,49 +35,28 @@ APART = 2  # places in which the letters of two words may differ
 TALLY_BYTES = 32 << 20  # text whose words are counted together before they leave a worker
 
 
-def damaged(word: str, noise: int) -> str:
-    """The word without the letter that ``noise`` points at."""
-    at = noise % len(word)
-    return word[:at] + word[at + 1 :]
-
-
-def _tally(key: Column, text: Column, least: int, one_in: int | None) -> Column:
+def _tally(text: Column, least: int) -> Column:
     run = re.compile(f"{RUN}{{{least},}}")
 
     @F.arrow_udf("array<struct<word:string,n:bigint>>")
-    def tallied(keys: pa.Array, texts: pa.Array) -> pa.Array:
-        names = keys.cast(pa.string()).to_pylist()
-        found, sizes, at = [], [], 0
+    def tallied(texts: pa.Array) -> pa.Array:
+        words, numbers, sizes = [], [], []
         for part in slices(texts, TALLY_BYTES):
             counts: Counter[str] = Counter()
-            for name, text in zip(names[at:], part.to_pylist()):
-                words = run.findall((text or "").encode().lower().decode())
-                counts.update(words)
-                if one_in:
-                    start = zlib.crc32(f"{'' if name is None else name}:".encode())
-                    for word in words:
-                        noise = zlib.crc32(word.encode(), start)
-                        if noise % one_in == 0:
-                            counts[word] -= 1
-                            counts[damaged(word, noise)] += 1
-            at += len(part)
-            kept = [(w, n) for w, n in counts.items() if n and len(w) >= least]
-            found += kept
-            sizes += [len(kept), *[0] * (len(part) - 1)]
-        rows = pa.StructArray.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["word", "n"])
+            for text in part.to_pylist():
+                counts.update(run.findall((text or "").encode().lower().decode()))
+            words += counts.keys()
+            numbers += counts.values()
+            sizes += [len(counts), *[0] * (len(part) - 1)]
+        rows = pa.StructArray.from_arrays([pa.array(words, pa.string()), pa.array(numbers, pa.int64())], ["word", "n"])
         return lists(rows, np.array(sizes, np.int64))
 
-    return tallied(key, text)
+    return tallied(text)
 
 
-def count_words(documents: DataFrame, key: str = "doc_id", text: str = "text", least: int = 5, one_in: int | None = None) -> DataFrame:
-    """(word, n): how often each run of at least ``least`` Latin letters occurs in all texts, A-Z in lower case.
-
-    With ``one_in``, typing errors are put in: an occurrence loses a letter if that
-    number divides the crc32 of ``<key>:<word>``.  The errors are the same on every run.
-    """
-    tallies = documents.select(F.explode(_tally(F.col(key), F.col(text), least, one_in)).alias("t"))
-    return tallies.groupBy("t.word").agg(F.sum("t.n").alias("n"))
+def count_words(documents: DataFrame, text: str = "text", least: int = 5) -> DataFrame:
+    """(word, n): how often each run of at least ``least`` Latin letters occurs in all texts, A-Z in lower case."""
+    return documents.select(F.explode(_tally(F.col(text), least)).alias("t")).groupBy("t.word").agg(F.sum("t.n").alias("n"))
 
 
 def letter_signatures(words: pa.Array) -> np.ndarray:

@@ -1,6 +1,5 @@
 import collections
 import re
-import zlib
 
 import pyarrow as pa
 import pytest
@@ -8,17 +7,10 @@ import pytest
 from candlewick.llm import jobs, spelling
 
 
-def counted(texts, one_in):
-    """Word counts by one plain loop over all runs of letters."""
-    counts = collections.Counter()
-    for key, text in texts.items():
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            word = "".join(c.lower() if "A" <= c <= "Z" else c for c in run)
-            noise = zlib.crc32(f"{key}:{word}".encode())
-            if noise % one_in == 0:
-                word = word[: noise % len(word)] + word[noise % len(word) + 1 :]
-            counts[word] += 1
-    return counts
+def counted(texts):
+    """Counts of all words of five letters or more that occur three times."""
+    counts = collections.Counter("".join(c.lower() if "A" <= c <= "Z" else c for c in run) for text in texts for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
+    return {w: n for w, n in counts.items() if n >= 3 and len(w) >= 5}
 
 
 def one_apart(a, b):
@@ -55,18 +47,14 @@ TEXTS = [None, "", "a bb ccc", "letters " * 9 + "lettres " * 4 + "leters " * 3 +
          "abcde " * 3 + "bcdef " * 3 + "abcdx " * 3, "z" * 30000, "×÷×÷× " * 3, "letters letters"]
 
 
-def test_made_up_texts(spark, folder):
+def test_made_up_texts(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, word string")
-    path = folder(documents=docs)
-    for one_in in (97, 3):
-        counts = {w: n for w, n in counted(dict(enumerate(TEXTS)), one_in).items() if n >= 3 and len(w) >= 5}
-        assert found(jobs.group_spelling_variants(spark, path, one_in)) == expected(counts)
+    assert found(jobs.group_spelling_variants(docs)) == expected(counted(TEXTS))
 
 
 def test_stored_documents(spark, small_dir):
-    texts = dict(jobs.table(spark, small_dir, "documents").select("doc_id", "text").collect())
-    counts = {w: n for w, n in counted(texts, 97).items() if n >= 3 and len(w) >= 5}
-    assert found(jobs.group_spelling_variants(spark, small_dir)) == expected(counts)
+    docs = jobs.table(spark, small_dir, "documents")
+    assert found(jobs.group_spelling_variants(docs)) == expected(counted([r.text for r in docs.collect()]))
 
 
 def test_short_words_and_long_chains(spark):
