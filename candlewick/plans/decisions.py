@@ -7,7 +7,7 @@ once on the driver and uses its values as literals.
 Inputs:
 
 * ``positions``: ``positions_with_coin`` rows;
-* ``quotes``: priced quotes (``priced_quotes``; ``hourly_decisions`` takes ``parse_quotes``);
+* ``quotes``: priced quotes (``priced_quotes``);
 * ``config``: ``typed_config`` (one row);
 * ``lots``: ``parse_lot_rules``;
 * ``balances``: one account's latest balance set (``latest_balances``);
@@ -16,12 +16,12 @@ Inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import MICROS_PER_HOUR, floor_to_micros, round_half_up
+from candlewick.functions.columns import round_half_up
 from candlewick.functions.ranking import global_rank
-from candlewick.operators.asof import asof_join, live_prices
+from candlewick.operators.asof import live_prices
 from candlewick.operators.bars import latest_bars
 from candlewick.operators.signals import FLAGS_CTE, add_macd_flags, stand_in_class
 from candlewick.plans.positions import POSITIONS_CTE, open_positions_at
@@ -109,10 +109,10 @@ def size_entries(lots: DataFrame, quotes: DataFrame, config: DataFrame, as_of) -
     budget = cfg(config, "budget")
     p, m = F.col("__price"), F.col("min_qty")
     return priced.select("symbol", p.alias("price"), "min_qty", budget.alias("budget"),
-                         _entry_quantity(budget, p, m).alias("quantity"))
+                         entry_quantity(budget, p, m).alias("quantity"))
 
 
-def _entry_quantity(budget: Column, price: Column, min_qty: Column) -> Column:
+def entry_quantity(budget: Column, price: Column, min_qty: Column) -> Column:
     """Whole minimum lots that the budget buys; null without a price or a lot."""
     return F.when((price != 0) & (min_qty != 0), round_half_up(F.floor(budget / price / min_qty) * min_qty, 6))
 
@@ -234,68 +234,6 @@ def decision_batch(positions: DataFrame, coins: DataFrame, classes: DataFrame, l
     return sell_rows.unionByName(buy_rows)
 
 
-def hourly_decisions(positions: DataFrame, coins: DataFrame, classes: DataFrame, lots: DataFrame,
-                     quotes: DataFrame, config: DataFrame, balances: DataFrame, account_id: int) -> DataFrame:
-    """The decision cycle of every hour in which bars closed, for all hours in one plan.
-
-    Each hour gets the intents of ``decision_batch`` at the end of its bars, from the
-    classes of those bars alone: a symbol without a bar in that hour has no new signal.
-    ``classes`` has one row per symbol and bar; ``balances`` holds all snapshots, parsed
-    with ``keep_empty``.  Returns the intents with their ``as_of``.
-    """
-    config = config if isinstance(config, ConfigValues) else ConfigValues(config)
-    signals = classes.where(F.col("class") != 0).select(
-        "symbol", "class", (F.col("ts") + F.make_dt_interval(hours=F.lit(1))).alias("as_of"))
-    signals = asof_join(signals.withColumn("key", F.struct("as_of", "symbol")), quotes, "key", "as_of").select(
-        "symbol", "class", "as_of", F.col("quote_price").alias("price"))
-    opened = positions.where((F.col("status") == 1) & F.col("buy_timestamp").isNotNull())
-
-    held = opened.select("id", F.col("name").alias("symbol"), "quantity", "buy_timestamp")
-    exits = signals.where((F.col("class") == -1) & (cfg(config, "allow_sell") == 1)).join(held, "symbol").where(
-        F.col("buy_timestamp") <= F.unix_seconds("as_of"))
-    sells = exits.select(F.lit("sell").alias("side"), "symbol", "id", "quantity", "price",
-                         F.lit("signal").alias("reason"), "as_of")
-
-    first_buy = held.groupBy("symbol").agg(F.min("buy_timestamp").alias("first_buy"))
-    active = coins.where(F.col("status") == 1).groupBy(F.col("name").alias("symbol")).agg(F.min("id").alias("coin_id"))
-    lot = lots.where(F.col("quote_asset") == F.lit("USDT")).select("symbol", "min_qty")
-    sized = (signals.where(F.col("class") == 1).join(first_buy, "symbol", "left")
-             .where(F.coalesce(F.col("first_buy") > F.unix_seconds("as_of"), F.lit(True)))
-             .join(active, "symbol").join(lot, "symbol")
-             .withColumn("quantity", _entry_quantity(cfg(config, "budget"), F.col("price"), F.col("min_qty")))
-             .where(F.col("quantity") > 0))
-    # One hour's candidates are symbols of the exchange, a few thousand at most.
-    ranked = sized.withColumn("take", F.row_number().over(Window.partitionBy("as_of").orderBy("coin_id", "symbol")))
-    exited = sells.groupBy("as_of").agg(F.count(F.lit(1)).alias("exited"))
-    account = _account_by_hour(opened, balances.where(F.col("account_id") == account_id), ranked.select("as_of"))
-    budget, cash = cfg(config, "budget"), F.col("cash")
-    open_count = F.col("opened") - F.coalesce("exited", F.lit(0))
-    slots = F.least(cfg(config, "max_trade").cast("long") - open_count, F.floor(cash / budget))
-    buys = ranked.join(account, "as_of").join(exited, "as_of", "left").where(
-        (cfg(config, "allow_buy") == 1) & (cash >= budget) & (F.col("take") <= slots))
-    return sells.unionByName(buys.select(
-        F.lit("buy").alias("side"), "symbol", F.lit(None).cast("long").alias("id"), "quantity", "price",
-        F.lit("signal").alias("reason"), "as_of"))
-
-
-def _account_by_hour(opened: DataFrame, balances: DataFrame, hours: DataFrame) -> DataFrame:
-    """Open positions and free USDT at each full hour ``as_of`` of ``hours``."""
-    def next_hour(ts: Column) -> Column:
-        return floor_to_micros(ts + F.make_dt_interval(mins=F.lit(59), secs=F.lit(59.999999)), MICROS_PER_HOUR)
-
-    bought = opened.groupBy(next_hour(F.timestamp_seconds("buy_timestamp")).alias("as_of")).agg(
-        F.count(F.lit(1)).alias("bought"))
-    cash = balances.groupBy("snapshot_id", "taken_at").agg(
-        F.max(F.when(F.col("asset") == "USDT", F.col("free"))).alias("free"))
-    cash = cash.groupBy(next_hour(F.col("taken_at")).alias("as_of")).agg(
-        F.max_by(F.struct("free"), F.struct("taken_at", "snapshot_id")).alias("latest"))
-    changes = bought.join(cash, "as_of", "full").join(hours.distinct(), "as_of", "full")
-    # One row per hour of the calendar, whatever the number of positions and snapshots.
-    so_far = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
-    return changes.select("as_of", F.coalesce(F.sum("bought").over(so_far), F.lit(0)).alias("opened"),
-                          F.last("latest", ignorenulls=True).over(so_far)["free"].alias("cash"))
-
-
 def write_intents(intents: DataFrame, out_dir: str, as_of) -> str:
     """Write a cycle's intents into the folder of its ``as_of``.
 
