@@ -790,13 +790,12 @@ def quarantine_report(spark, data_dir):
 
 
 def stream_risk_exits(spark, data_dir, account_id=DEFAULT_ACCOUNT, out_dir=None):
-    """Stop-loss and expiry exits at five-minute ticks as one-minute candles land."""
+    """Stop-loss and expiry exits at five-minute ticks as one-minute candles and quotes land."""
     root = _run_dir(spark, "stream_risk_exits", data_dir, out_dir)
     t = _t(spark, data_dir)
     context = {
-        "positions": _positions(spark, data_dir), "quotes": _quotes(spark, data_dir),
-        "config": decisions.ConfigValues(_config(spark, data_dir)),
+        "positions": _positions(spark, data_dir), "config": decisions.ConfigValues(_config(spark, data_dir)),
         "balances": exchange.parse_account_balances(t.account_snapshots, keep_empty=True), "lots": _lots(spark, data_dir),
         "account_id": account_id,
     }
-    return streaming_risk.stream_risk_exits(spark, f"{data_dir}/candles.parquet", root, context)
+    return streaming_risk.stream_risk_exits(spark, f"{data_dir}/candles.parquet", f"{data_dir}/quotes.parquet", root, context)
