@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import (
-    bar_start, first_value_by, last_value_by, millis_to_ts,
+    BAR_SIZES_MICROS, bar_start, first_value_by, last_value_by, millis_to_ts,
 )
+from candlewick.session import shared_dir
 from candlewick.sources.candles import DEDUP_CANDLES_CTE, dedup_candles
 from candlewick.sources.exchange import CLEAN_QUOTES_CTE
 
@@ -83,22 +84,38 @@ def latest_bars(candles: DataFrame, interval: str = "1h", n: int | None = None,
 
     Rows are ranked newest first; ranks ``offset+1 .. offset+n`` are kept and
     renumbered from 1 as ``rank_from_end``.  ``n`` defaults to 240, or 5 for
-    one-minute candles.  The rank filter becomes a per-partition group limit
-    (``WindowGroupLimit``), so each task keeps at most ``offset+n`` rows per symbol
-    before the window sort.
+    one-minute candles.
+
+    The search goes backward in time.  Its first pass reads twice the time that so many
+    bars take.  Each further one reaches back eight times as far, for those symbols alone
+    that have too few bars so far and older candles.  Of what lies before only the symbol
+    names are read.
     """
     if n is None:
         n = 5 if interval == "1m" else 240
-    rows = dedup_candles(candles, interval, ["close", "volume"])
-    if as_of is not None:
-        rows = rows.where(F.col("open_time") <= F.unix_millis(F.lit(as_of).cast("timestamp")))
-    w = Window.partitionBy("symbol").orderBy(F.col("open_time").desc())
-    ranked = rows.withColumn("rank", F.row_number().over(w)).where(
-        (F.col("rank") > offset) & (F.col("rank") <= offset + n))
-    return ranked.select(
-        "symbol", millis_to_ts("open_time").alias("ts"), "close", "volume",
-        (F.col("rank") - offset).cast("int").alias("rank_from_end"),
-    )
+    spark, need = candles.sparkSession, offset + n
+    shared_dir(spark)
+    candles = candles.where(F.col("interval") == interval)
+    if as_of is None:
+        high = candles.agg(F.max("open_time")).first()[0]
+    else:
+        high = spark.range(1).select(F.unix_millis(F.lit(as_of).cast("timestamp"))).first()[0]
+    found = spark.createDataFrame([], "symbol string, open_time long, close double, volume double")
+    newest = Window.partitionBy("symbol").orderBy(F.desc("open_time"))
+    span = 2 * need * BAR_SIZES_MICROS[interval] // 1000
+    asked = None
+    while high is not None:
+        low = high - span
+        part = candles.where((F.col("open_time") > low) & (F.col("open_time") <= high))
+        part = part if asked is None else part.join(asked, "symbol", "left_semi")
+        bars = dedup_candles(part, None, ["close", "volume"]).select(*found.columns)
+        found = found.unionByName(bars.withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= need).drop("rank")).checkpoint()
+        full = found.groupBy("symbol").count().where(F.col("count") >= need)
+        asked = candles.where(F.col("open_time") <= low).select("symbol").join(full, "symbol", "left_anti").distinct().checkpoint()
+        high, span = None if asked.isEmpty() else low, 8 * span
+    ranked = found.withColumn("rank", F.row_number().over(newest)).where(F.col("rank").between(offset + 1, need))
+    return ranked.select("symbol", millis_to_ts("open_time").alias("ts"), "close", "volume",
+                         (F.col("rank") - offset).cast("int").alias("rank_from_end"))
 
 
 def daily_mean_close(bars: DataFrame) -> DataFrame:

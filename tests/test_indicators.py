@@ -1,9 +1,11 @@
 """Indicator and signal cases with known answers."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
+from candlewick.operators import bars
 from candlewick.operators import indicators as ind
 from candlewick.operators import signals as sig
 from candlewick.operators.bars import hourly_bars, resample_ohlcv
@@ -131,3 +133,22 @@ def test_month_and_four_hour_bars(spark):
     hourly = [("S", "1h", t + i * MS, float(i), 1.0, T0) for i in range(10)]
     last = latest_bars(candle_rows(spark, hourly), "1h", n=3, offset=2).orderBy("rank_from_end").collect()
     assert [(r.close, r.rank_from_end) for r in last] == [(7.0, 1), (6.0, 2), (5.0, 3)]
+
+
+def test_last_bars_of_symbols_with_gaps_are_found_step_by_step(spark, monkeypatch):
+    t = int(T0.timestamp() * 1000)
+    times = {"EVEN": range(0, 400), "GAPS": [0, 1, 50, 51, 300, 399], "ENDED": range(0, 9), "FEW": [3]}
+    rows = [(s, "1h", t + h * MS, float(h), 1.0, T0) for s, hours in times.items() for h in hours]
+    rows += [("EVEN", "1h", t + 398 * MS, 9999.0, 1.0, T0 + dt.timedelta(days=1)), ("EVEN", "5m", t + 399 * MS, 0.0, 1.0, T0)]
+    read = []
+    monkeypatch.setattr(bars, "dedup_candles", lambda df, *a, own=bars.dedup_candles: read.append(df.count()) or own(df, *a))
+    found = {}
+    for r in bars.latest_bars(candle_rows(spark, rows), "1h", n=3, offset=1).orderBy("symbol", "rank_from_end").collect():
+        found.setdefault(r.symbol, []).append(r.close)
+    assert found == {"EVEN": [9999.0, 397.0, 396.0], "GAPS": [300.0, 51.0, 50.0], "ENDED": [7.0, 6.0, 5.0]}
+    assert read[0] == 10 and sum(read) < 40  # of the even symbol's 401 rows only the newest
+
+
+def test_last_bars_of_no_candles(spark):
+    assert bars.latest_bars(candle_rows(spark, []), "1h").isEmpty()
+    assert bars.latest_bars(candle_rows(spark, []), "1m", as_of=T0).isEmpty()
