@@ -130,6 +130,25 @@ def import_candle_archives(spark, data_dir, out_dir=None):
     return candle_src.read_compacted(spark, candle_src.write_compacted(clean, quarantine, out))
 
 
+def update_candle_store(spark, store_dir, folder, landings):
+    """Merge a folder of unpacked monthly candle files into the stored table and return it whole.
+
+    ``store_dir`` is where ``compact_candle_archives`` or an import wrote; what can't be used
+    goes to quarantine folders beside the table.
+    """
+    candles, lines, files = archives.read_unpacked(spark, folder, landings)
+    lines.write.mode("overwrite").parquet(f"{store_dir}/quarantine_lines")
+    files.write.mode("overwrite").parquet(f"{store_dir}/quarantine_files")
+    invalid = candle_src.merge_compacted(candles, f"{store_dir}/candles")
+    invalid.write.mode("overwrite").parquet(f"{store_dir}/quarantine_merged")
+    return candle_src.read_compacted(spark, f"{store_dir}/candles")
+
+
+def stored_features(spark, store_dir, symbols=None, interval="5m", since=None):
+    """The feature table from stored candles; of chosen symbols, only their files are read."""
+    return ind.feature_table(bar_ops.hourly_bars(candle_src.read_compacted(spark, f"{store_dir}/candles", symbols, interval, since), interval))
+
+
 def import_candle_files(spark, folder, out_dir=None):
     """The clean candle table from kline files as the exchange publishes them, CSV or zipped."""
     clean, quarantine = candle_src.compact_candles(archives.read_candle_files(spark, folder))

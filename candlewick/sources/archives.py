@@ -125,16 +125,8 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"line": lines}, dtype="object").assign(source_file=path, received_at=landed_at)
 
 
-def unpack_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Landed candles of downloaded archives, their invalid lines, and unreadable archives.
-
-    A later download replaces an earlier one of the same path, unless it can't be
-    read.  Contents stay where they are read: only ids and times are compared.
-    """
-    checked = archives.mapInPandas(_check, "archive_id long, path string, landed_at timestamp, readable boolean").checkpoint()
-    latest = checked.where("readable").groupBy("path").agg(F.max(F.struct("landed_at", "archive_id"))["archive_id"].alias("archive_id"))
-    chosen = archives.join(F.broadcast(latest.select("archive_id")), "archive_id", "left_semi")
-    lines = chosen.select("path", "landed_at", "content").mapInPandas(_lines, "line string, source_file string, received_at timestamp")
+def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Landed candles from lines of kline files (line, source_file, received_at), and invalid lines with their reason."""
     lines = lines.withColumn("fields", F.split("line", ",", -1))
 
     def field(at: int, kind: T.DataType):
@@ -147,5 +139,34 @@ def unpack_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     parsed = parsed.withColumn("reason", reason)
     part = F.split("source_file", "/")
     candles = parsed.where("reason is null").select(F.get(part, F.lit(1)).alias("symbol"), F.get(part, F.lit(2)).alias("interval"), *CANDLES.fieldNames()[2:])
+    return candles, parsed.where("reason is not null").select("source_file", "received_at", "line", "reason")
+
+
+def read_unpacked(spark: SparkSession, folder: str, landings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Landed candles of unpacked archives, their invalid lines, and files that can't be used.
+
+    ``landings`` (path, landed_at) says where each archive lay and when it landed; its CSV file
+    lies at the same path below ``folder``, with the ending .csv.  Any other file there is unusable.
+    """
+    inside = F.regexp_extract(F.col("_metadata.file_path"), r"(kline_data/.*)$", 1)
+    text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder)
+    text = text.select(F.col("value").alias("line"), F.regexp_replace(inside, r"\.csv$", ".zip").alias("path")).where(F.trim("line") != "")
+    lines = text.join(landings.select("path", F.col("landed_at").alias("received_at")), "path", "left").withColumnRenamed("path", "source_file")
+    candles, invalid = parse_lines(lines)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path", "length")
+    return candles, invalid, files.where(~F.col("path").endswith(".csv")).withColumn("reason", F.lit("unreadable_file"))
+
+
+def unpack_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Landed candles of downloaded archives, their invalid lines, and unreadable archives.
+
+    A later download replaces an earlier one of the same path, unless it can't be
+    read.  Contents stay where they are read: only ids and times are compared.
+    """
+    checked = archives.mapInPandas(_check, "archive_id long, path string, landed_at timestamp, readable boolean").checkpoint()
+    latest = checked.where("readable").groupBy("path").agg(F.max(F.struct("landed_at", "archive_id"))["archive_id"].alias("archive_id"))
+    chosen = archives.join(F.broadcast(latest.select("archive_id")), "archive_id", "left_semi")
+    lines = chosen.select("path", "landed_at", "content").mapInPandas(_lines, "line string, source_file string, received_at timestamp")
+    candles, invalid = parse_lines(lines)
     broken = checked.where("not readable").select("archive_id", "path", "landed_at", F.lit("unreadable_archive").alias("reason"))
-    return candles, parsed.where("reason is not null").select("source_file", "received_at", "line", "reason"), broken
+    return candles, invalid, broken

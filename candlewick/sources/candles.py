@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.functions.columns import millis_to_ts, nan_to_null
+from candlewick.session import shared_dir
 
 DOUBLE_FIELDS = ["open", "high", "low", "close", "volume", "quote_asset_volume",
                  "taker_buy_base_asset_volume", "taker_buy_quote_asset_volume", "ignore"]
@@ -38,8 +39,10 @@ COMPACTED = T.StructType(
        T.StructField("taker_buy_quote_asset_volume", T.DoubleType()),
        T.StructField("ignore", T.DoubleType()), T.StructField("source_file", T.StringType()),
        T.StructField("received_at", T.TimestampType()),
-       T.StructField("symbol", T.StringType()), T.StructField("interval", T.StringType())]
+       T.StructField("symbol", T.StringType()), T.StructField("interval", T.StringType()),
+       T.StructField("month", T.StringType())]
 )
+PARTITIONS = ["symbol", "interval", "month"]
 
 
 def null_nans(df: DataFrame, fields=None) -> DataFrame:
@@ -122,26 +125,66 @@ def compact_candles(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def _by_month(clean: DataFrame) -> DataFrame:
+    """Rows with the UTC month of their bar, as the stored table is divided."""
+    return clean.withColumn("month", F.date_format("ts", "yyyy-MM"))
+
+
+def _write_months(rows: DataFrame, path: str, replace_all: bool) -> None:
+    # One month of one symbol and interval is at most 45,000 rows, so each is one file.
+    mode = "static" if replace_all else "dynamic"
+    (rows.repartition(*PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy(*PARTITIONS).parquet(path))
+
+
 def write_compacted(clean: DataFrame, quarantine: DataFrame, out_dir: str) -> str:
-    """Write the clean table partitioned by symbol and interval, and the quarantine.
+    """Write the clean table by symbol, interval and month, and the quarantine.
 
     Both replace what an earlier run wrote, so the table holds exactly the rows of
     this run's input, also after a restart.  Returns the clean path.
     """
     clean_path = f"{out_dir}/candles"
-    # Spread each (symbol, interval) over weekly slices so that a hot symbol is
-    # written by many tasks rather than one.
-    week = F.floor(F.col("open_time") / F.lit(7 * 86_400_000))
-    (clean.repartition("symbol", "interval", week)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("symbol", "interval").parquet(clean_path))
+    _write_months(_by_month(clean), clean_path, replace_all=True)
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return clean_path
 
 
-def read_compacted(spark, clean_path: str) -> DataFrame:
-    """Read the compacted candle table back in its published column order."""
+def merge_compacted(landed: DataFrame, clean_path: str) -> DataFrame:
+    """Merge newly landed candles into the stored table; returns the invalid ones with their reason.
+
+    Only months with new valid rows are read and written again.  Per symbol, interval and
+    open time the row received last wins, as in a rebuild from all rows, so merging the
+    same candles twice changes nothing.
+    """
+    spark = landed.sparkSession
+    shared_dir(spark)
+    clean, quarantine = compact_candles(landed)
+    new = _by_month(clean).checkpoint()
+    # One name for each landed file; a filter on them alone prunes the stored files.
+    name = F.concat_ws("/", *PARTITIONS)
+    months = [r[0] for r in new.select(name).distinct().collect()]
+    if months:
+        stored = spark.read.schema(COMPACTED).parquet(clean_path).where(name.isin(months))
+        both = stored.unionByName(new).drop("ts", "month")
+        merged = dedup_candles(both).withColumn("ts", millis_to_ts("open_time"))
+        # The rows are written before the files that they come from are replaced.
+        _write_months(_by_month(merged).select(*COMPACTED.fieldNames()).checkpoint(), clean_path, replace_all=False)
+    return quarantine
+
+
+def read_compacted(spark, clean_path: str, symbols: list[str] | None = None, interval: str | None = None, since=None) -> DataFrame:
+    """Read the compacted candle table back in its published column order.
+
+    With ``symbols``, ``interval`` or ``since`` (a timestamp) only their files are read.
+    """
     df = spark.read.schema(COMPACTED).parquet(clean_path)
+    if symbols is not None:
+        df = df.where(F.col("symbol").isin(symbols))
+    if interval is not None:
+        df = df.where(F.col("interval") == interval)
+    if since is not None:
+        since = F.lit(since).cast("timestamp")
+        df = df.where((F.col("month") >= F.date_format(since, "yyyy-MM")) & (F.col("ts") >= since))
     order = ["symbol", "interval", "open_time", "ts", "open", "high", "low", "close", "volume",
              "close_time", "quote_asset_volume", "number_of_trades",
              "taker_buy_base_asset_volume", "taker_buy_quote_asset_volume", "ignore",
