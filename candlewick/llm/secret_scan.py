@@ -1,10 +1,12 @@
 """Secrets in text: pattern matches, and encoded keys and tokens confirmed by their structure.
 
-Patterns alone either miss keys or report every long identifier.  So long runs of
-base64 or hexadecimal characters are also decoded, and reported only when the bytes
-have the structure of a secret: DER with nested lengths that add up and a leading
-version number, OpenSSH private key fields, or a signed token whose header is JSON
-that names an algorithm.
+Patterns alone either miss keys or report every long identifier.  So base64 and
+hexadecimal text is also decoded, and reported only when the bytes have the structure of a
+secret: DER with nested lengths that add up and a leading version number, OpenSSH private
+key fields, or a signed token whose header is JSON that names an algorithm.
+
+A key is looked for from every place where its first bytes could stand, and ends where the
+length that they state does.  So it doesn't matter what text comes before and after.
 
 A linear-time search over a whole column picks the few texts worth a closer look.
 """
@@ -29,13 +31,18 @@ ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
-ENCODED = re.compile(r"[A-Za-z0-9+/]{32,}(?:\r?\n[A-Za-z0-9+/]+(?==*(?:\r?\n|\Z)))*={0,2}")
+
+#: Where base64 of a DER sequence or of an OpenSSH private key may begin, in either alphabet.
+ENCODED_START = re.compile(r"(?=M[B-J][A-Za-z0-9+/_-]{6}|b3BlbnNzaC1rZXktdjEA)")
+ENCODED_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+LINE_END = re.compile(r"[ \t]*\r?\n[ \t]*")
+PADDING = re.compile("={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9A-Fa-f]{2}){31,}(?![0-9A-Fa-f])")
 
 #: A text without a match here has none of the above (RE2 syntax).
 CANDIDATE = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{8}"""
-    r"|AKIA[A-Z0-9]{12}|[0-9a-f]{32}|eyJ[A-Za-z0-9_-]+\.eyJ|[A-Za-z0-9+/]{32}"
+    r"|AKIA[A-Z0-9]{12}|[0-9a-f]{32}|eyJ[A-Za-z0-9_-]+\.eyJ|[A-Za-z0-9+/_-]{32}"
 )
 
 
@@ -73,16 +80,38 @@ def is_der_key(data: bytes) -> bool:
 
 def is_openssh_key(data: bytes) -> bool:
     """Whether the bytes start like an OpenSSH private key: magic, then three length-prefixed names."""
+    return openssh_size(data) is not None
+
+
+def openssh_size(data: bytes) -> int | None:
+    """Bytes of the OpenSSH private key at the start, all of them if its inner lengths don't fit; None if there is none."""
     magic = b"openssh-key-v1\0"
-    at = len(magic)
     if not data.startswith(magic):
-        return False
-    for _ in range(3):
-        size = int.from_bytes(data[at : at + 4], "big")
-        at += 4 + size
-        if at + 4 > len(data):
-            return False
-    return True
+        return None
+
+    def after(at: int, fields: int) -> int | None:
+        for _ in range(fields):
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+            if at > len(data):
+                return None
+        return at
+
+    at = after(len(magic), 3)
+    if at is None or at + 4 > len(data):
+        return None
+    keys = int.from_bytes(data[at : at + 4], "big")
+    return after(at + 4, keys + 1) or len(data) if keys < 100 else len(data)
+
+
+def der_size(data: bytes) -> int | None:
+    """Stated size of the DER sequence at the start, if a version number follows its length."""
+    if len(data) < 6 or data[0] != 0x30:
+        return None
+    width = data[1] & 0x7F if data[1] & 0x80 else 0
+    body = 2 + width
+    if width > 3 or data[body : body + 2] != b"\2\1"[: len(data) - body]:
+        return None
+    return body + (int.from_bytes(data[2:body], "big") if width else data[1])
 
 
 def _json_part(part: str) -> object:
@@ -98,18 +127,46 @@ def is_signed_token(header: str, claims: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(_json_part(claims), dict)
 
 
+def _decoded(body: str) -> bytes:
+    """Bytes of base64 text in either alphabet, without padding; a last character that holds no whole byte is left out."""
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return base64.b64decode(body.translate({45: "+", 95: "/"}) + "=" * (-len(body) % 4))
+
+
+def _encoded_text(text: str, at: int, limit: int | None = None) -> tuple[str, int]:
+    """Base64 characters from ``at`` on across line ends, ``limit`` at most, and where they end."""
+    parts, size, end = [], 0, at
+    while line := ENCODED_LINE.match(text, at):
+        part = line[0] if limit is None else line[0][: limit - size]
+        parts.append(part)
+        size, end = size + len(part), at + len(part)
+        following = LINE_END.match(text, line.end())
+        if size == limit or not following:
+            break
+        at = following.end()
+    return "".join(parts), end
+
+
 def _decoded_keys(text: str) -> list[tuple[int, int, str]]:
-    found = []
-    candidates = [(m, base64.b64decode) for m in ENCODED.finditer(text)] + [(m, bytes.fromhex) for m in HEX_KEY.finditer(text)]
-    for match, decoded in candidates:
-        body = "".join(match[0].split())
-        try:
-            data = decoded(body)
-        except (ValueError, binascii.Error):
+    found, done = [], 0
+    for start in (m.start() for m in ENCODED_START.finditer(text)):
+        if start < done:
+            continue
+        kind = "der" if text[start] == "M" else "openssh"
+        if kind == "der":
+            size = der_size(_decoded(text[start : start + 8]))
+        else:
+            size = openssh_size(_decoded(_encoded_text(text, start)[0]))
+        if size is None:
             continue
-        kind = "der" if is_der_key(data) else "openssh" if is_openssh_key(data) else None
-        if kind:
-            found.append((match.start(), match.end(), kind))
+        chars = -(-size * 4 // 3)
+        body, end = _encoded_text(text, start, chars)
+        if len(body) == chars and (kind == "openssh" or is_der_key(_decoded(body)[:size])):
+            done = PADDING.match(text, end).end()
+            found.append((start, done, kind))
+    for match in HEX_KEY.finditer(text):
+        if is_der_key(bytes.fromhex(match[0])):
+            found.append((*match.span(), "der"))
     return found
 
 
