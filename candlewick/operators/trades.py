@@ -19,7 +19,8 @@ def round_trips(flags: DataFrame, since=None) -> DataFrame:
     """Pair each entry with the next exit per symbol.
 
     ``flags`` has ``symbol, ts, close, buy, sell``.  A trade still open at the
-    end is valued at the symbol's last close with ``is_open`` true.
+    end is valued at the symbol's last close with ``is_open`` true.  A trade entered
+    at price 0 has no return.
     """
     if since is not None:
         flags = flags.where(F.col("ts") >= F.lit(since))
@@ -42,15 +43,18 @@ def round_trips(flags: DataFrame, since=None) -> DataFrame:
     return entries.select(
         "symbol", F.col("ts").alias("entry_ts"), F.col("close").alias("entry_price"),
         exit_ts.alias("exit_ts"), exit_price.alias("exit_price"),
-        (exit_price / F.col("close") - F.lit(1.0)).alias("ret"), is_open.alias("is_open"))
+        (F.try_divide(exit_price, F.col("close")) - F.lit(1.0)).alias("ret"), is_open.alias("is_open"))
 
 
 def compounded_returns(trades: DataFrame, start: float = 1000.0) -> DataFrame:
-    """Balance after each trade, reinvesting everything from ``start`` without fees."""
+    """Balance after each trade, reinvesting everything from ``start`` without fees.
+
+    A trade entered at price 0 leaves the balance as it is.
+    """
     w = Window.partitionBy("symbol").orderBy("entry_ts")
-    ratio = F.col("exit_price") / F.col("entry_price")
+    ratio = F.try_divide("exit_price", "entry_price")
     df = trades.withColumn("trade_no", F.row_number().over(w).cast("int")).withColumn(
-        "balance", F.lit(start) * F.product(ratio).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        "balance", F.lit(start) * F.product(F.coalesce(ratio, F.lit(1.0))).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     prev_balance = F.coalesce(F.lag("balance").over(w), F.lit(start))
     last_no = F.max("trade_no").over(Window.partitionBy("symbol"))
     return df.select(
@@ -82,7 +86,7 @@ last_bar AS (SELECT symbol, max(ts) AS last_ts, arg_max(close, ts) AS last_close
 trades AS (
   SELECT p.symbol, p.ts AS entry_ts, p.close AS entry_price, coalesce(p.next_ts, l.last_ts) AS exit_ts,
     coalesce(p.next_close, l.last_close) AS exit_price,
-    coalesce(p.next_close, l.last_close) / p.close - 1 AS ret, p.next_ts IS NULL AS is_open
+    coalesce(p.next_close, l.last_close) / nullif(p.close, 0) - 1 AS ret, p.next_ts IS NULL AS is_open
   FROM paired p JOIN last_bar l USING (symbol) WHERE p.side = 'buy'
 )"""
 
@@ -91,7 +95,7 @@ ROUND_TRIPS_SQL = "WITH " + TRADES_CTE + "\nSELECT * FROM trades"
 COMPOUNDED_RETURNS_SQL = "WITH " + TRADES_CTE + """,
 numbered AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY entry_ts) AS INTEGER) AS trade_no,
-    1000 * exp(sum(ln(exit_price / entry_price)) OVER (PARTITION BY symbol ORDER BY entry_ts)) AS balance
+    1000 * exp(sum(coalesce(ln(exit_price / nullif(entry_price, 0)), 0)) OVER (PARTITION BY symbol ORDER BY entry_ts)) AS balance
   FROM trades
 )
 SELECT symbol, trade_no, entry_ts, exit_ts, balance,

@@ -14,7 +14,7 @@ from candlewick.functions.columns import minute_text, norm_token, round_half_up,
 from candlewick.functions.ranking import global_rank, rank_within
 from candlewick.operators.asof import live_prices
 from candlewick.operators.bars import resample_ohlcv
-from candlewick.sources.candles import DEDUP_CANDLES_CTE
+from candlewick.sources.candles import DEDUP_CANDLES_CTE, null_nans
 from candlewick.sources.exchange import BALANCES_CTE, CLEAN_QUOTES_CTE
 
 POSITION_COLUMNS = ["id", "coin_id", "name", "buy_price", "sell_price", "quantity",
@@ -29,10 +29,11 @@ def positions_with_coin(transactions: DataFrame, coins: DataFrame) -> DataFrame:
     ``coins.id`` is unique, so the left join never duplicates a position.  The
     coin dimension is small; Spark broadcasts it when its measured size is under
     the broadcast threshold (AQE re-checks at run time) and falls back to a
-    shuffle join otherwise.
+    shuffle join otherwise.  NaN prices and quantities are missing values.
     """
     c = coins.select(F.col("id").alias("__cid"), "name")
-    return transactions.join(c, transactions["coin_id"] == c["__cid"], "left").select(*POSITION_COLUMNS)
+    joined = transactions.join(c, transactions["coin_id"] == c["__cid"], "left")
+    return null_nans(joined.select(*POSITION_COLUMNS), ["buy_price", "sell_price", "quantity"])
 
 
 def open_positions_at(positions: DataFrame, as_of_s: Column) -> DataFrame:

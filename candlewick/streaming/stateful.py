@@ -196,7 +196,7 @@ EXIT_STATE = T.StructType([
 ])
 BUY_STATE = T.StructType([
     T.StructField("tx_id", T.LongType()), T.StructField("buy_price", T.DoubleType()),
-    T.StructField("quantity", T.DoubleType()),
+    T.StructField("quantity", T.DoubleType()), T.StructField("ts", T.LongType()), T.StructField("write_id", T.LongType()),
 ])
 DIGEST_SCHEMA = T.StructType([
     T.StructField("hour", T.TimestampType()), T.StructField("exits", T.LongType()),
@@ -241,11 +241,12 @@ class ExitDigest:
         firsts = self.state.write("firsts", batch_id, allx.groupBy("tx_id").agg(
             F.min_by(F.struct("write_id", "price", "ts", "logged_at", "hour"),
                      F.struct("logged_at", "write_id")).alias("x")).select("tx_id", "x.*"))
-        new_buys = writes.where(F.col("op") == "insert").groupBy("tx_id").agg(
-            F.min_by(F.struct(F.col("price").alias("buy_price"), "quantity"), F.struct("ts", "write_id")).alias("b")
-        ).select("tx_id", "b.*")
+        new_buys = writes.where(F.col("op") == "insert").select(
+            "tx_id", F.col("price").alias("buy_price"), "quantity", "ts", "write_id")
+        # An id may be inserted more than once, also in different batches; the first insert counts.
+        first = F.min_by(F.struct("buy_price", "quantity", "ts", "write_id"), F.struct("ts", "write_id"))
         buys = self.state.write("buys", batch_id, buys.unionByName(new_buys).groupBy("tx_id").agg(
-            F.first("buy_price").alias("buy_price"), F.first("quantity").alias("quantity")))
+            first.alias("b")).select("tx_id", "b.*"))
         progress = self.state.write("progress", batch_id, seen.unionByName(
             batch.select(F.col("logged_at").alias("seen"))).agg(F.max("seen").alias("seen")))
         horizon = progress.select("seen").scalar()
@@ -257,7 +258,7 @@ class ExitDigest:
 
     def _buys(self, logged: DataFrame) -> DataFrame:
         snap = self.snapshot.select(F.col("id").alias("tx_id"), "buy_price", "quantity")
-        return snap.unionByName(logged.join(snap.select("tx_id"), "tx_id", "left_anti"))
+        return snap.unionByName(logged.select(*snap.columns).join(snap.select("tx_id"), "tx_id", "left_anti"))
 
     def result(self, last_batch: int) -> DataFrame:
         emitted = self.state.output(DIGEST_SCHEMA)

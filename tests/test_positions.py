@@ -135,3 +135,11 @@ def test_live_price_of_repeated_polls_is_the_first_to_land(spark):
         "symbol string, ts timestamp, price string, received_at timestamp")
     got = {r.symbol: r.price for r in live_prices(priced_quotes(polls), later).collect()}
     assert got == {r.symbol: r.price for r in live_prices(parse_quotes(polls), later).collect()} == {"A": 4.0, "B": 7.0}
+
+
+def test_missing_prices_of_the_ledger_are_null(spark):
+    rows = [(1, 1, 2.0, float("nan"), float("nan"), 0, 1, 0), (2, 9, 2.0, 3.0, 1.0, 0, 1, 0)]
+    ledger = spark.createDataFrame(rows, "id long, coin_id long, buy_price double, sell_price double, quantity double, buy_timestamp long, sell_timestamp long, status int")
+    coins = spark.createDataFrame([(1, "AUSDT", 1)], "id long, name string, status int")
+    got = {r.id: (r.name, r.sell_price, r.quantity) for r in positions.positions_with_coin(ledger, coins).collect()}
+    assert got == {1: ("AUSDT", None, None), 2: (None, 3.0, 1.0)}
