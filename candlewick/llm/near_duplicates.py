@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components, labelled
-from candlewick.llm.samples import small_batches
+from candlewick.llm.samples import in_small_batches
 from candlewick.llm.words import U64, combine, hash_words, lists, mix, slices
 from candlewick.session import shared_dir
 
@@ -282,11 +282,16 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     if percent * BAND_RATIO < 100:
         raise ValueError(f"similar sets of {percent} % may lie more than one size band apart")
     shared_dir(documents.sparkSession)
-    small_batches(documents.sparkSession)
-    documents = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    with in_small_batches(documents.sparkSession):
+        found = _grouped(documents.select(F.col(key).alias("key"), F.col(text).alias("text")), words, percent)
+    return found.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
+
+
+def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per row of (key, text): key, size of its set, and the smallest key of its group."""
     sets = documents.select("key", _sketch(F.col("text"), words, None).alias("s")).select("key", "s.*").checkpoint()
     near = _candidates(documents, "text", words, percent)
-    first = sets.join(near.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min(F.struct("key", "size", "parity")).alias("f")).select("set_id", "f.*").checkpoint()
+    first = sets.join(near.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min(F.struct(F.isnull("key").alias("nameless"), "key", "size", "parity")).alias("f")).select("set_id", "f.key", "f.size", "f.parity").checkpoint()
     by_count = F.ceil(F.count("*") / BLOCK_SETS)
     near = _dealt(near, first.select("set_id"), F.ceil(F.count("*") / BLOCK_SKETCHES)).join(first.select("set_id", "size", "parity"), "set_id").groupBy("centre", "i", "j").applyInArrow(_plausible(percent), "centre long, set_id long").distinct().checkpoint()
     # Centres with the same members would compare the same pairs.
@@ -296,12 +301,14 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     few = first.count() <= BROADCAST_SETS
     chosen = documents.join(F.broadcast(first) if few else first, "key")
     elements = chosen.select("set_id", _elements(F.col("text"), words).alias("e")).where("e.set_id = set_id").select("set_id", "e.elements")
+    if not first.where("key is null").isEmpty():
+        nameless = documents.where("key is null").select(_elements(F.col("text"), words).alias("e")).select("e.set_id", "e.elements")
+        elements = elements.unionByName(nameless.join(first.where("key is null").select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
     dealt = _dealt(near, first, F.greatest(by_count, F.ceil(F.sum("size") / BLOCK_ELEMENTS)))
     links = dealt.join(elements, "set_id").groupBy("centre", "i", "j").applyInArrow(_links(percent), "a long, b long")
     grouped = labelled(sets.drop("parity").withColumn("set_id", F.coalesce("set_id", F.xxhash64("key"))), connected_components(links), "set_id", "root")
     smallest = grouped.where("size > 0").groupBy("root").agg(F.min("key").alias("component_id"))
-    found = grouped.join(smallest, "root", "left")
-    return found.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
+    return grouped.join(smallest, "root", "left")
 
 
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

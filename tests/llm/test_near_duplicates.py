@@ -83,6 +83,20 @@ def test_equals_comparing_all_pairs(spark, texts, words, percent, monkeypatch):
     assert found(near_duplicates.near_duplicates(docs, words=words, percent=percent)) == result
 
 
+def test_rows_without_a_key_lose_no_links(spark):
+    draw = random.Random(2)
+    base = " ".join(f"w{draw.randrange(900)}" for _ in range(80))
+    chain = [base]
+    for _ in range(3):  # each text is close to the one before it only
+        chain.append(" ".join([*chain[-1].split()[2:], f"new{len(chain)}", "end"]))
+    rows = [(5, chain[0]), (None, chain[0]), (None, chain[1]), (7, chain[2]), (9, chain[3]), (None, None), (11, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = sorted(((r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(docs, words=5, percent=80).collect()), key=str)
+    assert got == sorted([(5, 5), (None, 5), (None, 5), (7, 5), (9, 5), (None, None), (11, 11)], key=str)
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_stored_documents(spark, data_root):
     path = f"{data_root}/sf0.01"
     texts = dict(jobs.table(spark, path, "documents").select("doc_id", "text").collect())
