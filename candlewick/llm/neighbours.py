@@ -3,7 +3,8 @@
 Equal vectors are searched once, keeping only as many of their ids as a result can
 hold.  The distinct vectors are dealt into shards of a fixed size and the queries into
 blocks.  Each task builds one shard's tree and searches it for one block of queries;
-a query's answer is the best of what its shards found.
+a query's answer is the best of what its shards found.  Vectors that tie with the last
+one found are all compared, so that the smaller keys win.
 
 A tree splits its vectors by their distance to a vantage point.  By the triangle
 inequality a part can be skipped when it lies farther from the query than the worst
@@ -14,6 +15,7 @@ miss neighbours, and a value of one keeps the search exact.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 SHARD_VECTORS = 20_000
 BLOCK_QUERIES = 5_000
 LEAF = 128
+SCORED_PAIRS = 50_000  # pairs whose exact cosine is computed at once
 SLACK = 1e-6  # rounding of distances between unit vectors
 
 
@@ -71,6 +74,35 @@ class VantageTree:
         visit(self.root, np.arange(len(queries)))
         return found
 
+    def search_with_ties(self, queries: np.ndarray, k: int, relax: float = 1.0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (query, row) of the ``k`` nearest points, and of all that may be as near as the last of these.
+
+        Only queries whose next point lies within rounding of the last one are searched
+        again; their pairs come leaf by leaf, so that many ties never stand in memory at once.
+        """
+        near = self.search(queries, min(k + 1, len(self.points)), relax)
+        far = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("qd,qkd->qk", queries, self.points[near])))
+        far = np.sort(np.where(near < 0, np.inf, far), axis=1)
+        reach = far[:, min(k, far.shape[1]) - 1] + 2 * SLACK
+        tied = far[:, -1] <= reach if far.shape[1] > k else np.zeros(len(queries), bool)
+        query, slot = np.nonzero((near >= 0) & ~tied[:, None])
+        yield query, near[query, slot]
+
+        def visit(node, asked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            if not len(asked):
+                return
+            if isinstance(node, np.ndarray):
+                for rows in np.array_split(node, math.ceil(len(node) / LEAF)):
+                    at, slot = np.nonzero(np.sqrt(np.maximum(0, 2 - 2 * queries[asked] @ self.points[rows].T)) <= reach[asked, None])
+                    yield asked[at], rows[slot]
+                return
+            vantage, spans, *parts = node
+            own = distances(queries[asked], vantage)
+            for (low, high), part in zip(spans, parts):
+                yield from visit(part, asked[np.maximum(low - own, own - high) * relax <= reach[asked] + SLACK])
+
+        yield from visit(self.root, np.flatnonzero(tied))
+
 
 def distances(points: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * points @ other))
@@ -87,8 +119,18 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cosine of each pair of rows, in double precision and the same for equal rows."""
-    return np.einsum("ij,ij->i", a, b) / (np.sqrt(np.einsum("ij,ij->i", a, a)) * np.sqrt(np.einsum("ij,ij->i", b, b)))
+    """Cosine of each pair of rows, computed with extra digits so that parallel vectors tie."""
+    a, b = a.astype(np.longdouble), b.astype(np.longdouble)
+    dot = lambda x, y: (x * y).sum(axis=1)
+    return (dot(a, b) / np.sqrt(dot(a, a) * dot(b, b))).astype(np.float64)
+
+
+def _best(query: np.ndarray, row: np.ndarray, score: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best rows of each query by score, then by their smallest key."""
+    order = np.lexsort((first[row], -score, query))
+    query, row, score = query[order], row[order], score[order]
+    keep = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[keep], row[keep], score[keep]
 
 
 def _search_shard(k: int, relax: float):
@@ -97,13 +139,16 @@ def _search_shard(k: int, relax: float):
         if not len(queries) or not len(shard):
             return pa.table({n: pa.array([], t) for n, t in names.items()})
         asked, points = _matrix(queries["vector"]), _matrix(shard["vector"])
-        near = VantageTree(_unit(points)).search(_unit(asked), min(k + 1, len(points)), relax)
-        query, slot = np.nonzero(near >= 0)
-        row = near[query, slot]
-        score = cosine(asked[query], points[row])
         ids = shard["ids"].combine_chunks()
         count = ids.value_lengths().to_numpy()
-        first, many = np.cumsum(count) - count, count[row]
+        first = np.cumsum(count) - count
+        smallest = ids.flatten().to_numpy()[first]
+        query, row, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for q, r in VantageTree(_unit(points)).search_with_ties(_unit(asked), k + 1, relax):
+            for some in np.array_split(np.arange(len(q)), math.ceil(len(q) / SCORED_PAIRS) or 1):
+                new = q[some], r[some], cosine(asked[q[some]], points[r[some]])
+                query, row, score = _best(*map(np.append, (query, row, score), new), smallest, k + 1)
+        many = count[row]
         at = np.repeat(first[row] - np.cumsum(many) + many, many) + np.arange(many.sum())
         out = np.repeat(queries["query_id"].to_numpy()[query], many), ids.flatten().to_numpy()[at], np.repeat(score, many)
         return pa.table({n: pa.array(v, t) for (n, t), v in zip(names.items(), out)})

@@ -30,14 +30,21 @@ def test_copies_odd_vectors_and_small_shards(spark, folder):
     rows = list({r[0]: r for r in rows}.values())
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, query_id long")
     expected = brute_force([r[:2] for r in rows])
-    # Parallel vectors tie up to rounding, so only ranks and scores are compared.
-    strip = lambda rows: {(q, rank, s) for q, rank, _, s in rows}
-    assert strip(found(jobs.find_similar_vectors(spark, folder(embeddings=df)))) == strip(expected)
+    assert found(jobs.find_similar_vectors(spark, folder(embeddings=df))) == expected
     split = neighbours.nearest(df, df.where("vec_id % 50 = 0"), shard_vectors=40, block_queries=3)
-    assert strip(found(split)) == strip(expected)
+    assert found(split) == expected
     assert neighbours.nearest(df.limit(0), df).count() == neighbours.nearest(df, df.limit(0)).count() == 0
 
 
+def test_scaled_copies_tie_and_smaller_keys_win(spark):
+    rows = [(i, [1.0 * i, 2.0 * i, 3.0 * i]) for i in range(1, 400)] + [(1000, [3.0, 6.0, 9.0]), (1001, [3.0, 6.0, 9.5])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for shard in (20_000, 50):
+        near = neighbours.nearest(df, df.where("vec_id in (3, 1000)"), shard_vectors=shard).orderBy("query_id", "rank").collect()
+        assert [r.vec_id for r in near] == [1, 2, 4, 5, 6, 1, 2, 3, 4, 5]
+        assert {r.score for r in near} == {1.0}
+
+
 def test_relaxed_pruning_trades_recall_for_work():
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(40, 8))
