@@ -122,7 +122,12 @@ def add_ewm(df: DataFrame, value: str, out: str, *, alpha: float, key="symbol",
 
 
 
-def add_ewms(df: DataFrame, specs, key="symbol", order="ts") -> DataFrame:
+def sum_columns(out: str) -> list[str]:
+    """Columns from which the mean ``out`` goes on: weighted sum of values, sum of weights, values seen."""
+    return [f"{out}_num", f"{out}_den", f"{out}_seen"]
+
+
+def add_ewms(df: DataFrame, specs, key="symbol", order="ts", resume: bool = False) -> DataFrame:
     """Several EWMs in one pass, sharing row numbers, blocks and window specs.
 
     ``specs`` is a list of ``(value, out, alpha, min_periods, adjust)``.  Steps
@@ -132,7 +137,13 @@ def add_ewms(df: DataFrame, specs, key="symbol", order="ts") -> DataFrame:
     slowest decay, short enough that the fastest ``d^-B`` stays finite.  Because
     every expression uses the same few window specs, Spark evaluates them in a
     handful of window operators instead of several per mean.
+
+    With ``resume`` the means go on from rows processed before.  Those come first in each
+    key and hold their ``sum_columns``, which are null on new rows; all rows return with
+    these columns filled, ready for the next call.  Only for ``adjust=True``.
     """
+    if resume and not all(adjust for *_, adjust in specs):
+        raise ValueError("only adjusted means can be resumed")
     keys, orders = _windows(key, order)
     decays = [1.0 - a for _, _, a, _, _ in specs if a < 1.0]
     if len(decays) != len(specs):
@@ -152,9 +163,12 @@ def add_ewms(df: DataFrame, specs, key="symbol", order="ts") -> DataFrame:
         Window.unboundedPreceding, Window.unboundedFollowing)
     w_before = w_all.rowsBetween(Window.unboundedPreceding, -1)
     is_end = F.col(f"{tmp}_j") == F.lit(float(B - 1))
-    first = {}
-    for i, (value, _, alpha, _, _) in enumerate(specs):
-        d, x, p = 1.0 - alpha, F.col(value), f"{tmp}{i}"
+    new = F.col(sum_columns(specs[0][1])[0]).isNull() if resume else F.lit(True)
+    first = {f"{tmp}_new": F.count(F.when(new, 1)).over(w_run)} if resume else {}
+    for i, (value, out, alpha, _, _) in enumerate(specs):
+        d, x, p = 1.0 - alpha, F.when(new, F.col(value)) if resume else F.col(value), f"{tmp}{i}"
+        if resume:
+            first |= {f"{tmp}_{c}": F.coalesce(F.last(c, ignorenulls=True).over(w_run), F.lit(0)) for c in sum_columns(out)}
         first[f"{p}_ln"] = F.pow(F.lit(d), j) * F.coalesce(
             F.sum(F.when(x.isNotNull(), x * F.pow(F.lit(d), -j))).over(w_blk), F.lit(0.0))
         first[f"{p}_ld"] = F.pow(F.lit(d), j) * F.coalesce(
@@ -174,10 +188,16 @@ def add_ewms(df: DataFrame, specs, key="symbol", order="ts") -> DataFrame:
         w = F.pow(F.lit(d), j + 1.0)
         num = F.col(f"{p}_ln") + w * _carried(f"{p}_en", w_before, d**B, F.col(f"{tmp}_b"))
         den = F.col(f"{p}_ld") + w * _carried(f"{p}_ed", w_before, d**B, F.col(f"{tmp}_b"))
+        seen = F.col(f"{p}_n")
+        if resume:
+            faded = F.pow(F.lit(d), F.col(f"{tmp}_new").cast("double"))
+            sums = sum_columns(out)
+            num, den, seen = num + faded * F.col(f"{tmp}_{sums[0]}"), den + faded * F.col(f"{tmp}_{sums[1]}"), seen + F.col(f"{tmp}_{sums[2]}")
+            outs |= dict(zip(sums, (num, den, seen)))
         if adjust:
             result = F.try_divide(num, den)
         else:
             result = F.lit(alpha) * num + F.pow(F.lit(d), F.col(f"{tmp}_r").cast("double")) * F.col(f"{p}_x1")
-        outs[out] = F.when(F.col(f"{p}_n") >= F.lit(max(min_periods, 1)), result)
+        outs[out] = F.when(seen >= F.lit(max(min_periods, 1)), result)
     staged = staged.withColumns(outs)
     return staged.drop(*[c for c in staged.columns if c.startswith(tmp)])

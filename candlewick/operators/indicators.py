@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.ewm import add_ewm, add_ewms, span_alpha
+from candlewick.functions.ewm import add_ewm, add_ewms, span_alpha, sum_columns
 from candlewick.functions.segments import keyed_row_number, with_segments
 from candlewick.operators.bars import HOURLY_BARS_CTE
 
@@ -130,6 +130,24 @@ def add_vwma(df: DataFrame, windows=(4, 24, 96)) -> DataFrame:
     return df.withColumns(cols)
 
 
+# Bars that the longest rolling window spans, and the columns from which the
+# exponential means go on.
+WINDOW_BARS = 96
+SUMS = [c for out in ("__ema12", "__ema26", "__avg_gain", "__avg_loss", "macd_signal") for c in sum_columns(out)]
+
+
+def resumed_feature_table(bars: DataFrame) -> DataFrame:
+    """Features of new bars that follow processed ones, with ``SUMS`` and the flag ``is_new``.
+
+    ``bars`` holds, for each symbol, at least its last ``WINDOW_BARS`` processed bars with
+    their ``SUMS``, or all if there are fewer, and the new bars with null ``SUMS``.  Windows
+    see the processed bars and exponential means go on from their sums, so nothing older is
+    needed.  Features of processed bars are incomplete and not meant to be used.
+    """
+    marked = bars.withColumn("is_new", F.col(SUMS[0]).isNull())
+    return _feature_table(marked, keep=True, resume=True)
+
+
 # Rows of history a segment needs: beyond it the slowest exponential weight
 # ((13/14)^1200 < 1e-38), the MACD signal's input and the 96-row windows have
 # all settled, so a segment computes the same features as the whole series.
@@ -154,7 +172,7 @@ def feature_table(bars: DataFrame, segment_rows: int | None = None) -> DataFrame
     return feats.where(~F.col("__ctx")).select(F.col("__symbol").alias("symbol"), "ts", *FEATURES)
 
 
-def _feature_table(bars: DataFrame, keep: bool = False) -> DataFrame:
+def _feature_table(bars: DataFrame, keep: bool = False, resume: bool = False) -> DataFrame:
     """The 19 model features per symbol and hour, in the model's column order.
 
     The four exponential means over close, gains and losses run as one pass of
@@ -170,9 +188,9 @@ def _feature_table(bars: DataFrame, keep: bool = False) -> DataFrame:
     df = add_ewms(df, [("close", "__ema12", span_alpha(12), 12, True),
                        ("close", "__ema26", span_alpha(26), 26, True),
                        ("__gain", "__avg_gain", 1 / 14, 14, True),
-                       ("__loss", "__avg_loss", 1 / 14, 14, True)])
+                       ("__loss", "__avg_loss", 1 / 14, 14, True)], resume=resume)
     df = df.withColumn("macd", F.col("__ema12") - F.col("__ema26"))
-    df = add_ewms(df, [("macd", "macd_signal", span_alpha(9), 9, True)])
+    df = add_ewms(df, [("macd", "macd_signal", span_alpha(9), 9, True)], resume=resume)
     g, lo = F.col("__avg_gain"), F.col("__avg_loss")
     df = df.withColumns({"macd_hist": F.col("macd") - F.col("macd_signal"),
                          "rsi": F.when(lo != 0, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo))})

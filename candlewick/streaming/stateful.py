@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.functions.columns import MICROS_PER_HOUR, floor_to_micros, norm_token, round_half_up
-from candlewick.operators.indicators import FEATURE_TABLE_CTE, FEATURES, feature_table
+from candlewick.operators.indicators import FEATURE_TABLE_CTE, FEATURES, SUMS, WINDOW_BARS, resumed_feature_table
 from candlewick.plans import series
 from candlewick.plans.ledger import LEDGER_COLUMNS
 from candlewick.sources.tables import LEDGER_WRITES, SERIES_POINTS
@@ -16,25 +16,19 @@ from candlewick.streaming.common import VersionedState, last_committed_batch, re
 
 # ---------------------------------------------------------------- features of arriving bars
 
-# Bars of history kept per symbol, before its latest rise or fall (whichever is older).
-# The slowest exponential mean (alpha 1/14) weighs a bar this old below 1e-30, and the
-# longest rolling window is 96 bars, so features computed on this tail equal those on the
-# full history.  Flat closes let the means of rises and falls shrink alike, and their
-# ratio still depends on the bars before the flat stretch.
-TAIL_BARS = 1000
-
 FEATURE_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType())]
                               + [T.StructField(f, T.DoubleType()) for f in FEATURES])
-TAIL_SCHEMA = T.StructType(list(BAR_SCHEMA.fields) + [T.StructField("seq", T.LongType())])
+TAIL_SCHEMA = T.StructType(list(BAR_SCHEMA.fields) + [
+    T.StructField(c, T.LongType() if c.endswith("_seen") else T.DoubleType()) for c in SUMS])
 
 
 class StreamFeatures:
     """Keeps every symbol's features current as closed bars arrive.
 
-    State is each symbol's latest processed bars (see ``TAIL_BARS``) with their running
-    sequence number.  A batch appends its new bars (those newer than the
-    symbol's newest processed bar, in time order), recomputes the features over
-    tail plus new bars, and emits the rows of the new bars only.
+    State is each symbol's last ``WINDOW_BARS`` bars, for the rolling windows, with the
+    sums from which its exponential means go on.  A batch adds the bars newer than the
+    symbol's newest processed one and emits their features; how long a symbol's history
+    is makes no difference to its cost.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -42,21 +36,14 @@ class StreamFeatures:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tail = self.state.read("tail", batch_id, TAIL_SCHEMA)
-        newest = tail.groupBy("symbol").agg(F.max("ts").alias("__newest"), F.max("seq").alias("__seq"))
+        newest = tail.groupBy("symbol").agg(F.max("ts").alias("__newest"))
         fresh = batch.select(*BAR_SCHEMA.fieldNames()).dropDuplicates(["symbol", "ts"])
         fresh = fresh.join(newest, "symbol", "left").where(
-            F.col("__newest").isNull() | (F.col("ts") > F.col("__newest")))
-        fresh = fresh.withColumn("seq", F.coalesce("__seq", F.lit(0)) + F.row_number().over(
-            Window.partitionBy("symbol").orderBy("ts"))).drop("__newest", "__seq")
-        rows = self.state.write("merged", batch_id, tail.unionByName(fresh))
-        feats = feature_table(rows.select(*BAR_SCHEMA.fieldNames()))
-        new_keys = fresh.select("symbol", "ts")
-        self.state.emit(batch_id, feats.join(new_keys, ["symbol", "ts"], "left_semi"))
-        change = F.col("close") - F.lag("close").over(Window.partitionBy("symbol").orderBy("seq"))
-        whole = Window.partitionBy("symbol")
-        oldest = F.least(F.max("seq").over(whole), F.max(F.when(F.col("__change") > 0, F.col("seq"))).over(whole),
-                         F.max(F.when(F.col("__change") < 0, F.col("seq"))).over(whole)) - TAIL_BARS
-        kept = rows.withColumn("__change", change).withColumn("__oldest", oldest).where(F.col("seq") > F.col("__oldest"))
+            F.col("__newest").isNull() | (F.col("ts") > F.col("__newest"))).drop("__newest")
+        rows = self.state.write("merged", batch_id, resumed_feature_table(tail.unionByName(fresh, allowMissingColumns=True)))
+        self.state.emit(batch_id, rows.where("is_new").select(*FEATURE_SCHEMA.fieldNames()))
+        age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
+        kept = rows.withColumn("__age", age).where(F.col("__age") <= WINDOW_BARS)
         self.state.write("tail", batch_id, kept.select(*TAIL_SCHEMA.fieldNames()))
 
     def result(self) -> DataFrame:

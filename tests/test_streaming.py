@@ -127,6 +127,28 @@ def test_streamed_features_equal_batch_features(spark, scratch):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (k, f)
 
 
+def test_features_go_on_from_a_short_state_over_many_batches(spark, scratch):
+    from candlewick.operators.indicators import FEATURES, WINDOW_BARS, feature_table
+    from candlewick.streaming.bars import BAR_SCHEMA
+    from candlewick.streaming.stateful import TAIL_SCHEMA, StreamFeatures
+    rng = random.Random(11)
+    bars = [(sym, T0 + dt.timedelta(hours=h), 100 + 10 * math.sin(h / 9) + rng.uniform(-1, 1), rng.uniform(0, 5))
+            for sym, first in (("AUSDT", 0), ("BUSDT", 130)) for h in range(first, 420)]
+    cuts = [0, 5, 6, 20, 140, 300, 301, 420]  # B's first bar comes in the fourth batch
+    handler = StreamFeatures(spark, f"{scratch}/f")
+    for batch, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        own = [b for b in bars if low <= (b[1] - T0).total_seconds() / 3600 < high]
+        handler(spark.createDataFrame(own, BAR_SCHEMA), batch)
+    assert handler.state.read("tail", len(cuts) - 1, TAIL_SCHEMA).count() == 2 * WINDOW_BARS
+    got = {(r.symbol, r.ts): r for r in handler.result().collect()}
+    want = {(r.symbol, r.ts): r for r in feature_table(spark.createDataFrame(bars, BAR_SCHEMA)).collect()}
+    assert set(got) == set(want)
+    for k, r in want.items():
+        for f in FEATURES:
+            a, b = got[k][f], r[f]
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (k, f)
+
+
 def test_exit_digest_over_batches_equals_its_sql(spark, scratch):
     import duckdb
     from candlewick.streaming.stateful import STREAM_EXIT_DIGEST_SQL, stream_exit_digest
