@@ -10,12 +10,15 @@ the vectors, never exploding them into rows).  The fitted statistics are two
 vectors whose length is fixed by the window layout (24 x 19), so they are read
 once on the driver and applied with ``zip_with`` against literal arrays.
 
-Balancing never gathers a class into one task: rows are ordered by a seeded
-hash with ``global_rank`` (range-partitioned) and cut per class.
+Balancing never gathers a class into one task: rows to keep are those below a seeded
+hash found from histograms, and draws are numbered with ``global_rank``.
 """
 
 from __future__ import annotations
 
+import functools
+from collections import defaultdict
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +27,9 @@ from pyspark.sql import functions as F
 from candlewick.functions.ranking import rank_within
 from candlewick.operators.indicators import FEATURES
 from candlewick.operators.signals import FLAGS_CTE
+from candlewick.session import shared_dir
 
+HISTOGRAM_BITS = 10
 SAMPLE_COLUMNS = ["symbol", "ts", "label", "split", "features"]
 
 
@@ -158,17 +163,65 @@ def _rank_in_label(keys: DataFrame, order) -> DataFrame:
         "__in_label", F.col("__r") - 1).drop("__r")
 
 
+def _hash_bounds(keys: DataFrame) -> list[tuple[int | None, int, int]]:
+    """(label, bound, n): all rows of the label below ``bound`` and ``n`` at it make up the smallest label's count.
+
+    ``keys`` holds (label, hash).  Each pass counts rows by ten more leading bits of the
+    hash, and only inside the range that holds a label's last row, so a pass returns at
+    most 1,024 counts a label and the number of passes grows with the logarithm of the rows.
+    """
+    bounds, ranges, least, shift = [], {}, None, 64 - HISTOGRAM_BITS
+    inside = F.lit(True)
+    while True:
+        counts = defaultdict(dict)
+        for label, part, n in keys.where(inside).groupBy("label", F.shiftright("hash", shift)).count().collect():
+            counts[label][part] = n
+        least = least or min((sum(c.values()) for c in counts.values()), default=0)
+        ranges = {label: _range_of(parts, ranges[label][1] if ranges else least) for label, parts in counts.items()}
+        for label, (part, left) in list(ranges.items()):
+            if left == counts[label][part]:
+                bounds.append((label, (part + 1) << shift, 0))
+            elif shift == 0:
+                bounds.append((label, part, left))
+            else:
+                continue
+            del ranges[label]
+        if not ranges:
+            return bounds
+        inside = functools.reduce(Column.__or__, [F.col("label").eqNullSafe(F.lit(label)) & (F.shiftright("hash", shift) == part)
+                                                  for label, (part, _) in ranges.items()])
+        shift = max(0, shift - HISTOGRAM_BITS)
+
+
+def _range_of(parts: dict[int, int], wanted: int) -> tuple[int, int]:
+    """The part that holds row number ``wanted``, and how many rows are wanted from it."""
+    for part in sorted(parts):
+        if wanted <= parts[part]:
+            return part, wanted
+        wanted -= parts[part]
+    raise ValueError("fewer rows than wanted")
+
+
 def undersample(train: DataFrame, seed: int = 42) -> DataFrame:
     """Exactly ``m`` rows of each present label, ``m`` the smallest label count.
 
-    Rows are chosen by their seeded hash: the same seed gives the same rows.
+    Those with the smallest seeded hashes are chosen: the same seed gives the same rows.
+    The largest hash to keep comes from histograms, so rows are neither sorted nor joined.
     """
-    counts = train.groupBy("label").count()
-    m = counts.agg(F.min("count")).scalar()
-    keys = train.select("symbol", "ts", "label", _seeded_hash(seed).alias("__h"))
-    ranked = _rank_in_label(keys, [F.col("__h"), F.col("symbol"), F.col("ts")])
-    chosen = ranked.where(F.col("__in_label") < m).select("symbol", "ts")
-    return train.join(chosen, ["symbol", "ts"], "left_semi")
+    shared_dir(train.sparkSession)
+    own = _seeded_hash(seed)
+    bounds = _hash_bounds(train.select("label", own.alias("hash")).checkpoint())
+    if not bounds:
+        return train
+    of = lambda label, test: F.col("label").eqNullSafe(F.lit(label)) & test
+    either = lambda tests: functools.reduce(Column.__or__, tests, F.lit(False))
+    chosen = train.where(either(of(label, own < F.lit(bound)) if bound < 1 << 63 else of(label, F.lit(True)) for label, bound, _ in bounds))
+    if not any(n for *_, n in bounds):
+        return chosen
+    # Only repeated rows share a hash, so few are left to choose from.
+    place = F.row_number().over(Window.partitionBy("label").orderBy("symbol", "ts"))
+    last = train.where(either(of(label, own == F.lit(bound)) for label, bound, n in bounds if n)).withColumn("__place", place)
+    return chosen.unionByName(last.where(either(of(label, F.col("__place") <= n) for label, _, n in bounds if n)).drop("__place"))
 
 
 def oversample(train: DataFrame, seed: int = 42) -> DataFrame:

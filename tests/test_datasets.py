@@ -1,6 +1,7 @@
 """Training samples, scaling, balancing and metric goldens."""
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -60,6 +61,25 @@ def test_undersample_is_exact_and_reproducible(spark):
     assert sorted(r.ts for r in a.collect()) == sorted(r.ts for r in datasets.undersample(train, 42).collect())
 
 
+def test_undersample_takes_the_smallest_hashes_without_a_sort(spark):
+    sizes = {0: 3000, 1: 1200, -1: 701}
+    rows = [("S", i, label, "train", []) for label, n in sizes.items() for i in range(n)]
+    train = spark.createDataFrame(rows, "symbol string, ts long, label int, split string, features array<double>")
+    hashes = dict(train.where("label = 0").selectExpr("ts", "xxhash64(5, symbol, ts)").collect())
+    chosen = datasets.undersample(train, 5)
+    for label, n in sizes.items():
+        own = sorted(range(n), key=hashes.get)[:701]
+        assert sorted(r.ts for r in chosen.where(f"label = {label}").collect()) == sorted(own)
+    assert not {"Sort", "Exchange", "Join"} & set(re.findall("[A-Z][a-z]+", chosen._jdf.queryExecution().toString()))
+
+
+def test_undersample_of_repeated_rows_and_of_none(spark):
+    rows = [("S", 1, 0, "train", [])] * 9 + [("S", i, 1, "train", []) for i in range(4)]
+    train = spark.createDataFrame(rows, "symbol string, ts long, label int, split string, features array<double>")
+    assert {r.label: r["count"] for r in datasets.undersample(train).groupBy("label").count().collect()} == {0: 4, 1: 4}
+    assert datasets.undersample(train.limit(0)).count() == 0
+
+
 def test_oversample_keeps_every_row_and_balances(spark):
     train = _train(spark)
     o = datasets.oversample(train, 1)
