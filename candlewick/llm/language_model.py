@@ -12,7 +12,8 @@ count reaches.  Asking for level after level until one is missing gives the coun
 rounded down to a power.  The filter grows with the number of distinct pairs.  It is
 therefore built in parts by the workers and sent out in blocks of bounded size; texts
 are read once for each block, and each token is scored with the block that holds its
-pair.  A rare word's count lies in the same part as the pairs that it begins.
+pair.  What the blocks leave open, the counts of rare words, is joined once for all of
+them.  A rare word's count lies in the same part as the pairs that it begins.
 
 Pair and word probabilities are interpolated so that the probabilities after each word
 add up to one, after a rare word up to the rounding of its count.
@@ -21,7 +22,7 @@ add up to one, after a rare word up to the rounding of its count.
 from __future__ import annotations
 
 import dataclasses
-import functools
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -222,8 +223,9 @@ def _pairs(words: np.ndarray, bounds: np.ndarray, frequent: Frequent, parts: int
     previous, previous_at = before(words, U64(END)), before(at, frequent.find(np.array([END], U64))[0])
     number = np.where(at >= 0, at.astype(U64), U64(RARE) | words >> U64(33))
     rare, top = previous_at < 0, U64(1 << 63)
-    key = np.where(rare, top | mix(previous * U64(3) + words) >> U64(1), previous_at.astype(U64) << U64(32) | number)
-    return Pairs(words, previous, at, previous_at, key, _part(np.where(rare, previous, key), parts), top | mix(previous) >> U64(1))
+    # 48 bits of a hash tell the pairs of one part apart and take less room on the way to it.
+    key = np.where(rare, top | mix(previous * U64(3) + words) >> U64(16), previous_at.astype(U64) << U64(32) | number)
+    return Pairs(words, previous, at, previous_at, key, _part(np.where(rare, previous, key), parts), top | mix(previous) >> U64(16))
 
 
 def _tally_pairs(text: Column, frequent: Frequent, parts: int) -> Column:
@@ -289,7 +291,7 @@ def train(texts: DataFrame, text: str = "text", share: int = SHARE) -> LanguageM
     return LanguageModel(counts, total, distinct, frequent, PairCounts(stored, parts), np.minimum(followed / np.maximum(frequent.counts, 1), 1.0))
 
 
-_SCORED = "n_tokens long, n_known long, base double, score double, rare array<struct<word:bigint,paired:double,rest:double,n:bigint>>"
+_SCORED = "n_tokens long, n_known long, base double, score double, rare array<struct<word:bigint,paired:float,rest:float,n:int>>"
 
 
 def _score_block(text: Column, sent: Broadcast) -> Column:
@@ -321,45 +323,36 @@ def _score_part(texts: pa.Array, model: LanguageModel, block: Block) -> pa.Array
     base[known], score[known] = np.log10(alone), np.log10(paired[known] + rest[known] * alone)
     # A rare word's own probability follows from its exact count, after the join.
     rare = np.flatnonzero(~known)
+    paired, rest = paired.astype(np.float32), rest.astype(np.float32)
     rare = rare[np.lexsort((rest[rare], paired[rare], pairs.word[rare], owner[rare]))]
     new = np.ones(len(rare), bool)
     new[1:] = np.any([x[rare][1:] != x[rare][:-1] for x in (owner, pairs.word, paired, rest)], axis=0)
     first = np.flatnonzero(new)
     at = rare[first]
-    rows = pa.StructArray.from_arrays([pa.array(pairs.word[at].view(np.int64)), pa.array(paired[at]), pa.array(rest[at]), pa.array(np.diff(np.append(first, len(rare))))], ["word", "paired", "rest", "n"])
+    rows = pa.StructArray.from_arrays([pa.array(pairs.word[at].view(np.int64)), pa.array(paired[at]), pa.array(rest[at]), pa.array(np.diff(np.append(first, len(rare))), pa.int32())], ["word", "paired", "rest", "n"])
     columns = [np.bincount(owner, minlength=n), np.bincount(owner, known, minlength=n).astype(np.int64), np.bincount(owner, base, minlength=n), np.bincount(owner, score, minlength=n)]
     return pa.StructArray.from_arrays([*map(pa.array, columns), lists(rows, np.bincount(owner[at], minlength=n))], ["n_tokens", "n_known", "base", "score", "rare"])
 
 
-def _score_tokens(texts: DataFrame, model: LanguageModel, sent: Broadcast, key: str, text: str) -> DataFrame:
-    """The columns of ``score`` for the tokens whose pairs lie in the block."""
-    parts = texts.select(F.col(key), _score_block(F.col(text), sent).alias("s"))
-    # One row holds what is known already; a key of its own spreads such rows over the join.
-    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("paired", "double"), ("rest", "double"), ("n", "long"))]
-    own = F.struct(F.xxhash64(key).alias("word"), *nothing)
-    rows = parts.select(key, "s", F.posexplode(F.concat(F.array(own), "s.rare")).alias("place", "r"))
-    rows = rows.select(key, "r.*", *(F.when(F.col("place") == 0, F.col(f"s.{c}")).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
-    counts = model.counts.select(F.col("key").alias("word"), F.col("n").alias("seen"))
-    joined = rows.join(counts, "word", "left")
-    seen = F.coalesce("seen", F.lit(0))
-    alone = (seen + PRIOR) / (model.tokens + PRIOR * (model.distinct + 1))
-    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
-    return joined.groupBy(key).agg(
-        F.max("n_tokens").alias("n_tokens"),
-        (F.max("n_known") + total(F.when(seen > 0, F.col("n")))).alias("n_known"),
-        (F.max("base") + total(F.col("n") * F.log10(alone))).alias("base_score"),
-        (F.max("score") + total(F.col("n") * F.log10(F.col("paired") + F.col("rest") * alone))).alias("score"),
-    )
-
-
 def score(texts: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per key: n_tokens, n_known (seen in training), base_score (words alone) and score, as log10 probabilities.
 
     Null and empty texts consist of an end.  Keys must be unique.
     """
-    found = []
-    for block in model.pairs.blocks():
-        sent = texts.sparkSession.sparkContext.broadcast((dataclasses.replace(model, counts=None, pairs=None), block))
-        found.append(_score_tokens(texts, model, sent, key, text).checkpoint())
+    spark = texts.sparkSession
+    folder = f"{shared_dir(spark)}/scored-{uuid.uuid4().hex}"
+    for number, block in enumerate(model.pairs.blocks()):
+        sent = spark.sparkContext.broadcast((dataclasses.replace(model, counts=None, pairs=None), block))
+        parts = texts.select(F.col(key).alias("key"), _score_block(F.col(text), sent).alias("s"))
+        parts.write.option("compression", "zstd").parquet(f"{folder}/{number}")
         sent.destroy()
-    return functools.reduce(DataFrame.unionByName, found).groupBy(key).agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    scored = spark.read.schema(parts.schema).parquet(f"{folder}/*")
+    found = scored.select("key", "s.n_tokens", "s.n_known", F.col("s.base").alias("base_score"), "s.score")
+    counts = model.counts.select(F.col("key").alias("word"), F.col("n").alias("seen"))
+    rare = scored.select("key", F.explode("s.rare").alias("r")).select("key", "r.*").join(counts, "word", "left")
+    alone = model.word_probability(F.coalesce("seen", F.lit(0)))
+    rest = rare.select(
+        "key", F.lit(0).cast("long").alias("n_tokens"), F.when(F.col("seen") > 0, F.col("n")).otherwise(0).cast("long").alias("n_known"),
+        (F.col("n") * F.log10(alone)).alias("base_score"), (F.col("n") * F.log10(F.col("paired") + F.col("rest") * alone)).alias("score"),
+    )
+    return found.unionByName(rest).groupBy(F.col("key").alias(key)).agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
