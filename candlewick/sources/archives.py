@@ -61,26 +61,26 @@ def read_candle_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of every CSV member of each archive in the batch."""
+    """Rows of the CSV files in each archive; an unreadable archive gives one row without values."""
     names = [f.name for f in KLINE_FIELDS.fields]
     for batch in batches:
         for path, content, mtime in zip(batch["path"], batch["content"], batch["modificationTime"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for member in archive.namelist():
-                    if not member.endswith(".csv"):
-                        continue
-                    with archive.open(member) as fh:
-                        frame = pd.read_csv(fh, header=None, names=names)
-                    frame["source_file"] = path
-                    frame["received_at"] = mtime
-                    yield frame
+            text = _csv_text(content)
+            if text is None:
+                frame = pd.DataFrame({name: [None] for name in names})
+            elif text.strip():
+                frame = pd.read_csv(io.StringIO(text), header=None, names=names, index_col=False)
+            else:
+                continue
+            yield frame.apply(pd.to_numeric, errors="coerce").assign(source_file=path, received_at=mtime)
 
 
 def read_candle_archives(spark: SparkSession, path: str) -> DataFrame:
     """Monthly zip archives of kline CSV under ``path`` as landed candles.
 
     ``path`` is a glob such as ``kline_data/*/5m/*.zip``; ``received_at`` is the
-    archive's modification time and ``source_file`` its path.
+    archive's modification time and ``source_file`` its path.  An unreadable archive
+    and cells that are no numbers give nulls, which ``compact_candles`` puts in quarantine.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.zip").load(path))

@@ -44,6 +44,24 @@ def test_zip_archives_round_trip_and_compact(spark, scratch):
     assert clean.count() == 4 and quarantine.count() == 0
 
 
+def test_broken_archives_and_cells_go_to_quarantine(spark, scratch):
+    # Deliberately damaged files, made up for this test.
+    def put(name, text, cut=None):
+        with zipfile.ZipFile(os.path.join(scratch, f"{name}.zip"), "w") as z:
+            z.writestr(f"{name}.csv", text)
+        if cut:
+            with open(os.path.join(scratch, f"{name}.zip"), "r+b") as fh:
+                fh.truncate(cut)
+
+    put("GOODUSDT-5m-2024-05", _csv_text(ROWS))
+    put("CUTUSDT-5m-2024-05", _csv_text(ROWS), cut=60)
+    put("TEXTUSDT-5m-2024-05", _csv_text(ROWS[:2]) + "open_time,open\n")
+    put("NONEUSDT-5m-2024-05", "")
+    clean, quarantine = compact_candles(read_candle_archives(spark, scratch))
+    assert {r.symbol: r["count"] for r in clean.groupBy("symbol").count().collect()} == {"GOODUSDT": 3, "TEXTUSDT": 2}
+    assert sorted(r.symbol for r in quarantine.collect()) == ["CUTUSDT", "TEXTUSDT"]
+
+
 def test_a_folder_of_csv_and_zip_files_becomes_the_candle_table(spark, scratch):
     source = os.path.join(scratch, "kline_data")
     os.makedirs(os.path.join(source, "ABCUSDT", "ABCUSDT-5m-2024-05.csv"))
