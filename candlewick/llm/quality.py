@@ -13,18 +13,19 @@ one at the cut, moved so that the cut itself lies at ``CUT``.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.samples import sample_rows
 from candlewick.llm.words import NOT_SPACE, hash_words, owners, slices, text_bytes
+from candlewick.session import shared_dir
 
-SAMPLE_ROWS = 50_000
-PAIRS = 100_000
 CUT = 0.3
+#: Width of the bands of raw scores within which rows count as equally good opponents.
+BAND = 1 / 16
 
 #: Classes of bytes whose shares are features.
 CLASSES = {
@@ -68,7 +69,7 @@ class QualityModel:
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
-    cut: float
+    cut: float = 0.0
 
     def raw(self, x: np.ndarray) -> np.ndarray:
         return (x - self.mean) / self.scale @ self.weights
@@ -77,21 +78,64 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.raw(x) - self.cut + np.log(CUT / (1 - CUT)), -700, 700)))
 
 
-def fit(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, steps: int = 300, penalty: float = 1e-4) -> QualityModel:
-    """Fit weights on pairs of a good and a poor row by logistic loss on their feature differences."""
-    mean, scale = (x.mean(axis=0), x.std(axis=0) + 1e-9) if len(x) else (np.zeros(x.shape[1]), np.ones(x.shape[1]))
-    z, draw, weights = (x - mean) / scale, np.random.default_rng(7), np.zeros(x.shape[1])
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return QualityModel(mean, scale, weights, -10.0 if len(better) or not len(x) else 10.0)
-    ahead = z[draw.choice(better, pairs)] - z[draw.choice(worse, pairs)]
-    speed, seen = np.zeros_like(weights), np.zeros_like(weights)
+def standings(x: np.ndarray, good: np.ndarray, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
+    """Rows summed up by side and narrow band of scores: (band * 2 + good, sums of the products of 1 and the features)."""
+    z = np.column_stack([np.ones(len(x)), (x - model.mean) / model.scale])
+    band = np.floor(np.clip(model.raw(x), -60, 60) / BAND).astype(np.int64) * 2 + good
+    order = np.argsort(band, kind="stable")
+    found, first = np.unique(band[order], return_index=True)
+    row, column = np.triu_indices(z.shape[1])
+    return found, np.add.reduceat(z[order][:, row] * z[order][:, column], first) if len(found) else np.zeros((0, len(row)))
+
+
+def _products(sums: np.ndarray, width: int) -> np.ndarray:
+    """One symmetric matrix for each row of sums over its upper triangle."""
+    full = np.zeros((len(sums), width + 1, width + 1))
+    row, column = np.triu_indices(width + 1)
+    full[:, row, column] = full[:, column, row] = sums
+    return full
+
+
+def _step(good: np.ndarray, poor: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """Newton step for the logistic loss over all pairs of a good and a poor row, from their standings."""
+    n, m = good[:, 0, 0], poor[:, 0, 0]
+    x, y = good[:, 0, 1:], poor[:, 0, 1:]
+    lost = 1 / (1 + np.exp(np.clip((x @ weights / n)[:, None] - (y @ weights / m)[None, :], -700, 700)))
+    bend, pairs = lost * (1 - lost), n.sum() * m.sum()
+    slope = (n @ lost @ y - lost @ m @ x) / pairs + penalty * weights
+    mixed = x.T @ bend @ y
+    curve = np.tensordot(bend @ m, good[:, 1:, 1:], 1) + np.tensordot(n @ bend, poor[:, 1:, 1:], 1) - mixed - mixed.T
+    step = -np.linalg.solve(curve / pairs + penalty * np.eye(len(weights)), slope)
+    return step * min(1, 3 / (np.linalg.norm(step) + 1e-300))
+
+
+def learn(sum_up: Callable[[QualityModel], tuple[np.ndarray, np.ndarray]], quantile: Callable[[QualityModel, float], float], width: int, steps: int = 30, penalty: float = 1e-4) -> QualityModel:
+    """Fit weights on every pair of a good and a poor row by logistic loss on their feature differences.
+
+    ``sum_up`` returns the ``standings`` of all rows under a model, and ``quantile`` a
+    quantile of their raw scores, so the rows may lie anywhere.
+    """
+    model = QualityModel(np.zeros(width), np.ones(width), np.zeros(width))
+    side, sums = sum_up(model)
+    if len(set(side % 2)) < 2:
+        return dataclasses.replace(model, cut=10.0 if len(side) and not (side % 2).any() else -10.0)
+    both = _products(sums, width)
+    n, total = both[:, 0, 0].sum(), both.sum(axis=0)
+    mean = total[0, 1:] / n
+    model = QualityModel(mean, np.sqrt(np.maximum(np.diag(total)[1:] / n - mean**2, 0)) + 1e-6, np.zeros(width))
     for _ in range(steps):
-        slope = -(ahead.T @ (1 / (1 + np.exp(np.clip(ahead @ weights, -700, 700))))) / pairs + penalty * weights
-        seen += slope**2
-        speed = 0.9 * speed - 0.3 * slope / (np.sqrt(seen) + 1e-9)
-        weights = weights + speed * 0.3
-    return QualityModel(mean, scale, weights, float(np.quantile(z @ weights, 1 - good.mean())))
+        side, sums = sum_up(model)
+        products = _products(sums, width)
+        step = _step(products[side % 2 == 1], products[side % 2 == 0], model.weights, penalty)
+        model = dataclasses.replace(model, weights=model.weights + step)
+        if np.linalg.norm(step) < 1e-3:
+            break
+    return dataclasses.replace(model, cut=quantile(model, float(products[side % 2 == 0, 0, 0].sum() / n)))
+
+
+def fit(x: np.ndarray, good: np.ndarray) -> QualityModel:
+    """``learn`` from rows held in memory."""
+    return learn(lambda model: standings(x, good, model), lambda model, share: float(np.quantile(model.raw(x), share)), x.shape[1])
 
 
 def _features(text: Column) -> Column:
@@ -102,17 +146,40 @@ def _features(text: Column) -> Column:
     return measured(text)
 
 
-def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", limit: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit on the texts of at most ``limit`` rows of ``labels`` that have a label; 1 is good, others are poor.
+def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
+    """Fit on the texts of all rows of ``labels`` that have a label; 1 is good, others are poor.
 
-    Only the sampled labels and their documents' features leave the cluster's
-    tables, so both sizes are bounded.  Without labels every text scores high.
+    Features are measured once and kept below the shared folder.  Each step of the fit
+    sums them up on the cluster; only one row for each side and band of scores comes back.
+    Without labels every text scores high.
     """
-    chosen = sample_rows(labels.where(F.col(label).isNotNull()), key, limit).select(key, (F.col(label) == 1).alias("good"))
-    joined = documents.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key)
-    found = joined.select(_features(F.col("text")).alias("x"), "good", F.xxhash64(key).alias("rank")).orderBy("rank").toArrow()
-    x = np.array(found["x"].combine_chunks().flatten() if len(found) else [], float).reshape(len(found), -1 if len(found) else features(pa.array([""])).shape[1])
-    return fit(x, found["good"].to_numpy())
+    shared_dir(documents.sparkSession)
+    known = labels.where(F.col(label).isNotNull()).select(key, (F.col(label) == 1).alias("good"))
+    rows = documents.select(key, _features(F.col(text)).alias("x")).join(known, key).select("x", "good").checkpoint()
+    width = features(pa.array([""])).shape[1]
+    size = (width + 1) * (width + 2) // 2
+
+    def matrix(x: pa.Array) -> np.ndarray:
+        return x.flatten().to_numpy().reshape(-1, width)
+
+    def sum_up(model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                side, sums = standings(matrix(batch["x"]), batch["good"].to_numpy(zero_copy_only=False), model)
+                yield pa.record_batch([pa.array(side), *(pa.array(column) for column in sums.T)], ["side", *map(str, range(size))])
+
+        parts = rows.mapInArrow(summed, ", ".join(["side long", *(f"`{i}` double" for i in range(size))]))
+        found = parts.groupBy("side").agg(*(F.sum(str(i)).alias(str(i)) for i in range(size))).orderBy("side").toArrow()
+        return found["side"].to_numpy(), np.column_stack([found[str(i)].to_numpy() for i in range(size)])
+
+    def quantile(model: QualityModel, share: float) -> float:
+        @F.arrow_udf("double")
+        def raw(x: pa.Array) -> pa.Array:
+            return pa.array(model.raw(matrix(x)))
+
+        return rows.select(raw("x").alias("raw")).agg(F.percentile_approx("raw", share, 100_000)).first()[0]
+
+    return learn(sum_up, quantile, width)
 
 
 def score(text: Column, model: QualityModel) -> Column:

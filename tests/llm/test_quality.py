@@ -1,6 +1,8 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from candlewick.llm import jobs, quality
 
@@ -33,3 +35,24 @@ def test_pairs_recover_an_order():
     model = quality.fit(x, draw.random(2000) < chance)
     assert np.corrcoef(model.score(x), chance)[0, 1] > 0.9
     assert abs((model.score(x) < quality.CUT).mean() - (1 - chance.mean())) < 0.05
+
+
+def test_every_labelled_row_counts(spark, monkeypatch):
+    """Three good texts among 60,000, made up for the test: a model of a part of the rows would miss some."""
+    good = F.col("doc_id") % 20_000 == 7
+    rows = spark.range(60_000).toDF("doc_id").select("doc_id", F.when(good, "Good words, well put.").otherwise("$$ ## 00").alias("text"))
+    seen, learn = set(), quality.learn
+
+    def counted(sum_up, *others):
+        def count(model):
+            side, sums = sum_up(model)
+            seen.add((sums[side % 2 == 1, 0].sum(), sums[side % 2 == 0, 0].sum()))
+            return side, sums
+
+        return learn(count, *others)
+
+    monkeypatch.setattr(quality, "learn", counted)
+    model = quality.train(rows, rows.select("doc_id", good.cast("int").alias("quality")))
+    assert seen == {(3, 59_997)}
+    better, worse = model.score(quality.features(pa.array(["Good words, well put.", "$$ ## 00"])))
+    assert better > worse
