@@ -20,6 +20,8 @@ TABLES = ["quotes", "candles", "kline_payloads", "coins", "transactions", "ledge
 def spark():
     session = build_session("local[4]", "candlewick-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
+    # Plans are printed in full, whatever the length of the column numbers in them.
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candlewick-tests-"))
     yield session
