@@ -177,7 +177,10 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
         def raw(x: pa.Array) -> pa.Array:
             return pa.array(model.raw(matrix(x)))
 
-        return rows.select(raw("x").alias("raw")).agg(F.percentile_approx("raw", share, 100_000)).first()[0]
+        scores = rows.select(raw("x").alias("raw"))
+        last = scores.agg(F.percentile_approx("raw", share, 100_000)).first()[0]
+        above = scores.where(F.col("raw") > last).agg(F.min("raw")).first()[0]
+        return last if above is None else (last + above) / 2
 
     return learn(sum_up, quantile, width)
 
