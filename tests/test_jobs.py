@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from candlewick import jobs
+from helpers import T0, candle_rows, hours
 
 
 def _rows(df):
@@ -33,6 +34,14 @@ def test_scoring_reuses_its_model_and_repeats_its_classes(spark, data_root, scra
     assert first and {r[2] for r in first} <= {-1, 0, 1}
 
 
+def test_windows_of_small_tables_are_built_by_several_tasks(spark, scratch):
+    start = int(T0.timestamp() * 1000)
+    rows = [(f"{c * 3}USDT", "5m", start + i * 3_600_000, 10.0 + i % 7, 1.0, T0 + hours(200)) for c in "ABCDEFGH" for i in range(130)]
+    candle_rows(spark, rows).write.parquet(f"{scratch}/candles.parquet")
+    tasks = jobs.training_samples(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 2 and sum(r["count"] for r in tasks) == 8 * 8
+
+
 def test_boosted_trees_predict_every_test_sample(spark, data_root, scratch):
     source = f"{data_root}/sf0.01"
     got = jobs.train_boosted_trees(spark, source, out_dir=scratch)
