@@ -42,6 +42,19 @@ def test_windows_of_small_tables_are_built_by_several_tasks(spark, scratch):
     assert len(tasks) > 2 and sum(r["count"] for r in tasks) == 8 * 8
 
 
+def test_live_windows_are_scored_by_several_tasks(spark, data_root, scratch, monkeypatch):
+    given = []
+
+    def score(bars, *_):
+        given.append(bars)
+        return spark.createDataFrame([], "symbol string, ts timestamp, class int")
+
+    monkeypatch.setattr(jobs, "_offline_model", lambda *_: ("model", {"means": [], "stds": []}))
+    monkeypatch.setattr(jobs.live, "score_bars", score)
+    jobs.hourly_trade_cycle(spark, f"{data_root}/sf0.1", out_dir=scratch)
+    assert given[0].groupBy(F.spark_partition_id()).count().count() > 2
+
+
 def test_boosted_trees_predict_every_test_sample(spark, data_root, scratch):
     source = f"{data_root}/sf0.01"
     got = jobs.train_boosted_trees(spark, source, out_dir=scratch)
